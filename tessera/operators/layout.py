@@ -28,10 +28,18 @@ def kept(df: DataFrame, level: StorageLevel = StorageLevel.MEMORY_AND_DISK):
 
 
 def keyed_write(df: DataFrame, path: str, n: int, keys: list[str], fmt: str = "csv",
-                mode: str = "overwrite", **options) -> None:
+                mode: str = "overwrite", writer=None, **options) -> None:
     """Hash rows into ``n`` partitions by ``keys`` and write: at most ``n`` files, each key in
-    exactly one file, and no per-key folders (unlike ``partitionBy``)."""
-    writer = df.repartition(n, *keys).write.mode(mode).format(fmt)
+    exactly one file, and no per-key folders (unlike ``partitionBy``).
+
+    ``writer(df, path)`` replaces the plain format writer, e.g. for an exact CSV round trip.
+    An explicit partition count is never coalesced by adaptive execution.
+    """
+    hashed = df.repartition(n, *keys)
+    if writer is not None:
+        writer(hashed, path)
+        return
+    out = hashed.write.mode(mode).format(fmt)
     for k, v in options.items():
-        writer = writer.option(k, v)
-    writer.save(path)
+        out = out.option(k, v)
+    out.save(path)
