@@ -19,6 +19,7 @@ from tessera.operators import aggregates, approx, explore, filters, ranking
 from tessera.operators.current import exact_dedup
 from tessera.operators.layout import kept
 from tessera.session import work_dir
+from tessera.sources.current_table import merge_into
 from tessera.sources import delimited
 from tessera.sources.tables import countries as read_countries
 from tessera.sources.tables import products as read_products
@@ -409,3 +410,31 @@ def approx_brand_heavy_hitters(spark: SparkSession, base_dir: str) -> DataFrame:
     """Brands on at least 1% of rows, with their row counts."""
     hh = approx.heavy_hitters(read_products(spark, base_dir), "brands", 0.01, "est_rows")
     return hh.select(F.col("brands").alias("brand"), "est_rows")
+
+
+# ---------------------------------------------------------------- current catalogue
+
+PRODUCT_KEY = ["code"]
+
+
+def _table_for(spark: SparkSession, name: str, base_dir: str) -> str:
+    import hashlib
+    return work_dir(spark, name, hashlib.sha1(base_dir.encode()).hexdigest()[:12])
+
+
+def catalogue_current_upsert(spark: SparkSession, base_dir: str, table_dir: str | None = None) -> DataFrame:
+    """Merge the exported records into the stored current catalogue (one row per code text).
+
+    A later ``last_modified_t`` replaces, an earlier one never does; exact repeats count once,
+    and rerunning with the same records leaves the state unchanged.
+    """
+    target = table_dir or _table_for(spark, "catalogue_current", base_dir)
+    return merge_into(spark, target, read_products(spark, base_dir), PRODUCT_KEY, "last_modified_t")
+
+
+_CATALOGUE_TIE_BREAK = ", ".join(f"{c} DESC NULLS LAST" for c, _ in PRODUCT_COLUMNS
+                                 if c not in ("code", "last_modified_t"))
+CATALOGUE_CURRENT_SQL = (
+    "SELECT * EXCLUDE (_rn) FROM (SELECT *, row_number() OVER (PARTITION BY code ORDER BY last_modified_t DESC, "
+    f"{_CATALOGUE_TIE_BREAK}) AS _rn FROM products) WHERE _rn = 1"
+)

@@ -17,6 +17,7 @@ from tessera.operators.current import latest_per_key
 from tessera.operators.layout import keyed_write, rebalance
 from tessera.plans.catalogue import schema_report_sql
 from tessera.session import work_dir
+from tessera.sources.current_table import merge_into
 from tessera.sources import delimited
 from tessera.sources.tables import players as read_players
 
@@ -391,3 +392,16 @@ def players_write_by_age(spark: SparkSession, base_dir: str, out_dir: str | None
 
 
 PLAYERS_WRITE_BY_AGE_SQL = "SELECT age, count(*) AS n_rows, CAST(1 AS BIGINT) AS n_files FROM players GROUP BY age"
+
+
+def ratings_current_upsert(spark: SparkSession, base_dir: str, table_dir: str | None = None) -> DataFrame:
+    """Merge the published rows into the stored current ratings (one row per player and edition).
+
+    A later ``updated_at`` replaces, an earlier one never does; reruns change nothing.
+    """
+    import hashlib
+    target = table_dir or work_dir(spark, "ratings_current", hashlib.sha1(base_dir.encode()).hexdigest()[:12])
+    return merge_into(spark, target, read_players(spark, base_dir), PLAYER_KEY, "updated_at")
+
+
+RATINGS_CURRENT_SQL = f"SELECT * FROM {CURRENT_SQL}"
