@@ -18,6 +18,7 @@ from tessera.functions.columns import (brand_category as brand_label, brand_key,
 from tessera.operators import aggregates, approx, explore, filters, ranking
 from tessera.operators.current import exact_dedup
 from tessera.operators.layout import kept
+from tessera.operators.views import sql_view
 from tessera.session import work_dir
 from tessera.sources.current_table import merge_into
 from tessera.sources import delimited
@@ -200,8 +201,8 @@ PRODUCTS_ABOVE_AVG_CODE_SQL = (f"SELECT code, brands FROM products WHERE {CODE_N
 
 def category_counts_sql(spark: SparkSession, base_dir: str, view: str = "catalogue_enriched") -> DataFrame:
     """Rows per brand category, answered in SQL over a session view of the enriched catalogue."""
-    enrich(read_products(spark, base_dir)).createOrReplaceTempView(view)
-    return spark.sql(f"SELECT brand_category, count(*) AS n FROM `{view}` GROUP BY brand_category")
+    enriched = enrich(read_products(spark, base_dir))
+    return sql_view(enriched, view, f"SELECT brand_category, count(*) AS n FROM `{view}` GROUP BY brand_category")
 
 
 CATEGORY_COUNTS_SQL_SQL = f"SELECT {BRAND_CATEGORY_SQL_EXPR} AS brand_category, count(*) AS n FROM products GROUP BY 1"
