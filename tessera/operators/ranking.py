@@ -89,9 +89,15 @@ def dense_rank_within(df: DataFrame, group_cols: list[str], value: Column, out:
     """Dense rank of ``value`` within each group (null groups form one group).
 
     Ascending ranks put null values first, descending ranks put them last, as SQL does.
-    The rank is computed on the distinct (group, value) pairs, which Spark reduces map-side,
-    and joined back null-safely, so repeated values cost nothing extra.
+    When a group is larger than ``rows_per_task``, the rank is computed on the distinct
+    (group, value) pairs, which Spark reduces map-side, and joined back null-safely; pairs of
+    a group still too large for one task are numbered by range (see the module notes).
     """
+    vorder = value.desc_nulls_last() if descending else value.asc_nulls_first()
+    if max_group_rows(df, group_cols) <= rows_per_task:
+        # Every group fits one task: a single shuffle on the group keys.
+        w = Window.partitionBy(*group_cols).orderBy(vorder)
+        return df.withColumn(out, F.dense_rank().over(w).cast("int"))
     vname = "_rk_value"
     pairs = df.select(*[F.col(c) for c in group_cols], value.alias(vname)).distinct()
     vorder = F.col(vname).desc_nulls_last() if descending else F.col(vname).asc_nulls_first()

@@ -88,37 +88,51 @@ def classify(lines: DataFrame, kind: str) -> DataFrame:
 
     Input columns: source_file, line_no, line, header. Output: source_file, line_no, line,
     status ('good', 'bad' or 'blank'), reason, then the kind's typed columns (null unless good).
+
+    The work is staged in successive projections (split once, locate fields once, type once)
+    so that no regular expression is evaluated more than once per line.
     """
     spec = CATALOGUE_FIELDS if kind == CATALOGUE else RATINGS_FIELDS
     sep = "\t" if kind == CATALOGUE else ","
+    keep = [F.col("source_file"), F.col("line_no"), F.col("line")]
     text = _chop_cr(F.col("line"))
-    names = _header_names(F.col("header"), sep, lower=(kind == RATINGS))
     if kind == CATALOGUE:
-        fields = F.split(text, "\t", -1)
-        shaped = F.size(fields) == len(spec)
+        fields = F.split(F.col("_text"), "\t", -1)
+        well_quoted = F.lit(True)
     else:
-        fields = F.transform(F.split(text, _CSV_SPLIT, -1), _unquote)
-        shaped = text.rlike(_CSV_LINE) & (F.size(fields) == len(spec))
+        fields = F.transform(F.split(F.col("_text"), _CSV_SPLIT, -1), _unquote)
+        well_quoted = F.col("_text").rlike(_CSV_LINE)
+    split = (lines.select(*keep, text.alias("_text"),
+                          _header_names(F.col("header"), sep, lower=(kind == RATINGS)).alias("_names"))
+                  .select(*keep, "_text", "_names", fields.alias("_fields"), well_quoted.alias("_quoted")))
+    positions = [F.array_position(F.col("_names"), h).cast("int").alias(f"_pos_{out}") for h, out, _ in spec]
+    located = split.select(*keep, "_text", "_fields", "_quoted", *positions)
+    raws = [F.when(F.col(f"_pos_{out}") > 0,
+                   F.try_element_at(F.col("_fields"), F.greatest(F.col(f"_pos_{out}"), F.lit(1))))
+            .alias(f"_raw_{out}") for _, out, _ in spec]
     header_ok = F.lit(True)
-    typed, checks = [], []
-    for header_name, out, type_name in spec:
-        pos = F.array_position(names, header_name)
-        header_ok = header_ok & (pos > 0)
-        raw = F.when(pos > 0, F.try_element_at(fields, F.greatest(pos, F.lit(1)).cast("int")))
-        value, ok = _typed(raw, kind, type_name)
-        typed.append((out, value))
-        checks.append((out, ok))
-    bad_numbers = F.array_compact(F.array(*[F.when(~ok, F.lit(out)) for out, ok in checks if type_name_of(spec, out) != "string"]))
-    reason = (F.when(text == "", F.lit(None))
-               .when(~header_ok, F.lit("header lacks expected columns"))
-               .when(~shaped, F.lit(f"expected {len(spec)} fields"))
-               .when(F.size(bad_numbers) > 0, F.concat(F.lit("not a number: "), F.array_join(bad_numbers, ","))))
-    status = F.when(text == "", F.lit("blank")).when(reason.isNull(), F.lit("good")).otherwise(F.lit("bad"))
-    staged = lines.select("source_file", "line_no", "line", *[v.alias(o) for o, v in typed],
-                          status.alias("status"), reason.alias("reason"))
-    good = F.col("status") == "good"
-    return staged.select("source_file", "line_no", "line", "status", "reason",
-                         *[F.when(good, F.col(o)).alias(o) for o, _ in typed])
+    for _, out, _ in spec:
+        header_ok = header_ok & (F.col(f"_pos_{out}") > 0)
+    shaped = F.col("_quoted") & (F.size(F.col("_fields")) == len(spec))
+    raw = located.select(*keep, "_text", header_ok.alias("_header_ok"), shaped.alias("_shaped"), *raws)
+    typed, bad = [], []
+    for _, out, type_name in spec:
+        value, ok = _typed(F.col(f"_raw_{out}"), kind, type_name)
+        typed.append(value.alias(out))
+        if type_name != "string":
+            bad.append(F.when(~ok, F.lit(out)))
+    checked = raw.select(*keep, "_text", "_header_ok", "_shaped", *typed,
+                         F.array_compact(F.array(*bad)).alias("_bad"))
+    reason = (F.when(F.col("_text") == "", F.lit(None))
+               .when(~F.col("_header_ok"), F.lit("header lacks expected columns"))
+               .when(~F.col("_shaped"), F.lit(f"expected {len(spec)} fields"))
+               .when(F.size("_bad") > 0, F.concat(F.lit("not a number: "), F.array_join("_bad", ","))))
+    staged = checked.select(*keep, *[F.col(out) for _, out, _ in spec], "_text", reason.alias("reason"))
+    status = (F.when(F.col("_text") == "", F.lit("blank"))
+               .when(F.col("reason").isNull(), F.lit("good")).otherwise(F.lit("bad")))
+    good = status == "good"
+    return staged.select(*keep, status.alias("status"), "reason",
+                         *[F.when(good, F.col(out)).alias(out) for _, out, _ in spec])
 
 
 def type_name_of(spec, out: str) -> str:

@@ -37,3 +37,12 @@ ORACLE = [
 def test_matches_sql(spark, folder, job, sql, ordered):
     base = dataset(folder)
     assert_same(job(spark, base), duck(base), sql, ordered=ordered)
+
+
+@pytest.mark.parametrize("rows_per_task", [0, 50])
+def test_ranks_split_hot_groups_and_still_match_sql(spark, rows_per_task):
+    # A tiny per-task budget forces the pair and range-numbering paths on real data.
+    base = dataset("odd")
+    con = duck(base)
+    assert_same(cat.brand_code_dense_rank(spark, base, rows_per_task=rows_per_task), con, cat.BRAND_CODE_DENSE_RANK_SQL)
+    assert_same(cat.brand_caffeine_top3(spark, base, rows_per_task=rows_per_task), con, cat.BRAND_CAFFEINE_TOP3_SQL)

@@ -61,7 +61,7 @@ def test_group_avg_null_key_is_a_group(products, players):
     assert got == {21: 80.0, 28: 90.0, 29: 80.0, 35: 90.0, None: 60.0}
 
 
-@pytest.mark.parametrize("rows_per_task", [ranking.DEFAULT_ROWS_PER_TASK, 0])
+@pytest.mark.parametrize("rows_per_task", [ranking.DEFAULT_ROWS_PER_TASK, 2, 0])
 def test_dense_rank_both_paths(products, players, rows_per_task):
     ranked = ranking.dense_rank_within(products, ["brands"], F.col("code"), "rank", rows_per_task=rows_per_task)
     got = sorted((r["brands"] or "", r["code"] or 0, r["rank"]) for r in ranked.collect())

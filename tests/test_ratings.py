@@ -36,3 +36,8 @@ ORACLE = [
 def test_matches_sql(spark, folder, job, sql, ordered):
     base = dataset(folder)
     assert_same(job(spark, base), duck(base), sql, ordered=ordered)
+
+
+def test_age_rank_with_split_groups_matches_sql(spark):
+    base = dataset("odd")
+    assert_same(rt.age_overall_dense_rank(spark, base, rows_per_task=0), duck(base), rt.AGE_OVERALL_DENSE_RANK_SQL)
