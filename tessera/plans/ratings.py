@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tessera.functions.columns import strip_outer
-from tessera.operators import aggregates, explore, filters, ranking
+from tessera.operators import aggregates, approx, explore, filters, ranking
 from tessera.operators.current import latest_per_key
 from tessera.operators.layout import keyed_write, rebalance
 from tessera.plans.catalogue import schema_report_sql
@@ -166,6 +166,16 @@ PLAYERS_AT_MIN_OVERALL_SQL = ("SELECT overall, name AS nbr FROM players "
                               "WHERE overall = (SELECT min(overall) FROM players)")
 
 
+def approx_overall_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per age: exact count and approximate median and 90th percentile of overall (rank error 1e-4).
+
+    One map-side-combined aggregate of mergeable quantile summaries; a hot age costs one
+    summary per partition in the shuffle, not its rows.
+    """
+    df = read_players(spark, base_dir)
+    return approx.approx_percentiles(df, F.col("overall"), [0.5, 0.9], ["p50", "p90"], by=["age"], accuracy=10_000)
+
+
 def players_above_avg_overall(spark: SparkSession, base_dir: str) -> DataFrame:
     """Rows rated strictly above the mean rating."""
     df = read_players(spark, base_dir)
