@@ -439,3 +439,43 @@ CATALOGUE_CURRENT_SQL = (
     "SELECT * EXCLUDE (_rn) FROM (SELECT *, row_number() OVER (PARTITION BY code ORDER BY last_modified_t DESC, "
     f"{_CATALOGUE_TIE_BREAK}) AS _rn FROM products) WHERE _rn = 1"
 )
+
+
+# ---------------------------------------------------------------- data quality
+
+def catalogue_anomalies(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How many catalogue rows carry each known kind of dirt, counted in one scan.
+
+    junk_code: the code is not digits once outer space is removed; edited_before_created: the
+    last edit precedes creation; impossible_nutrient: a nutrient is negative or above what
+    100 g can hold (energy above 4000 kJ, a mass above 100 g); padded_or_empty_name: the name
+    is empty or has outer white space; repeated_row: rows that repeat an earlier identical row.
+    """
+    df = read_products(spark, base_dir)
+    nutrient_bad = F.lit(False)
+    for c, upper in (("energy_100g", 4000.0), ("fat_100g", 100.0), ("sugars_100g", 100.0), ("salt_100g", 100.0)):
+        nutrient_bad = nutrient_bad | F.coalesce((F.col(c) < 0) | (F.col(c) > upper), F.lit(False))
+    name = F.col("product_name")
+    flags = df.agg(
+        F.count(F.when(code_number("code").isNull(), 1)).alias("junk_code"),
+        F.count(F.when(F.col("last_modified_t") < F.col("created_t"), 1)).alias("edited_before_created"),
+        F.count(F.when(nutrient_bad, 1)).alias("impossible_nutrient"),
+        F.count(F.when((name == "") | (name != strip_outer(name)), 1)).alias("padded_or_empty_name"),
+        F.count(F.lit(1)).alias("_rows"))
+    repeats = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_n")).agg(
+        F.coalesce(F.sum(F.col("_n") - 1), F.lit(0))).scalar()
+    both = flags.withColumn("repeated_row", repeats)
+    kinds = ["junk_code", "edited_before_created", "impossible_nutrient", "padded_or_empty_name", "repeated_row"]
+    rows = F.array(*[F.struct(F.lit(k).alias("anomaly"), F.col(k).cast("long").alias("n_rows")) for k in kinds])
+    return both.select(F.inline(rows))
+
+
+CATALOGUE_ANOMALIES_SQL = (
+    f"SELECT 'junk_code' AS anomaly, count(*) FILTER (WHERE ({CODE_NUMBER_SQL}) IS NULL) AS n_rows FROM products "
+    "UNION ALL SELECT 'edited_before_created', count(*) FILTER (WHERE last_modified_t < created_t) FROM products "
+    "UNION ALL SELECT 'impossible_nutrient', count(*) FILTER (WHERE energy_100g < 0 OR energy_100g > 4000 "
+    "OR fat_100g < 0 OR fat_100g > 100 OR sugars_100g < 0 OR sugars_100g > 100 OR salt_100g < 0 OR salt_100g > 100) "
+    "FROM products UNION ALL SELECT 'padded_or_empty_name', count(*) FILTER (WHERE product_name = '' OR "
+    "product_name <> regexp_replace(product_name, '^\\s+|\\s+$', '', 'g')) FROM products "
+    "UNION ALL SELECT 'repeated_row', (SELECT count(*) FROM products) - (SELECT count(*) FROM (SELECT DISTINCT * FROM products))"
+)

@@ -415,3 +415,24 @@ def ratings_current_upsert(spark: SparkSession, base_dir: str, table_dir: str |
 
 
 RATINGS_CURRENT_SQL = f"SELECT * FROM {CURRENT_SQL}"
+
+
+def ratings_corrections(spark: SparkSession, base_dir: str) -> DataFrame:
+    """(player, edition) pairs published in more than one version, with when and whether the rating moved.
+
+    Exact repeats are one version. Both steps are map-side-combined aggregates.
+    """
+    versions = read_players(spark, base_dir).distinct()
+    per_key = versions.groupBy(*PLAYER_KEY).agg(
+        F.count(F.lit(1)).alias("n_versions"), F.min("updated_at").alias("first_published"),
+        F.max("updated_at").alias("last_published"), F.countDistinct("overall").alias("_ratings"))
+    return (per_key.where(F.col("n_versions") > 1)
+                   .select(*PLAYER_KEY, "n_versions", "first_published", "last_published",
+                           (F.col("_ratings") > 1).alias("overall_changed")))
+
+
+RATINGS_CORRECTIONS_SQL = (
+    "SELECT player_id, edition, count(*) AS n_versions, min(updated_at) AS first_published, "
+    "max(updated_at) AS last_published, count(DISTINCT overall) > 1 AS overall_changed "
+    "FROM (SELECT DISTINCT * FROM players) GROUP BY player_id, edition HAVING count(*) > 1"
+)

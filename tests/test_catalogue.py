@@ -29,6 +29,7 @@ ORACLE = [
     (cat.grade_by_category, cat.GRADE_BY_CATEGORY_SQL, False),
     (cat.category_caffeine_profile, cat.CATEGORY_CAFFEINE_PROFILE_SQL, False),
     (cat.brand_caffeine_top3, cat.BRAND_CAFFEINE_TOP3_SQL, False),
+    (cat.catalogue_anomalies, cat.CATALOGUE_ANOMALIES_SQL, False),
 ]
 
 

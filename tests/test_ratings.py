@@ -23,6 +23,7 @@ ORACLE = [
     (rt.player_units_normalized, rt.PLAYER_UNITS_NORMALIZED_SQL, False),
     (rt.nationality_age_profile, rt.NATIONALITY_AGE_PROFILE_SQL, False),
     (rt.career_span, rt.CAREER_SPAN_SQL, False),
+    (rt.ratings_corrections, rt.RATINGS_CORRECTIONS_SQL, False),
     (rt.overall_row_number, rt.OVERALL_ROW_NUMBER_SQL, False),
     (rt.players_rebalance_200, rt.PLAYERS_REBALANCE_200_SQL, False),
     (rt.ratings_copy_to_store, rt.RATINGS_COPY_TO_STORE_SQL, False),
