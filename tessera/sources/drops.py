@@ -21,7 +21,7 @@ from __future__ import annotations
 
 import re
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 CATALOGUE = "catalogue"
@@ -160,24 +160,48 @@ def _relative(path: Column, root: str) -> Column:
     return F.substring_index(path, root_path, -1)
 
 
-def lines_of_files(files: DataFrame, root: str) -> DataFrame:
-    """Whole-file rows (``value`` plus ``_metadata``) to one row per line with its file's header.
+def text_lines(spark: SparkSession, path: str):
+    """A reader of raw lines split only at '\\n' (a carriage return stays part of its line).
 
-    Each file is one row, read whole by one task; drop files are small deliveries, while the
-    number of files, which grows with the data, is spread over all tasks.
+    Files are split into blocks like any splittable text, so a large file is read by many tasks.
     """
-    split = files.select(_relative(F.col("_metadata.file_path"), root).alias("source_file"),
-                         F.split(F.col("value"), "\n", -1).alias("_lines"))
-    exploded = split.select("source_file", F.col("_lines")[0].alias("header"),
-                            F.posexplode("_lines").alias("_pos", "line"))
-    return exploded.select("source_file", (F.col("_pos") + 1).cast("long").alias("line_no"), "line", "header")
+    return (spark.read.format("text").option("lineSep", "\n").option("recursiveFileLookup", "true")
+            .load(path))
+
+
+def number_lines(raw: DataFrame, root: str) -> DataFrame:
+    """Give every raw line its 1-based number within its file, without reading a file in one task.
+
+    ``raw`` has ``value`` and ``_metadata``. Inside a task, lines of one file block are read in
+    order, so their ``monotonically_increasing_id`` values are consecutive; a line's number is its
+    offset from the block's first line plus the lines of the file's earlier blocks. The scan is
+    deterministic (same blocks, same order), so the counting pass and the numbering pass agree.
+    The per-block table has one row per block.
+    """
+    tagged = raw.select(F.col("value").alias("line"), F.col("_metadata.file_path").alias("_file"),
+                        F.col("_metadata.file_block_start").alias("_block"),
+                        F.monotonically_increasing_id().alias("_mid"))
+    blocks = tagged.groupBy("_file", "_block").agg(F.min("_mid").alias("_first"), F.count(F.lit(1)).alias("_n"))
+    earlier = Window.partitionBy("_file").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    blocks = blocks.select(F.col("_file").alias("_bfile"), F.col("_block").alias("_bblock"),
+                           (F.coalesce(F.sum("_n").over(earlier), F.lit(0)) - F.col("_first")).alias("_base"))
+    joined = tagged.join(blocks, (F.col("_file") == F.col("_bfile")) & (F.col("_block") == F.col("_bblock")))
+    return joined.select(_relative(F.col("_file"), root).alias("source_file"),
+                         (F.col("_mid") + F.col("_base") + 1).cast("long").alias("line_no"), "line")
+
+
+def with_headers(lines: DataFrame) -> DataFrame:
+    """Attach each file's first line as ``header`` (one row per file on the right side)."""
+    headers = lines.where(F.col("line_no") == 1).select(F.col("source_file").alias("_hfile"),
+                                                        F.col("line").alias("header"))
+    joined = lines.join(headers, F.col("source_file") == F.col("_hfile"), "left")
+    return joined.select("source_file", "line_no", "line", "header")
 
 
 def read_drop_files(spark: SparkSession, root: str, kind: str) -> DataFrame:
-    """Every drop file of ``kind`` under ``root/drops/<kind>/``, as lines with headers."""
-    files = (spark.read.format("text").option("wholetext", "true").option("recursiveFileLookup", "true")
-             .load(f"{root.rstrip('/')}/drops/{kind}").select("value", "_metadata"))
-    return lines_of_files(files, root)
+    """Every drop file of ``kind`` under ``root/drops/<kind>/``, as numbered lines with headers."""
+    raw = text_lines(spark, f"{root.rstrip('/')}/drops/{kind}").select("value", "_metadata")
+    return with_headers(number_lines(raw, root))
 
 
 def lines_of_table(feed_lines: DataFrame) -> DataFrame:

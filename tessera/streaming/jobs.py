@@ -166,14 +166,14 @@ def start_drop_ingest(spark: SparkSession, drop_root: str, kind: str, out_dir: s
     written to ``typed/batch=<id>`` and ``quarantine/batch=<id>``, replaced if the batch is
     replayed.
     """
-    reader = spark.readStream.format("text").option("wholetext", "true")
+    reader = spark.readStream.format("text").option("lineSep", "\n")
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    files = reader.load(f"{drop_root.rstrip('/')}/drops/{kind}/*/*").select("value", "_metadata")
-    lines = drops.lines_of_files(files, drop_root).where(F.col("line_no") > 1)
+    raw = reader.load(f"{drop_root.rstrip('/')}/drops/{kind}/*/*").select("value", "_metadata")
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        classified = drops.classify(batch, kind).persist()
+        lines = drops.with_headers(drops.number_lines(batch, drop_root)).where(F.col("line_no") > 1)
+        classified = drops.classify(lines, kind).persist()
         try:
             drops.good_rows(classified, kind).write.mode("overwrite").parquet(f"{out_dir}/typed/batch={batch_id}")
             drops.quarantine_rows(classified).write.mode("overwrite").parquet(
@@ -181,7 +181,7 @@ def start_drop_ingest(spark: SparkSession, drop_root: str, kind: str, out_dir: s
         finally:
             classified.unpersist()
 
-    return _start(lines, f"{kind}_drop_ingest", checkpoint, trigger, "append", write)
+    return _start(raw, f"{kind}_drop_ingest", checkpoint, trigger, "append", write)
 
 
 def read_drop_ingest(spark: SparkSession, out_dir: str, kind: str, table: str = "typed") -> DataFrame:

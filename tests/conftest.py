@@ -28,6 +28,7 @@ def spark():
                .getOrCreate())
     if not session.conf.get("spark.checkpoint.dir", None):
         session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="tessera-test-ckpt-"))
+    session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()
 

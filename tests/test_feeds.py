@@ -47,3 +47,33 @@ def test_quoted_csv_fields_and_bad_lines(spark):
     assert [got[i]["status"] for i in range(2, 9)] == ["good", "good", "bad", "bad", "bad", "blank", "bad"]
     assert got[2]["name"] == "A, B" and got[2]["club"] == 'C "Q" FC' and got[2]["value"] == "€1M"
     assert got[3]["age"] is None and got[3]["club"] is None and got[3]["value"] is None
+
+
+def test_line_numbers_survive_files_split_across_tasks(spark, scratch):
+    import os
+    from tessera.sources import drops
+    # Made-up drop files, long enough to be cut into many blocks below.
+    texts = {
+        "drops/catalogue/d1/a.csv": "\n".join(f"row {i}" + ("\r" if i % 4 == 0 else "") for i in range(1, 301)),
+        "drops/catalogue/d2/b.csv": "head\n\nx\n",
+    }
+    for name, text in texts.items():
+        path = os.path.join(scratch, name)
+        os.makedirs(os.path.dirname(path), exist_ok=True)
+        with open(path, "w", encoding="utf-8", newline="") as fh:
+            fh.write(text)
+    old = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "97")
+    try:
+        rows = drops.read_drop_files(spark, scratch, "catalogue").collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", old)
+    got = {(r["source_file"], r["line_no"]): (r["line"], r["header"]) for r in rows}
+    want = {}
+    for name, text in texts.items():
+        lines = text.split("\n")
+        if text.endswith("\n"):
+            lines = lines[:-1]
+        for i, line in enumerate(lines, 1):
+            want[(name, i)] = (line, lines[0])
+    assert got == want
