@@ -47,3 +47,26 @@ def test_ranks_split_hot_groups_and_still_match_sql(spark, rows_per_task):
     con = duck(base)
     assert_same(cat.brand_code_dense_rank(spark, base, rows_per_task=rows_per_task), con, cat.BRAND_CODE_DENSE_RANK_SQL)
     assert_same(cat.brand_caffeine_top3(spark, base, rows_per_task=rows_per_task), con, cat.BRAND_CAFFEINE_TOP3_SQL)
+
+
+def test_run_date_is_pinned_by_argument_or_setting(spark):
+    base = dataset("sf0.01")
+    con = duck(base)
+    want = "SELECT code, DATE '2024-01-31' AS date_date FROM products"
+    assert_same(cat.products_stamp_date(spark, base, as_of="2024-01-31"), con, want)
+    spark.conf.set("tessera.runDate", "2024-01-31")
+    try:
+        assert_same(cat.products_stamp_date(spark, base), con, want)
+    finally:
+        spark.conf.unset("tessera.runDate")
+    today = cat.products_stamp_date(spark, base).select("date_date").distinct().collect()
+    assert len(today) == 1
+
+
+def test_enrich_writes_and_replaces(spark, scratch):
+    base = dataset("odd")
+    con = duck(base)
+    want = (f"SELECT *, {cat.BRAND_CATEGORY_SQL_EXPR} AS brand_category, DATE '2024-01-31' AS date_date "
+            "FROM products")
+    cat.catalogue_enrich(spark, base, out_dir=scratch, as_of="2024-01-31")
+    assert_same(cat.catalogue_enrich(spark, base, out_dir=scratch, as_of="2024-01-31"), con, want)
