@@ -22,5 +22,5 @@ def test_cli_runs_a_job_and_writes_parquet(scratch):
     env = {**os.environ, "PYTHONPATH": repo}
     subprocess.run([sys.executable, "-m", "tessera", "countries.countries_timezones_clean", dataset("sf0.001"), out,
                     "--conf", "spark.ui.enabled=false"], check=True, env=env, capture_output=True, timeout=300)
-    n = duckdb.sql(f"SELECT count(*) FROM '{out}/*.parquet'").fetchone()[0]
-    assert n == duckdb.sql(f"SELECT count(*) FROM '{dataset('sf0.001')}/countries.parquet'").fetchone()[0]
+    n = duckdb.sql(f"SELECT count(*) FROM '{out}/*.parquet'").fetchall()[0][0]
+    assert n == duckdb.sql(f"SELECT count(*) FROM '{dataset('sf0.001')}/countries.parquet'").fetchall()[0][0]
