@@ -302,7 +302,7 @@ def country_keys(c: str = "countries"):
 def country_product_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Products and rows per listed country, from tags and plain names alike.
 
-    The country list is a small reference table; Spark broadcasts it when its measured size is
+    The country list is a small lookup table; Spark broadcasts it when its measured size is
     under the broadcast threshold and falls back to a shuffle join otherwise.
     """
     df = read_products(spark, base_dir).select("code", "countries")

@@ -1,4 +1,4 @@
-"""Jobs over the small ``countries`` reference list."""
+"""Jobs over the small ``countries`` lookup list."""
 
 from __future__ import annotations
 

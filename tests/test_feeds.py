@@ -4,7 +4,7 @@ import pytest
 
 from tessera.plans import feeds
 from tests.conftest import assert_same, dataset, duck
-from tests.drop_reference import classify_files
+from tests.plain_drop_reading import classify_files
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])

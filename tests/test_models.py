@@ -1,4 +1,4 @@
-"""Learned models: judged on held-out rows against trivial predictors."""
+"""Learned models: scored on held-out rows against trivial predictors."""
 
 from pyspark.sql import functions as F
 
