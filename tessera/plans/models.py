@@ -109,7 +109,8 @@ def grade_model_score(spark: SparkSession, base_dir: str) -> tuple[float, float]
 
 def player_features(spark: SparkSession, base_dir: str) -> DataFrame:
     """Current ratings with numeric age, potential, size and value plus the position."""
-    cur = current_ratings(read_players(spark, base_dir))
+    cur = current_ratings(read_players(spark, base_dir),
+                          ["overall", "age", "potential", "position", "height", "weight", "value"])
     return cur.select("player_id", "edition", "overall", F.col("age").cast("double").alias("age"),
                       F.col("potential").cast("double").alias("potential"),
                       F.coalesce(F.col("position"), F.lit("unknown")).alias("position"),

@@ -30,18 +30,33 @@ PLAYER_COLUMNS = (
 )
 PLAYER_KEY = ["player_id", "edition"]
 
-# The current ratings in SQL: latest row per (player_id, edition); ties on the time are broken
-# by the greatest remaining row, compared column by column with null lowest.
-_TIE_BREAK = ", ".join(f"{c} DESC NULLS LAST" for c, _ in PLAYER_COLUMNS if c not in ("player_id", "edition", "updated_at"))
-CURRENT_SQL = ("(SELECT * EXCLUDE (_rn) FROM (SELECT *, row_number() OVER (PARTITION BY player_id, edition "
-               f"ORDER BY updated_at DESC, {_TIE_BREAK}) AS _rn FROM players) WHERE _rn = 1)")
+def current_ratings(df: DataFrame, columns: list[str] | None = None) -> DataFrame:
+    """Latest row per (player_id, edition) by ``updated_at``.
 
-
-def current_ratings(df: DataFrame) -> DataFrame:
-    """Latest row per (player_id, edition) by ``updated_at``."""
+    With ``columns``, only those columns are carried through the aggregate (the scan and the
+    shuffle shrink accordingly); ties on ``updated_at`` are then broken on those columns.
+    """
+    if columns is not None:
+        df = df.select(*PLAYER_KEY, "updated_at", *[c for c in columns if c not in (*PLAYER_KEY, "updated_at")])
     return latest_per_key(df, PLAYER_KEY, "updated_at")
 
 
+def current_sql(columns: list[str] | None = None) -> str:
+    """The current ratings in SQL, breaking ties on ``updated_at`` the way :func:`current_ratings` does:
+    by the greatest remaining row, compared column by column in order, null lowest."""
+    names = [c for c, _ in PLAYER_COLUMNS]
+    if columns is not None:
+        names = [*PLAYER_KEY, "updated_at", *[c for c in columns if c not in (*PLAYER_KEY, "updated_at")]]
+    rest = [c for c in names if c not in (*PLAYER_KEY, "updated_at")]
+    tie = "".join(f", {c} DESC NULLS LAST" for c in rest)
+    cols = ", ".join(names)
+    return (f"(SELECT {cols} FROM (SELECT {cols}, row_number() OVER (PARTITION BY player_id, edition "
+            f"ORDER BY updated_at DESC{tie}) AS _rn FROM players) WHERE _rn = 1)")
+
+
+CURRENT_SQL = current_sql()
+
+
 def _by_name(*extra: str) -> list[Column]:
     return [F.col("name").asc_nulls_first(), *[F.col(c).asc_nulls_first() for c in extra]]
 
@@ -241,13 +256,16 @@ PLAYERS_ABOVE_CLUB_AVG_SQL = (
 )
 
 
+CLUB_COLUMNS = ["club", "overall"]
+
+
 def club_strength(spark: SparkSession, base_dir: str) -> DataFrame:
     """Clubs ranked within each edition by the mean current rating of their players.
 
     The ranking window runs over the per-club aggregate (one row per club and edition), whose
     groups are bounded by the number of clubs, not by the number of ratings.
     """
-    cur = current_ratings(read_players(spark, base_dir)).where(F.col("club").isNotNull())
+    cur = current_ratings(read_players(spark, base_dir), CLUB_COLUMNS).where(F.col("club").isNotNull())
     clubs = cur.groupBy("edition", "club").agg(
         F.countDistinct("player_id").alias("n_players"), F.avg("overall").alias("avg_overall"),
         F.max("overall").alias("best_overall"))
@@ -259,7 +277,7 @@ CLUB_STRENGTH_SQL = (
     "SELECT edition, club, n_players, avg_overall, best_overall, CAST(dense_rank() OVER (PARTITION BY edition "
     "ORDER BY avg_overall DESC NULLS LAST) AS INTEGER) AS club_rank FROM (SELECT edition, club, "
     "count(DISTINCT player_id) AS n_players, avg(overall) AS avg_overall, max(overall) AS best_overall "
-    f"FROM {CURRENT_SQL} WHERE club IS NOT NULL GROUP BY edition, club)"
+    f"FROM {current_sql(CLUB_COLUMNS)} WHERE club IS NOT NULL GROUP BY edition, club)"
 )
 
 
@@ -273,9 +291,13 @@ def money_eur(c: str | Column) -> Column:
     return F.when(t.rlike(pattern), amount * scale)
 
 
+VALUE_COLUMNS = ["position", "value"]
+
+
 def value_by_position(spark: SparkSession, base_dir: str) -> DataFrame:
     """Market values in euros summarised per edition and position over the current ratings."""
-    cur = current_ratings(read_players(spark, base_dir)).select("edition", "position", money_eur("value").alias("eur"))
+    cur = current_ratings(read_players(spark, base_dir), VALUE_COLUMNS)
+    cur = cur.select("edition", "position", money_eur("value").alias("eur"))
     return cur.groupBy("edition", "position").agg(
         F.count(F.lit(1)).alias("n_players"), F.count("eur").alias("n_valued"),
         F.avg("eur").alias("avg_value_eur"), F.max("eur").alias("max_value_eur"))
@@ -287,7 +309,7 @@ _MONEY_SQL = ("CASE WHEN regexp_matches(trim(value), '^€([0-9]+(\\.[0-9]+)?)([
               "WHEN 'K' THEN 1000.0 ELSE 1.0 END END")
 VALUE_BY_POSITION_SQL = (
     f"SELECT edition, position, count(*) AS n_players, count(eur) AS n_valued, avg(eur) AS avg_value_eur, "
-    f"max(eur) AS max_value_eur FROM (SELECT edition, position, {_MONEY_SQL} AS eur FROM {CURRENT_SQL}) "
+    f"max(eur) AS max_value_eur FROM (SELECT edition, position, {_MONEY_SQL} AS eur FROM {current_sql(VALUE_COLUMNS)}) "
     "GROUP BY edition, position"
 )
 
@@ -356,9 +378,12 @@ def age_band(c: str = "age") -> Column:
              .when(a <= 32, "29-32").when(a >= 33, "33 and over"))
 
 
+PROFILE_COLUMNS = ["nationality", "age", "overall"]
+
+
 def nationality_age_profile(spark: SparkSession, base_dir: str) -> DataFrame:
     """Current ratings counted and averaged per edition, nationality and age band."""
-    cur = current_ratings(read_players(spark, base_dir))
+    cur = current_ratings(read_players(spark, base_dir), PROFILE_COLUMNS)
     banded = cur.select("edition", "nationality", age_band().alias("age_band"), "overall")
     return banded.groupBy("edition", "nationality", "age_band").agg(
         F.count(F.lit(1)).alias("n_players"), F.avg("overall").alias("avg_overall"))
@@ -367,7 +392,7 @@ def nationality_age_profile(spark: SparkSession, base_dir: str) -> DataFrame:
 NATIONALITY_AGE_PROFILE_SQL = (
     "SELECT edition, nationality, CASE WHEN age < 21 THEN 'under 21' WHEN age <= 24 THEN '21-24' "
     "WHEN age <= 28 THEN '25-28' WHEN age <= 32 THEN '29-32' WHEN age >= 33 THEN '33 and over' END AS age_band, "
-    f"count(*) AS n_players, avg(overall) AS avg_overall FROM {CURRENT_SQL} GROUP BY 1, 2, 3"
+    f"count(*) AS n_players, avg(overall) AS avg_overall FROM {current_sql(PROFILE_COLUMNS)} GROUP BY 1, 2, 3"
 )
 
 

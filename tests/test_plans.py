@@ -39,3 +39,11 @@ def test_no_python_udfs_anywhere(spark):
 def test_current_rows_use_partial_aggregation(spark):
     p = plan(ratings.value_by_position(spark, dataset("sf0.01")))
     assert "partial_max" in p
+
+
+def test_current_rating_jobs_read_only_the_columns_they_use(spark):
+    import re
+    for job in (ratings.value_by_position, ratings.club_strength, ratings.nationality_age_profile):
+        p = plan(job(spark, dataset("sf0.01")))
+        schemas = re.findall(r"ReadSchema: struct<([^>]*)>", p)
+        assert schemas and all("photo" not in s and "joined" not in s for s in schemas), job.__name__
