@@ -220,7 +220,7 @@ def rating_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     return aggregates.summary(read_players(spark, base_dir), "overall", "overall")
 
 
-RATING_SUMMARY_SQL = ("SELECT count(*) AS n_rows, count(overall) AS n_overall, sum(overall) AS sum_overall, "
+RATING_SUMMARY_SQL = ("SELECT count(*) AS n_rows, count(overall) AS n_overall, CAST(sum(overall) AS BIGINT) AS sum_overall, "
                       "avg(overall) AS avg_overall, min(overall) AS min_overall, max(overall) AS max_overall FROM players")
 
 
