@@ -9,6 +9,7 @@ jobs reuse. The ``*_SQL`` constants state the same results in plain SQL over a v
 from __future__ import annotations
 
 import datetime as _dt
+import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -328,7 +329,7 @@ def product_monthly_additions(spark: SparkSession, base_dir: str) -> DataFrame:
     df = read_products(spark, base_dir).select("code", "created_t")
     first = df.groupBy("code").agg(F.min("created_t").alias("created_t"))
     # Whole days since the epoch give the UTC date whatever the session time zone.
-    day = F.date_from_unix_date(F.floor(F.col("created_t") / 86400).cast("int"))
+    day = F.date_from_unix_date(F.floor(F.col("created_t") / 86400).try_cast("int"))
     return first.groupBy(F.trunc(day, "month").alias("month")).agg(F.count(F.lit(1)).alias("n_new"))
 
 
@@ -418,8 +419,8 @@ def approx_brand_heavy_hitters(spark: SparkSession, base_dir: str) -> DataFrame:
 PRODUCT_KEY = ["code"]
 
 
-def _table_for(spark: SparkSession, name: str, base_dir: str) -> str:
-    import hashlib
+def table_for(spark: SparkSession, name: str, base_dir: str) -> str:
+    """Default folder of a stored table fed from ``base_dir``: one per source, so reruns merge again."""
     return work_dir(spark, name, hashlib.sha1(base_dir.encode()).hexdigest()[:12])
 
 
@@ -429,7 +430,7 @@ def catalogue_current_upsert(spark: SparkSession, base_dir: str, table_dir: str
     A later ``last_modified_t`` replaces, an earlier one never does; exact repeats count once,
     and rerunning with the same records leaves the state unchanged.
     """
-    target = table_dir or _table_for(spark, "catalogue_current", base_dir)
+    target = table_dir or table_for(spark, "catalogue_current", base_dir)
     return merge_into(spark, target, read_products(spark, base_dir), PRODUCT_KEY, "last_modified_t")
 
 

@@ -15,7 +15,7 @@ from tessera.functions.columns import strip_outer
 from tessera.operators import aggregates, approx, explore, filters, ranking
 from tessera.operators.current import latest_per_key
 from tessera.operators.layout import keyed_write, rebalance
-from tessera.plans.catalogue import schema_report_sql
+from tessera.plans.catalogue import schema_report_sql, table_for
 from tessera.session import work_dir
 from tessera.sources.current_table import merge_into
 from tessera.sources import delimited
@@ -319,11 +319,12 @@ def height_cm(c: str | Column = "height") -> Column:
     t = strip_outer(c)
     feet = r"^([0-9]+)'([0-9]+)$"
     cm = r"^([0-9]+)cm$"
-    inches = (F.regexp_extract(t, feet, 1).cast("decimal(20,0)") * 12
-              + F.regexp_extract(t, feet, 2).cast("decimal(20,0)"))
+    inches = (F.regexp_extract(t, feet, 1).try_cast("decimal(20,0)") * 12
+              + F.regexp_extract(t, feet, 2).try_cast("decimal(20,0)"))
     from_feet = F.round(inches * F.lit(2.54).cast("decimal(4,2)"), 0)
+    # Exact decimal arithmetic rounds .5 up; absurdly long digit runs become null, not errors.
     return (F.when(t.rlike(feet), from_feet)
-             .when(t.rlike(cm), F.regexp_extract(t, cm, 1).cast("decimal(20,0)"))).cast("int")
+             .when(t.rlike(cm), F.regexp_extract(t, cm, 1).try_cast("decimal(20,0)"))).try_cast("int")
 
 
 def weight_kg(c: str | Column = "weight") -> Column:
@@ -331,9 +332,9 @@ def weight_kg(c: str | Column = "weight") -> Column:
     t = strip_outer(c)
     lbs = r"^([0-9]+)lbs$"
     kg = r"^([0-9]+)kg$"
-    from_lbs = F.round(F.regexp_extract(t, lbs, 1).cast("decimal(20,0)") * F.lit(0.45359237).cast("decimal(9,8)"), 0)
+    from_lbs = F.round(F.regexp_extract(t, lbs, 1).try_cast("decimal(20,0)") * F.lit(0.45359237).cast("decimal(9,8)"), 0)
     return (F.when(t.rlike(lbs), from_lbs)
-             .when(t.rlike(kg), F.regexp_extract(t, kg, 1).cast("decimal(20,0)"))).cast("int")
+             .when(t.rlike(kg), F.regexp_extract(t, kg, 1).try_cast("decimal(20,0)"))).try_cast("int")
 
 
 def player_units_normalized(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -434,8 +435,7 @@ def ratings_current_upsert(spark: SparkSession, base_dir: str, table_dir: str |
 
     A later ``updated_at`` replaces, an earlier one never does; reruns change nothing.
     """
-    import hashlib
-    target = table_dir or work_dir(spark, "ratings_current", hashlib.sha1(base_dir.encode()).hexdigest()[:12])
+    target = table_dir or table_for(spark, "ratings_current", base_dir)
     return merge_into(spark, target, read_players(spark, base_dir), PLAYER_KEY, "updated_at")
 
 
