@@ -9,7 +9,6 @@ jobs reuse. The ``*_SQL`` constants state the same results in plain SQL over a v
 from __future__ import annotations
 
 import datetime as _dt
-import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,6 +19,7 @@ from tessera.operators import aggregates, approx, explore, filters, ranking
 from tessera.operators.current import exact_dedup
 from tessera.operators.layout import kept
 from tessera.operators.views import sql_view
+from tessera.plans.common import schema_report_sql, table_for
 from tessera.session import work_dir
 from tessera.sources.current_table import merge_into
 from tessera.sources import delimited
@@ -41,13 +41,6 @@ PRODUCT_COLUMNS = (
 )
 
 
-def schema_report_sql(table: str, columns) -> str:
-    """SQL for a schema report over a known column list."""
-    parts = [f"SELECT {i + 1} AS position, '{name}' AS column_name, '{kind}' AS data_type, "
-             f"count({name}) AS non_null FROM {table}" for i, (name, kind) in enumerate(columns)]
-    return " UNION ALL ".join(parts)
-
-
 # ---------------------------------------------------------------- enrichment steps
 
 def with_code_number(df: DataFrame, out: str = "code_number") -> DataFrame:
@@ -419,11 +412,6 @@ def approx_brand_heavy_hitters(spark: SparkSession, base_dir: str) -> DataFrame:
 PRODUCT_KEY = ["code"]
 
 
-def table_for(spark: SparkSession, name: str, base_dir: str) -> str:
-    """Default folder of a stored table fed from ``base_dir``: one per source, so reruns merge again."""
-    return work_dir(spark, name, hashlib.sha1(base_dir.encode()).hexdigest()[:12])
-
-
 def catalogue_current_upsert(spark: SparkSession, base_dir: str, table_dir: str | None = None) -> DataFrame:
     """Merge the exported records into the stored current catalogue (one row per code text).
 

@@ -15,7 +15,7 @@ from tessera.functions.columns import strip_outer
 from tessera.operators import aggregates, approx, explore, filters, ranking
 from tessera.operators.current import latest_per_key
 from tessera.operators.layout import keyed_write, rebalance
-from tessera.plans.catalogue import schema_report_sql, table_for
+from tessera.plans.common import schema_report_sql, table_for
 from tessera.session import work_dir
 from tessera.sources.current_table import merge_into
 from tessera.sources import delimited
