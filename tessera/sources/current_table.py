@@ -58,3 +58,73 @@ def merge_into(spark: SparkSession, table_dir: str, incoming: DataFrame, keys: l
     target = snapshot_path(table_dir, (versions[-1] + 1) if versions else 1)
     merged.write.mode("overwrite").parquet(target)
     return spark.read.parquet(target)
+
+
+# ---------------------------------------------------------------- change log for streams
+#
+# A stream cannot afford to rewrite the whole table every micro-batch. Instead each batch appends
+# its latest row per key to ``<table>/changes/batch=<id>`` (replaced if the batch is replayed),
+# and every so often the log is compacted into ``<table>/compacted/upto=<id>``, the current state
+# including every change up to that batch. Reading takes the newest compacted state plus the
+# changes after it and keeps the latest row per key. Nothing is ever deleted: a compaction that
+# dies half-way has no ``_SUCCESS`` and is ignored, and the log it would have covered is still there.
+
+_BATCH = "batch="
+_UPTO = "upto="
+
+
+def _committed_children(spark: SparkSession, folder: str, prefix: str) -> list[int]:
+    fs, root, jvm = _fs(spark, folder)
+    if not fs.exists(root):
+        return []
+    found = []
+    for status in fs.listStatus(root):
+        name = status.getPath().getName()
+        if status.isDirectory() and name.startswith(prefix) and name[len(prefix):].isdigit():
+            if fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
+                found.append(int(name[len(prefix):]))
+    return sorted(found)
+
+
+def append_changes(spark: SparkSession, table_dir: str, rows: DataFrame, keys: list[str], version: str,
+                   batch_id: int) -> None:
+    """Record one batch's latest row per key; replaying the batch rewrites the same folder."""
+    latest = latest_per_key(rows, keys, version)
+    latest.write.mode("overwrite").parquet(f"{table_dir.rstrip('/')}/changes/{_BATCH}{batch_id:012d}")
+
+
+def read_changed_table(spark: SparkSession, table_dir: str, keys: list[str], version: str) -> DataFrame | None:
+    """Current state: the newest compaction plus the later changes, latest row per key."""
+    root = table_dir.rstrip("/")
+    compacted = _committed_children(spark, f"{root}/compacted", _UPTO)
+    upto = compacted[-1] if compacted else -1
+    batches = [b for b in _committed_children(spark, f"{root}/changes", _BATCH) if b > upto]
+    parts = []
+    if compacted:
+        parts.append(spark.read.parquet(f"{root}/compacted/{_UPTO}{upto:012d}"))
+    parts += [spark.read.parquet(f"{root}/changes/{_BATCH}{b:012d}") for b in batches]
+    if not parts:
+        return None
+    if len(parts) == 1 and compacted:
+        return parts[0]
+    rows = parts[0]
+    for part in parts[1:]:
+        rows = rows.unionByName(part)
+    return latest_per_key(rows, keys, version)
+
+
+def compact_changes(spark: SparkSession, table_dir: str, keys: list[str], version: str, upto_batch: int) -> None:
+    """Write the state including every change up to ``upto_batch`` as a new compaction."""
+    root = table_dir.rstrip("/")
+    compacted = _committed_children(spark, f"{root}/compacted", _UPTO)
+    base = [c for c in compacted if c < upto_batch]
+    parts = [spark.read.parquet(f"{root}/compacted/{_UPTO}{base[-1]:012d}")] if base else []
+    low = base[-1] if base else -1
+    parts += [spark.read.parquet(f"{root}/changes/{_BATCH}{b:012d}")
+              for b in _committed_children(spark, f"{root}/changes", _BATCH) if low < b <= upto_batch]
+    if not parts:
+        return
+    rows = parts[0]
+    for part in parts[1:]:
+        rows = rows.unionByName(part)
+    latest_per_key(rows, keys, version).write.mode("overwrite").parquet(f"{root}/compacted/{_UPTO}{upto_batch:012d}")

@@ -4,9 +4,9 @@ Every job reads new files from a folder, keeps its progress (and any aggregation
 checkpoint folder, and writes a table that a rerun can neither double nor lose:
 
 * appends go through Spark's file sink, whose commit log makes each batch visible exactly once;
-* ``foreachBatch`` writers are idempotent per batch: they either replace a folder named by the
-  batch id, or merge into a :mod:`tessera.sources.current_table`, whose merge gives the same
-  state however often a batch is replayed.
+* ``foreachBatch`` writers are idempotent per batch: they replace a folder named by the batch id
+  (typed rows, quarantine, or a keyed table's change log, see
+  :mod:`tessera.sources.current_table`), so a replayed batch leaves the same state.
 
 Each ``start_*`` function returns the running :class:`StreamingQuery`. By default the trigger is
 ``availableNow``: process what has arrived, in as many batches as the source limits allow, then
@@ -23,9 +23,22 @@ from pyspark.sql.types import StructType
 
 from tessera.functions.columns import brand_category
 from tessera.sources import drops
-from tessera.sources.current_table import merge_into, read_current
+from tessera.sources.current_table import append_changes, compact_changes, read_changed_table
 
 AVAILABLE_NOW = {"availableNow": True}
+# Fold the change log of a keyed table into a compacted state every this many batches.
+COMPACT_EVERY = 10
+
+
+def _keyed_writer(table_dir: str, keys: list[str], version: str, compact_every: int, columns=None):
+    """A foreachBatch writer appending each batch's latest row per key to the table's change log."""
+    def write(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        rows = batch.select(*columns) if columns else batch
+        append_changes(spark, table_dir, rows, keys, version, batch_id)
+        if compact_every and (batch_id + 1) % compact_every == 0:
+            compact_changes(spark, table_dir, keys, version, batch_id)
+    return write
 
 
 def _records(spark: SparkSession, source_dir: str, schema: StructType, max_files: int | None) -> DataFrame:
@@ -82,16 +95,24 @@ def read_caffeine_alerts(spark: SparkSession, out_dir: str) -> DataFrame:
     return spark.read.parquet(out_dir)
 
 
+CATALOGUE_KEY = ["code"]
+
+
 def start_catalogue_current(spark: SparkSession, source_dir: str, schema: StructType, table_dir: str,
-                            checkpoint: str, trigger: dict | None = None,
-                            max_files: int | None = None) -> StreamingQuery:
-    """Merge each batch of exported records into the stored current catalogue."""
+                            checkpoint: str, trigger: dict | None = None, max_files: int | None = None,
+                            compact_every: int = COMPACT_EVERY) -> StreamingQuery:
+    """Current catalogue (one row per code) from a stream of exported records.
+
+    Each batch costs work in proportion to the batch, not to the table: its latest row per code
+    goes to the change log, which is compacted every ``compact_every`` batches.
+    """
     records = _records(spark, source_dir, schema, max_files)
+    writer = _keyed_writer(table_dir, CATALOGUE_KEY, "last_modified_t", compact_every)
+    return _start(records, "catalogue_current", checkpoint, trigger, "append", writer)
 
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        merge_into(batch.sparkSession, table_dir, batch, ["code"], "last_modified_t")
 
-    return _start(records, "catalogue_current", checkpoint, trigger, "append", merge)
+def read_catalogue_current(spark: SparkSession, table_dir: str) -> DataFrame | None:
+    return read_changed_table(spark, table_dir, CATALOGUE_KEY, "last_modified_t")
 
 
 # ---------------------------------------------------------------- ratings rows
@@ -100,26 +121,24 @@ RATING_KEY = ["player_id", "edition"]
 
 
 def start_ratings_latest(spark: SparkSession, source_dir: str, schema: StructType, table_dir: str,
-                         checkpoint: str, trigger: dict | None = None,
-                         max_files: int | None = None) -> StreamingQuery:
+                         checkpoint: str, trigger: dict | None = None, max_files: int | None = None,
+                         compact_every: int = COMPACT_EVERY) -> StreamingQuery:
     """Current rating per (player_id, edition), late corrections included.
 
     The latest row per key is kept in the streaming state (no watermark: a correction is never
-    too late); each batch emits the keys it changed, which are merged into the stored table.
+    too late); each batch emits the keys it changed, which go to the table's change log.
     """
     rows = _records(spark, source_dir, schema, max_files)
     rest = [c for c in rows.columns if c not in RATING_KEY and c != "updated_at"]
     latest = rows.groupBy(*RATING_KEY).agg(F.max(F.struct("updated_at", *rest)).alias("_best"))
     changed = latest.select(*RATING_KEY, *[F.col(f"_best.{c}").alias(c) for c in ["updated_at", *rest]])
 
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        merge_into(batch.sparkSession, table_dir, batch.select(*rows.columns), RATING_KEY, "updated_at")
-
-    return _start(changed, "ratings_latest", checkpoint, trigger, "update", merge)
+    writer = _keyed_writer(table_dir, RATING_KEY, "updated_at", compact_every, rows.columns)
+    return _start(changed, "ratings_latest", checkpoint, trigger, "update", writer)
 
 
-def read_current_table(spark: SparkSession, table_dir: str) -> DataFrame | None:
-    return read_current(spark, table_dir)
+def read_ratings_latest(spark: SparkSession, table_dir: str) -> DataFrame | None:
+    return read_changed_table(spark, table_dir, RATING_KEY, "updated_at")
 
 
 # ---------------------------------------------------------------- received feed lines
@@ -128,13 +147,16 @@ def feed_kind(file_name: Column) -> Column:
     return F.coalesce(drops.kind_of(file_name), F.lit("other"))
 
 
+HOURLY_KEY = ["hour_start", "kind", "file_name"]
+
+
 def start_feed_lines_hourly(spark: SparkSession, source_dir: str, schema: StructType, table_dir: str,
-                            checkpoint: str, trigger: dict | None = None,
-                            max_files: int | None = None) -> StreamingQuery:
+                            checkpoint: str, trigger: dict | None = None, max_files: int | None = None,
+                            compact_every: int = COMPACT_EVERY) -> StreamingQuery:
     """Line counts per hour of arrival, kind and file, kept in state and merged into a table.
 
     One-hour event-time windows on ``received_at`` with no watermark, so late lines still
-    count. A group's count only grows, so the merge keeps the largest count per group and a
+    count. A group's count only grows, so the table keeps the largest count per group and a
     replayed batch changes nothing.
     """
     lines = _records(spark, source_dir, schema, max_files)
@@ -142,15 +164,13 @@ def start_feed_lines_hourly(spark: SparkSession, source_dir: str, schema: Struct
                             feed_kind(F.col("file_name")).alias("kind"), "file_name")
                    .agg(F.count(F.lit(1)).alias("n_lines")))
 
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        merge_into(batch.sparkSession, table_dir, batch, ["hour_start", "kind", "file_name"], "n_lines")
-
-    return _start(counts, "feed_lines_hourly", checkpoint, trigger, "update", merge)
+    writer = _keyed_writer(table_dir, HOURLY_KEY, "n_lines", compact_every)
+    return _start(counts, "feed_lines_hourly", checkpoint, trigger, "update", writer)
 
 
 def read_feed_lines_hourly(spark: SparkSession, table_dir: str) -> DataFrame:
     """Per hour and kind: lines received and distinct files."""
-    per_file = read_current(spark, table_dir)
+    per_file = read_changed_table(spark, table_dir, HOURLY_KEY, "n_lines")
     return per_file.groupBy("hour_start", "kind").agg(
         F.sum("n_lines").cast("long").alias("n_lines"), F.countDistinct("file_name").alias("n_files"))
 

@@ -43,3 +43,23 @@ def test_newer_version_replaces_and_older_never_does(spark, scratch):
     state = merge_into(spark, scratch, spark.createDataFrame([("1", 3, "old"), ("3", 1, "c")], cols),
                        ["code"], "last_modified_t")
     assert sorted(map(tuple, state.collect())) == [("1", 5, "new"), ("2", 1, "b"), ("3", 1, "c")]
+
+
+def test_change_log_with_replays_and_compaction_equals_one_merge(spark, scratch):
+    from tessera.sources.current_table import append_changes, compact_changes, read_changed_table
+    base = dataset("odd")
+    rows = spark.read.parquet(f"{base}/players.parquet")
+    keys = ["player_id", "edition"]
+    sliced = rows.withColumn("_s", F.abs(F.hash("name", "updated_at")) % 4)
+    parts = [sliced.where(F.col("_s") == s).drop("_s") for s in range(4)]
+    table = f"{scratch}/log"
+    append_changes(spark, table, parts[0], keys, "updated_at", 0)
+    append_changes(spark, table, parts[1], keys, "updated_at", 1)
+    append_changes(spark, table, parts[1], keys, "updated_at", 1)  # a replayed batch
+    compact_changes(spark, table, keys, "updated_at", 1)
+    append_changes(spark, table, parts[2], keys, "updated_at", 2)
+    compact_changes(spark, table, keys, "updated_at", 2)
+    append_changes(spark, table, parts[3], keys, "updated_at", 3)
+    got = read_changed_table(spark, table, keys, "updated_at")
+    want = ratings.ratings_current_upsert(spark, base, table_dir=f"{scratch}/once")
+    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
