@@ -78,7 +78,3 @@ def brand_key(c: str | Column) -> Column:
     """Spelling-insensitive brand key: outer space removed, inner runs made one space, case folded."""
     squeezed = F.regexp_replace(strip_outer(c), r"\s+", " ")
     return F.lower(squeezed)
-
-
-def hour_start(ts: str | Column) -> Column:
-    return F.date_trunc("hour", col_(ts))

@@ -42,12 +42,6 @@ def snapshot_path(table_dir: str, version: int) -> str:
     return f"{table_dir.rstrip('/')}/{_PREFIX}{version:09d}"
 
 
-def read_current(spark: SparkSession, table_dir: str) -> DataFrame | None:
-    """The latest committed snapshot, or None for a table never written."""
-    versions = committed_versions(spark, table_dir)
-    return spark.read.parquet(snapshot_path(table_dir, versions[-1])) if versions else None
-
-
 def merge_into(spark: SparkSession, table_dir: str, incoming: DataFrame, keys: list[str],
                version: str) -> DataFrame:
     """Merge ``incoming`` into the table at ``table_dir``; return the new current state."""

@@ -72,7 +72,7 @@ def _unquote(field: Column) -> Column:
     return F.when(field.rlike(r'^"(.*)"$'), inner).otherwise(field)
 
 
-def _typed(raw: Column, kind: str, type_name: str) -> tuple[Column, Column]:
+def _typed(raw: Column, type_name: str) -> tuple[Column, Column]:
     """(typed value, is well formed) for one raw field; empty text is null and well formed."""
     value = F.when(raw != "", raw)
     if type_name == "string":
@@ -117,7 +117,7 @@ def classify(lines: DataFrame, kind: str) -> DataFrame:
     raw = located.select(*keep, "_text", header_ok.alias("_header_ok"), shaped.alias("_shaped"), *raws)
     typed, bad = [], []
     for _, out, type_name in spec:
-        value, ok = _typed(F.col(f"_raw_{out}"), kind, type_name)
+        value, ok = _typed(F.col(f"_raw_{out}"), type_name)
         typed.append(value.alias(out))
         if type_name != "string":
             bad.append(F.when(~ok, F.lit(out)))
@@ -135,10 +135,6 @@ def classify(lines: DataFrame, kind: str) -> DataFrame:
                          *[F.when(good, F.col(out)).alias(out) for _, out, _ in spec])
 
 
-def type_name_of(spec, out: str) -> str:
-    return next(t for _, o, t in spec if o == out)
-
-
 def typed_columns(kind: str) -> list[str]:
     spec = CATALOGUE_FIELDS if kind == CATALOGUE else RATINGS_FIELDS
     return ["source_file", "line_no", *[o for _, o, _ in spec]]
