@@ -34,16 +34,29 @@ def _num_partitions(df: DataFrame, num_partitions: int | None) -> int:
     return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
 
 
+def with_tie_breaker(df: DataFrame, name: str = "_rk_tie") -> tuple[DataFrame, Column]:
+    """Add a per-row tie-breaker (the row's position in the scan) for range-partitioned sorts.
+
+    Rows equal on every sort column would otherwise all land in one range partition, so a
+    value repeated on a third of the rows would be sorted by one task. The position is
+    deterministic for a given input, so re-running a task gives the same value.
+    """
+    return df.withColumn(name, F.monotonically_increasing_id()), F.col(name).asc()
+
+
 def _tag_sorted_partitions(df: DataFrame, order: list[Column], num_partitions: int) -> DataFrame:
     """Range-partition and sort on ``order``; tag rows with partition id and position inside it."""
     checkpoint_root(df.sparkSession)
+    df, tie = with_tie_breaker(df)
+    order = [*order, tie]
     pid = F.spark_partition_id()
     # monotonically_increasing_id is (partition id << 33) + running index inside the partition,
     # and runs after the local sort, so the low bits are the position in sorted order.
     pos = F.monotonically_increasing_id() - F.shiftleft(pid.cast("long"), 33)
     tagged = (df.repartitionByRange(num_partitions, *order)
                 .sortWithinPartitions(*order)
-                .select("*", pid.alias(_PID), pos.alias(_POS)))
+                .select("*", pid.alias(_PID), pos.alias(_POS))
+                .drop("_rk_tie"))
     return tagged.checkpoint(eager=True)
 
 

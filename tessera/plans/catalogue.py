@@ -113,11 +113,16 @@ CAFFEINE_ABOVE_50_SQL = "SELECT code, caffeine_100g FROM products WHERE caffeine
 
 
 def products_by_code(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The whole catalogue in numeric code order (range-partitioned global sort)."""
-    df = with_code_number(read_products(spark, base_dir))
-    return (df.select("code", "code_number", "last_modified_t")
-              .orderBy(F.col("code_number").asc_nulls_first(), F.col("code").asc(),
-                       F.col("last_modified_t").asc_nulls_first()))
+    """The whole catalogue in numeric code order (range-partitioned global sort).
+
+    Repeated rows are spread over the range partitions by a per-row tie-breaker, so even a row
+    repeated on a large share of the table does not leave one task sorting all its copies.
+    """
+    df = with_code_number(read_products(spark, base_dir)).select("code", "code_number", "last_modified_t")
+    df, tie = ranking.with_tie_breaker(df)
+    return (df.orderBy(F.col("code_number").asc_nulls_first(), F.col("code").asc(),
+                       F.col("last_modified_t").asc_nulls_first(), tie)
+              .drop("_rk_tie"))
 
 
 PRODUCTS_BY_CODE_SQL = (f"SELECT code, {CODE_NUMBER_SQL} AS code_number, last_modified_t FROM products "

@@ -122,3 +122,16 @@ def test_smaller_cases(spark, scratch):
     assert row["n_rows"] == 0 and row["n_v"] == 0
     assert all(row[k] is None for k in ("sum_v", "avg_v", "min_v", "max_v"))
     assert filters.rows_at_min(empty, "v").count() == 0
+
+
+def test_range_numbering_spreads_identical_rows(spark):
+    # Made-up table where one row is repeated on most of the rows.
+    rows = [("hot", 1)] * 3000 + [(f"k{i}", i) for i in range(300)]
+    df = spark.createDataFrame(rows, "k string, v int").repartition(3)
+    tagged = ranking._tag_sorted_partitions(df, [F.col("k"), F.col("v")], 6)
+    sizes = [r["count"] for r in tagged.groupBy("_rk_pid").count().collect()]
+    assert sum(sizes) == 3300 and max(sizes) < 3300 / 6 * 2
+    numbered = ranking.global_row_number(df, [F.col("k"), F.col("v")], "rn", 6)
+    assert sorted(r["rn"] for r in numbered.collect()) == list(range(1, 3301))
+    hot = [r["rn"] for r in numbered.where("k = 'hot'").collect()]
+    assert sorted(hot) == list(range(1, 3001))
