@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tessera.operators.layout import kept
 from tessera.session import work_dir
 from tessera.sources import drops
 from tessera.sources.tables import feed_lines as read_feed_lines
@@ -27,32 +28,35 @@ def ratings_drop_ingest(spark: SparkSession, drop_root: str, out_dir: str | None
     return drops.ingest_drops(spark, drop_root, drops.RATINGS, target)
 
 
-def classified_feed(feed: DataFrame) -> DataFrame:
-    """Every stored data line classified by its file's kind (header lines excluded)."""
-    lines = drops.lines_of_table(feed).where(F.col("line_no") > 1)
+def classified_feed(lines: DataFrame) -> DataFrame:
+    """Every stored data line, with its file's header attached, classified by its file's kind."""
+    data = lines.where(F.col("line_no") > 1)
     kind = drops.kind_of(F.col("source_file"))
-    parts = []
-    for k in (drops.CATALOGUE, drops.RATINGS):
-        part = drops.classify(lines.where(kind == k), k).select("source_file", "line_no", "status")
-        parts.append(part)
-    other = lines.where(kind.isNull()).select(
+    parts = [drops.classify(data.where(kind == k), k).select("source_file", "line_no", "status")
+             for k in (drops.CATALOGUE, drops.RATINGS)]
+    other = data.where(kind.isNull()).select(
         "source_file", "line_no",
         F.when(F.regexp_replace("line", "\r$", "") == "", "blank").otherwise("bad").alias("status"))
     return parts[0].unionByName(parts[1]).unionByName(other)
 
 
 def feed_file_summary(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Per drop file: kind, arrival time, and its lines split into header, blank, good and bad."""
+    """Per drop file: kind, arrival time, and its lines split into header, blank, good and bad.
+
+    Headers are attached to the lines once, into a kept copy that the per-kind classifications
+    read; the small per-file result is checkpointed before the copy is released.
+    """
     feed = read_feed_lines(spark, base_dir)
     files = feed.groupBy("file_name").agg(F.max("received_at").alias("received_at"),
                                           F.count(F.lit(1)).alias("n_lines"))
-    status = classified_feed(feed).groupBy(F.col("source_file").alias("file_name")).agg(
-        F.count(F.when(F.col("status") == "blank", 1)).alias("n_blank"),
-        F.count(F.when(F.col("status") == "good", 1)).alias("n_good"),
-        F.count(F.when(F.col("status") == "bad", 1)).alias("n_bad"))
-    out = files.join(status, "file_name", "left").na.fill(0, ["n_blank", "n_good", "n_bad"])
-    return out.select("file_name", drops.kind_of(F.col("file_name")).alias("kind"), "received_at",
-                      "n_lines", "n_blank", "n_good", "n_bad")
+    with kept(drops.lines_of_table(feed).drop("received_at")) as lines:
+        status = classified_feed(lines).groupBy(F.col("source_file").alias("file_name")).agg(
+            F.count(F.when(F.col("status") == "blank", 1)).alias("n_blank"),
+            F.count(F.when(F.col("status") == "good", 1)).alias("n_good"),
+            F.count(F.when(F.col("status") == "bad", 1)).alias("n_bad"))
+        out = files.join(status, "file_name", "left").na.fill(0, ["n_blank", "n_good", "n_bad"])
+        return out.select("file_name", drops.kind_of(F.col("file_name")).alias("kind"), "received_at",
+                          "n_lines", "n_blank", "n_good", "n_bad").checkpoint(eager=True)
 
 
 def resent_files(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -1,8 +1,10 @@
 """The two exploration jobs as pipelines: the catalogue report and the ratings report.
 
-Each job reads its table once into a kept (memory-and-disk) copy, derives every report from
-that copy, writes each report as a Parquet table under ``out_dir/<report>`` (replacing earlier
-output) and returns an index of what it wrote: report name, row count and path.
+Each job keeps one narrow copy (memory and disk) of the columns its reports share, derives the
+reports from it, writes each as a Parquet table under ``out_dir/<report>`` (replacing earlier
+output) and returns an index of what it wrote: report name, row count and path. Reports that need
+every column (the schema report, the stored copy) scan the Parquet source directly, which reads
+no more than they need.
 """
 
 from __future__ import annotations
@@ -33,16 +35,26 @@ def _write_all(spark: SparkSession, reports: dict[str, DataFrame], out_dir: str)
     return reduce(DataFrame.unionByName, counts)
 
 
-def catalogue_reports(df: DataFrame, as_of: _dt.date | str | None = None) -> dict[str, DataFrame]:
-    """The catalogue report's outputs from the raw records (lazy; nothing runs yet)."""
+CATALOGUE_REPORT_COLUMNS = ["code", "brands", "caffeine_100g"]
+RATINGS_REPORT_COLUMNS = ["player_id", "edition", "name", "age", "overall", "photo", "updated_at"]
+
+
+def catalogue_reports(df: DataFrame, as_of: _dt.date | str | None = None,
+                      source: DataFrame | None = None) -> dict[str, DataFrame]:
+    """The catalogue report's outputs (lazy; nothing runs yet).
+
+    ``df`` needs at least code, brands and caffeine_100g; the schema report describes
+    ``source`` (default ``df``).
+    """
     enriched = enrich(df, as_of).withColumn("code_number", code_number("code"))
     by_code = [F.col("code_number").asc_nulls_first(), F.col("code").asc()]
+    ordered, tie = ranking.with_tie_breaker(enriched.select("code", "code_number"))
     return {
         "brand_category": enriched.select("code", "brands", "brand_category"),
         "date_date": enriched.select("code", "date_date"),
-        "schema": explore.schema_report(df),
+        "schema": explore.schema_report(source if source is not None else df),
         "caffeine_above_50": filters.filter_greater(enriched, "caffeine_100g", 50.0).select("code", "caffeine_100g"),
-        "by_code": enriched.select("code", "code_number").orderBy(*by_code),
+        "by_code": ordered.orderBy(*by_code, tie).drop("_rk_tie"),
         "brand_avg_code": aggregates.group_avg(enriched, "brands", "code_number", "moyenne"),
         "brand_code_rank": ranking.dense_rank_within(enriched.select("code", "brands", "code_number"), ["brands"],
                                                      F.col("code_number"), "rank").select("code", "brands", "rank"),
@@ -59,16 +71,17 @@ def catalogue_report(spark: SparkSession, base_dir: str, out_dir: str | None = N
     """Load, label and date-stamp the catalogue, then write its reports; return their index."""
     target = out_dir or work_dir(spark, "catalogue_report")
     source = read_products(spark, base_dir)
-    with kept(source) as records:
-        return _write_all(spark, catalogue_reports(records, as_of), target).checkpoint(eager=True)
+    with kept(source.select(*CATALOGUE_REPORT_COLUMNS)) as records:
+        return _write_all(spark, catalogue_reports(records, as_of, source), target).checkpoint(eager=True)
 
 
-def ratings_reports(df: DataFrame) -> dict[str, DataFrame]:
-    """The ratings report's outputs from the published rows (lazy)."""
+def ratings_reports(df: DataFrame, source: DataFrame | None = None) -> dict[str, DataFrame]:
+    """The ratings report's outputs (lazy). ``df`` needs the report columns; the schema report
+    describes ``source`` (default ``df``)."""
     over_28 = filters.filter_greater(df, "age", 28)
     by_name = [F.col("name").asc_nulls_first(), F.col("player_id"), F.col("edition"), F.col("updated_at")]
     return {
-        "schema": explore.schema_report(df),
+        "schema": explore.schema_report(source if source is not None else df),
         "preview": explore.preview(df, [F.col("player_id"), F.col("edition"), F.col("updated_at")], 10, 20,
                                    ["player_id", "edition", "name", "age", "overall", "photo"]),
         "over_28": over_28.select("player_id", "edition", "name", "age"),
@@ -94,10 +107,10 @@ def ratings_report(spark: SparkSession, base_dir: str, out_dir: str | None = Non
     target = out_dir or work_dir(spark, "ratings_report")
     store = store_dir or work_dir(spark, "ratings_store")
     source = read_players(spark, base_dir)
-    with kept(source) as rows:
-        delimited.write_delimited(rows, store)
-        index = _write_all(spark, ratings_reports(rows), target)
-        stored = delimited.read_back(spark, store, rows.schema).agg(F.count(F.lit(1)).alias("n_rows"))
+    delimited.write_delimited(source, store)
+    with kept(source.select(*RATINGS_REPORT_COLUMNS)) as rows:
+        index = _write_all(spark, ratings_reports(rows, source), target)
+        stored = delimited.read_back(spark, store, source.schema).agg(F.count(F.lit(1)).alias("n_rows"))
         index = index.unionByName(stored.select(F.lit("store_copy").alias("report"), "n_rows",
                                                 F.lit(store).alias("path")))
         return index.checkpoint(eager=True)
