@@ -186,10 +186,10 @@ def start_drop_ingest(spark: SparkSession, drop_root: str, kind: str, out_dir: s
     written to ``typed/batch=<id>`` and ``quarantine/batch=<id>``, replaced if the batch is
     replayed.
     """
-    reader = spark.readStream.format("text").option("lineSep", "\n")
+    reader = spark.readStream.format("text").option("lineSep", "\n").option("recursiveFileLookup", "true")
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    raw = reader.load(f"{drop_root.rstrip('/')}/drops/{kind}/*/*").select("value", "_metadata")
+    raw = reader.load(f"{drop_root.rstrip('/')}/drops/{kind}").select("value", "_metadata")
 
     def write(batch: DataFrame, batch_id: int) -> None:
         lines = drops.with_headers(drops.number_lines(batch, drop_root)).where(F.col("line_no") > 1)
