@@ -1,9 +1,10 @@
 """Learned models over the catalogue and the ratings, trained and applied with Spark MLlib.
 
 Training is distributed (tree statistics and k-means updates are aggregated across executors);
-features are built with built-in expressions before the MLlib stages. Each model is trained on a
-fixed, hash-based 80% of the labelled rows so that the held-out 20% gives an honest score
-(:func:`grade_model_score`, :func:`overall_model_score`); predictions then cover every row.
+features are built with built-in expressions before the MLlib stages. The jobs train on every
+labelled row and predict for every row. The scoring functions (:func:`grade_model_score`,
+:func:`overall_model_score`) instead train on a fixed, hash-chosen 80% of the labelled rows and
+score on the other 20%, so the score is honest.
 """
 
 from __future__ import annotations
@@ -75,9 +76,12 @@ def _with_missing_flags(df: DataFrame) -> DataFrame:
     return df.select("*", *[F.col(c).isNull().cast("double").alias(f"{c}_missing") for c, _ in NUTRIENTS])
 
 
-def train_grade_model(features: DataFrame) -> PipelineModel:
-    labelled = _with_missing_flags(features.where(F.col("grade").isNotNull() & ~held_out(F.col("code"))))
-    return _fit(_grade_pipeline(), labelled)
+def train_grade_model(features: DataFrame, hold_out: bool = False) -> PipelineModel:
+    """Fit on the graded products (all of them, or all but the held-out share)."""
+    labelled = features.where(F.col("grade").isNotNull())
+    if hold_out:
+        labelled = labelled.where(~held_out(F.col("code")))
+    return _fit(_grade_pipeline(), _with_missing_flags(labelled))
 
 
 def nutrition_grade_model(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -95,7 +99,7 @@ def nutrition_grade_model(spark: SparkSession, base_dir: str) -> DataFrame:
 def grade_model_score(spark: SparkSession, base_dir: str) -> tuple[float, float]:
     """(held-out accuracy, accuracy of always answering the most common grade)."""
     features = grade_features(spark, base_dir)
-    model = train_grade_model(features)
+    model = train_grade_model(features, hold_out=True)
     test = _with_missing_flags(features.where(F.col("grade").isNotNull() & held_out(F.col("code"))))
     scored = model.transform(test)
     accuracy = MulticlassClassificationEvaluator(metricName="accuracy").evaluate(scored)
@@ -132,8 +136,11 @@ def _overall_pipeline() -> Pipeline:
     ])
 
 
-def train_overall_model(features: DataFrame) -> PipelineModel:
-    train = features.where(F.col("overall").isNotNull() & ~held_out(F.col("player_id")))
+def train_overall_model(features: DataFrame, hold_out: bool = False) -> PipelineModel:
+    """Fit on the rated rows (all of them, or all but the held-out players)."""
+    train = features.where(F.col("overall").isNotNull())
+    if hold_out:
+        train = train.where(~held_out(F.col("player_id")))
     return _fit(_overall_pipeline(), train)
 
 
@@ -148,7 +155,7 @@ def player_overall_model(spark: SparkSession, base_dir: str) -> DataFrame:
 def overall_model_score(spark: SparkSession, base_dir: str) -> tuple[float, float]:
     """(held-out RMSE of the model, RMSE of predicting the training mean)."""
     features = player_features(spark, base_dir)
-    model = train_overall_model(features)
+    model = train_overall_model(features, hold_out=True)
     test = features.where(F.col("overall").isNotNull() & held_out(F.col("player_id")))
     rmse = RegressionEvaluator(labelCol="overall", metricName="rmse").evaluate(model.transform(test))
     mean = features.where(F.col("overall").isNotNull() & ~held_out(F.col("player_id"))).agg(F.avg("overall")).first()[0]
