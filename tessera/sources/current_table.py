@@ -1,12 +1,16 @@
 """A stored "current" table: one row per key, merged from new versions without losing history.
 
-Each merge writes a complete new snapshot ``<table>/v=<n>`` next to the previous ones and never
-touches an existing snapshot, so a job that dies half-way leaves the last good snapshot intact
-and a rerun simply merges again. A snapshot counts once Spark's commit has written its
-``_SUCCESS`` marker. The merge itself is :func:`tessera.operators.current.latest_per_key` over
-the previous snapshot plus the incoming rows: it is order-independent and idempotent, so merging
-the same rows twice, or in several slices in any order, ends in the same state, and an older
-version never replaces a newer one.
+Layout: ``<table>/changes/batch=<id>`` holds, per merge (or stream batch), the latest incoming
+row per key; ``<table>/compacted/upto=<id>`` holds the full current state including every change
+up to that batch. Reading takes the newest compaction plus the later changes and keeps the latest
+row per key (:func:`tessera.operators.current.latest_per_key`, a map-side-combined aggregate).
+
+So a merge costs work in proportion to its input, not to the table, and the table is rewritten
+only when the log is compacted (every few merges). The merge is order-independent and idempotent:
+merging the same rows twice, or in slices in any order, reaches the same state, and an older
+version never replaces a newer one. Nothing is ever deleted: a folder counts once Spark's commit
+has written its ``_SUCCESS`` marker, so a job that dies half-way leaves the previous state intact
+and a rerun simply merges again. One writer per table at a time is assumed.
 """
 
 from __future__ import annotations
@@ -15,7 +19,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tessera.operators.current import latest_per_key
 
-_PREFIX = "v="
+_BATCH = "batch="
+_UPTO = "upto="
+# Fold the change log into a compacted state every this many merges.
+COMPACT_EVERY = 10
 
 
 def _fs(spark: SparkSession, path: str):
@@ -24,50 +31,8 @@ def _fs(spark: SparkSession, path: str):
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath, jvm
 
 
-def committed_versions(spark: SparkSession, table_dir: str) -> list[int]:
-    """Versions whose snapshot finished writing, oldest first."""
-    fs, root, jvm = _fs(spark, table_dir)
-    if not fs.exists(root):
-        return []
-    versions = []
-    for status in fs.listStatus(root):
-        name = status.getPath().getName()
-        if status.isDirectory() and name.startswith(_PREFIX) and name[len(_PREFIX):].isdigit():
-            if fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-                versions.append(int(name[len(_PREFIX):]))
-    return sorted(versions)
-
-
-def snapshot_path(table_dir: str, version: int) -> str:
-    return f"{table_dir.rstrip('/')}/{_PREFIX}{version:09d}"
-
-
-def merge_into(spark: SparkSession, table_dir: str, incoming: DataFrame, keys: list[str],
-               version: str) -> DataFrame:
-    """Merge ``incoming`` into the table at ``table_dir``; return the new current state."""
-    versions = committed_versions(spark, table_dir)
-    current = spark.read.parquet(snapshot_path(table_dir, versions[-1])) if versions else None
-    rows = incoming if current is None else current.unionByName(incoming.select(*current.columns))
-    merged = latest_per_key(rows, keys, version)
-    target = snapshot_path(table_dir, (versions[-1] + 1) if versions else 1)
-    merged.write.mode("overwrite").parquet(target)
-    return spark.read.parquet(target)
-
-
-# ---------------------------------------------------------------- change log for streams
-#
-# A stream cannot afford to rewrite the whole table every micro-batch. Instead each batch appends
-# its latest row per key to ``<table>/changes/batch=<id>`` (replaced if the batch is replayed),
-# and every so often the log is compacted into ``<table>/compacted/upto=<id>``, the current state
-# including every change up to that batch. Reading takes the newest compacted state plus the
-# changes after it and keeps the latest row per key. Nothing is ever deleted: a compaction that
-# dies half-way has no ``_SUCCESS`` and is ignored, and the log it would have covered is still there.
-
-_BATCH = "batch="
-_UPTO = "upto="
-
-
 def _committed_children(spark: SparkSession, folder: str, prefix: str) -> list[int]:
+    """Ids of the sub-folders ``<prefix><id>`` whose write has committed."""
     fs, root, jvm = _fs(spark, folder)
     if not fs.exists(root):
         return []
@@ -122,3 +87,19 @@ def compact_changes(spark: SparkSession, table_dir: str, keys: list[str], versio
     for part in parts[1:]:
         rows = rows.unionByName(part)
     latest_per_key(rows, keys, version).write.mode("overwrite").parquet(f"{root}/compacted/{_UPTO}{upto_batch:012d}")
+
+
+def merge_into(spark: SparkSession, table_dir: str, incoming: DataFrame, keys: list[str], version: str,
+               compact_every: int = COMPACT_EVERY) -> DataFrame:
+    """Merge ``incoming`` into the table at ``table_dir``; return the new current state."""
+    batches = _committed_children(spark, f"{table_dir.rstrip('/')}/changes", _BATCH)
+    batch_id = batches[-1] + 1 if batches else 0
+    append_changes(spark, table_dir, incoming, keys, version, batch_id)
+    if compact_every and (batch_id + 1) % compact_every == 0:
+        compact_changes(spark, table_dir, keys, version, batch_id)
+    return read_changed_table(spark, table_dir, keys, version)
+
+
+def committed_batches(spark: SparkSession, table_dir: str) -> list[int]:
+    """Ids of the merges (or stream batches) recorded in the table's change log."""
+    return _committed_children(spark, f"{table_dir.rstrip('/')}/changes", _BATCH)

@@ -23,11 +23,9 @@ from pyspark.sql.types import StructType
 
 from tessera.functions.columns import brand_category
 from tessera.sources import drops
-from tessera.sources.current_table import append_changes, compact_changes, read_changed_table
+from tessera.sources.current_table import COMPACT_EVERY, append_changes, compact_changes, read_changed_table
 
 AVAILABLE_NOW = {"availableNow": True}
-# Fold the change log of a keyed table into a compacted state every this many batches.
-COMPACT_EVERY = 10
 
 
 def _keyed_writer(table_dir: str, keys: list[str], version: str, compact_every: int, columns=None):

@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tessera.plans import catalogue, ratings
-from tessera.sources.current_table import committed_versions, merge_into
+from tessera.sources.current_table import committed_batches, merge_into
 from tests.conftest import assert_same, dataset, duck
 
 
@@ -27,7 +27,7 @@ def test_rerun_and_slices_in_any_order_give_the_same_state(spark, scratch):
     rows = spark.read.parquet(f"{base}/players.parquet")
     once = ratings.ratings_current_upsert(spark, base, table_dir=f"{scratch}/a")
     again = ratings.ratings_current_upsert(spark, base, table_dir=f"{scratch}/a")
-    assert committed_versions(spark, f"{scratch}/a") == [1, 2]
+    assert committed_batches(spark, f"{scratch}/a") == [0, 1]
     assert once.exceptAll(again).count() == 0 and again.exceptAll(once).count() == 0
     # Newest slice first, then older ones: older versions must never win.
     sliced = rows.withColumn("_s", F.year("updated_at") % 3)
@@ -63,3 +63,15 @@ def test_change_log_with_replays_and_compaction_equals_one_merge(spark, scratch)
     got = read_changed_table(spark, table, keys, "updated_at")
     want = ratings.ratings_current_upsert(spark, base, table_dir=f"{scratch}/once")
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+
+
+def test_merges_compact_and_still_read_the_same(spark, scratch):
+    cols = "code string, last_modified_t long, product_name string"
+    rows = [[(str(k % 7), v, f"n{v}")] for v, k in enumerate(range(25))]
+    for i, batch in enumerate(rows):
+        state = merge_into(spark, scratch, spark.createDataFrame(batch, cols), ["code"], "last_modified_t",
+                           compact_every=4)
+    got = sorted(map(tuple, state.collect()))
+    want = sorted({str(k % 7): (str(k % 7), v, f"n{v}") for v, k in enumerate(range(25))}.values())
+    assert got == want
+    assert committed_batches(spark, scratch) == list(range(25))
