@@ -19,7 +19,7 @@ from tessera.operators import aggregates, approx, explore, filters, ranking
 from tessera.operators.current import exact_dedup
 from tessera.operators.layout import kept
 from tessera.operators.views import sql_view
-from tessera.plans.common import schema_report_sql, table_for
+from tessera.plans.common import run_date_setting, schema_report_sql, table_for
 from tessera.session import work_dir
 from tessera.sources.current_table import merge_into
 from tessera.sources import delimited
@@ -52,11 +52,6 @@ def enrich(df: DataFrame, as_of: _dt.date | str | None = None) -> DataFrame:
     return df.withColumn("brand_category", brand_label("brands")).withColumn("date_date", run_date(as_of))
 
 
-def _run_date_setting(spark: SparkSession, as_of):
-    """An explicit ``as_of`` wins; else the ``tessera.runDate`` setting; else today."""
-    return as_of if as_of is not None else spark.conf.get("tessera.runDate", None)
-
-
 # ---------------------------------------------------------------- reports
 
 def products_schema_report(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -97,7 +92,7 @@ BRAND_CATEGORY_SQL = f"SELECT code, brands, {BRAND_CATEGORY_SQL_EXPR} AS brand_c
 def products_stamp_date(spark: SparkSession, base_dir: str, as_of=None) -> DataFrame:
     """Every row with the run date (one value per run; pin it with ``as_of`` or ``tessera.runDate``)."""
     df = read_products(spark, base_dir)
-    return df.select("code", run_date(_run_date_setting(spark, as_of)).alias("date_date"))
+    return df.select("code", run_date(run_date_setting(spark, as_of)).alias("date_date"))
 
 
 PRODUCTS_STAMP_DATE_SQL = "SELECT code, current_date AS date_date FROM products"
@@ -243,7 +238,7 @@ CATALOGUE_CSV_EXPORT_SQL = ("SELECT code, product_name, brands, quantity, caffei
 def catalogue_enrich(spark: SparkSession, base_dir: str, out_dir: str | None = None, as_of=None) -> DataFrame:
     """Write the labelled, date-stamped catalogue as Parquet, replacing earlier output."""
     target = out_dir or work_dir(spark, "catalogue_enrich")
-    enriched = enrich(read_products(spark, base_dir), _run_date_setting(spark, as_of))
+    enriched = enrich(read_products(spark, base_dir), run_date_setting(spark, as_of))
     enriched.write.mode("overwrite").parquet(target)
     return spark.read.parquet(target)
 

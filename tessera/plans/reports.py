@@ -19,6 +19,7 @@ from tessera.functions.columns import code_number
 from tessera.operators import aggregates, explore, filters, ranking
 from tessera.operators.layout import kept
 from tessera.plans.catalogue import enrich
+from tessera.plans.common import run_date_setting
 from tessera.plans.ratings import photo_pieces
 from tessera.session import work_dir
 from tessera.sources import delimited
@@ -72,7 +73,8 @@ def catalogue_report(spark: SparkSession, base_dir: str, out_dir: str | None = N
     target = out_dir or work_dir(spark, "catalogue_report")
     source = read_products(spark, base_dir)
     with kept(source.select(*CATALOGUE_REPORT_COLUMNS)) as records:
-        return _write_all(spark, catalogue_reports(records, as_of, source), target).checkpoint(eager=True)
+        reports = catalogue_reports(records, run_date_setting(spark, as_of), source)
+        return _write_all(spark, reports, target).checkpoint(eager=True)
 
 
 def ratings_reports(df: DataFrame, source: DataFrame | None = None) -> dict[str, DataFrame]:

@@ -64,8 +64,8 @@ def read_changed_table(spark: SparkSession, table_dir: str, keys: list[str], ver
     parts += [spark.read.parquet(f"{root}/changes/{_BATCH}{b:012d}") for b in batches]
     if not parts:
         return None
-    if len(parts) == 1 and compacted:
-        return parts[0]
+    if len(parts) == 1:
+        return parts[0]  # a compaction or a single change batch already holds one row per key
     rows = parts[0]
     for part in parts[1:]:
         rows = rows.unionByName(part)
