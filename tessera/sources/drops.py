@@ -24,6 +24,8 @@ import re
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tessera.operators.layout import kept
+
 CATALOGUE = "catalogue"
 RATINGS = "ratings"
 
@@ -207,17 +209,22 @@ def lines_of_table(feed_lines: DataFrame) -> DataFrame:
     return lines.join(headers, lines["source_file"] == headers["_hf"], "left").drop("_hf")
 
 
-def ingest_drops(spark: SparkSession, root: str, kind: str, out_dir: str) -> DataFrame:
-    """Batch ingest: type every drop file of ``kind`` under ``root`` into ``out_dir/typed`` and
-    ``out_dir/quarantine`` (Parquet, replacing earlier output); return the typed table.
+def write_typed_and_quarantine(numbered: DataFrame, kind: str, typed_dir: str, quarantine_dir: str) -> None:
+    """Classify numbered lines (source_file, line_no, line) and write both tables (overwrite).
 
-    The classified lines are kept once and written twice, so each file is read once.
+    The numbered lines are kept once, so attaching headers does not number the files again, and
+    the classified lines are kept once for the two writes.
     """
-    classified = classify(read_drop_files(spark, root, kind).where(F.col("line_no") > 1), kind)
-    classified.persist()
-    try:
-        good_rows(classified, kind).write.mode("overwrite").parquet(f"{out_dir}/typed")
-        quarantine_rows(classified).write.mode("overwrite").parquet(f"{out_dir}/quarantine")
-    finally:
-        classified.unpersist()
+    with kept(numbered) as lines:
+        classified = classify(with_headers(lines).where(F.col("line_no") > 1), kind)
+        with kept(classified) as rows:
+            good_rows(rows, kind).write.mode("overwrite").parquet(typed_dir)
+            quarantine_rows(rows).write.mode("overwrite").parquet(quarantine_dir)
+
+
+def ingest_drops(spark: SparkSession, root: str, kind: str, out_dir: str) -> DataFrame:
+    """Batch ingest: type every drop file of ``kind`` under ``root`` into ``out_dir/typed`` and
+    ``out_dir/quarantine`` (Parquet, replacing earlier output); return the typed table."""
+    raw = text_lines(spark, f"{root.rstrip('/')}/drops/{kind}").select("value", "_metadata")
+    write_typed_and_quarantine(number_lines(raw, root), kind, f"{out_dir}/typed", f"{out_dir}/quarantine")
     return spark.read.parquet(f"{out_dir}/typed")

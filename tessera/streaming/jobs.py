@@ -190,14 +190,9 @@ def start_drop_ingest(spark: SparkSession, drop_root: str, kind: str, out_dir: s
     raw = reader.load(f"{drop_root.rstrip('/')}/drops/{kind}").select("value", "_metadata")
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        lines = drops.with_headers(drops.number_lines(batch, drop_root)).where(F.col("line_no") > 1)
-        classified = drops.classify(lines, kind).persist()
-        try:
-            drops.good_rows(classified, kind).write.mode("overwrite").parquet(f"{out_dir}/typed/batch={batch_id}")
-            drops.quarantine_rows(classified).write.mode("overwrite").parquet(
-                f"{out_dir}/quarantine/batch={batch_id}")
-        finally:
-            classified.unpersist()
+        drops.write_typed_and_quarantine(drops.number_lines(batch, drop_root), kind,
+                                         f"{out_dir}/typed/batch={batch_id}",
+                                         f"{out_dir}/quarantine/batch={batch_id}")
 
     return _start(raw, f"{kind}_drop_ingest", checkpoint, trigger, "append", write)
 
