@@ -28,12 +28,6 @@ DEFAULT_ROWS_PER_TASK = 5_000_000
 _PID, _POS, _FIRST, _N, _BEFORE = "_rk_pid", "_rk_pos", "_rk_first", "_rk_n", "_rk_before"
 
 
-def _num_partitions(df: DataFrame, num_partitions: int | None) -> int:
-    if num_partitions:
-        return num_partitions
-    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
-
-
 def with_tie_breaker(df: DataFrame, name: str = "_rk_tie") -> tuple[DataFrame, Column]:
     """Add a per-row tie-breaker (the row's position in the scan) for range-partitioned sorts.
 
@@ -44,8 +38,13 @@ def with_tie_breaker(df: DataFrame, name: str = "_rk_tie") -> tuple[DataFrame, C
     return df.withColumn(name, F.monotonically_increasing_id()), F.col(name).asc()
 
 
-def _tag_sorted_partitions(df: DataFrame, order: list[Column], num_partitions: int) -> DataFrame:
-    """Range-partition and sort on ``order``; tag rows with partition id and position inside it."""
+def _tag_sorted_partitions(df: DataFrame, order: list[Column], num_partitions: int | None) -> DataFrame:
+    """Range-partition and sort on ``order``; tag rows with partition id and position inside it.
+
+    Without ``num_partitions`` the range exchange starts from the session's shuffle partition
+    count (or adaptive execution's initial count) and adaptive execution merges neighbouring
+    small ranges, which keeps the ranges contiguous and in order.
+    """
     checkpoint_root(df.sparkSession)
     df, tie = with_tie_breaker(df)
     order = [*order, tie]
@@ -53,7 +52,8 @@ def _tag_sorted_partitions(df: DataFrame, order: list[Column], num_partitions: i
     # monotonically_increasing_id is (partition id << 33) + running index inside the partition,
     # and runs after the local sort, so the low bits are the position in sorted order.
     pos = F.monotonically_increasing_id() - F.shiftleft(pid.cast("long"), 33)
-    tagged = (df.repartitionByRange(num_partitions, *order)
+    ranged = df.repartitionByRange(num_partitions, *order) if num_partitions else df.repartitionByRange(*order)
+    tagged = (ranged
                 .sortWithinPartitions(*order)
                 .select("*", pid.alias(_PID), pos.alias(_POS))
                 .drop("_rk_tie"))
@@ -80,7 +80,7 @@ def global_row_number(df: DataFrame, order: list[Column], out: str = "row_num",
 
     Rows tied on every ordering column get distinct numbers in an unspecified order.
     """
-    tagged = _tag_sorted_partitions(df, order, _num_partitions(df, num_partitions))
+    tagged = _tag_sorted_partitions(df, order, num_partitions)
     counts = tagged.groupBy(_PID).agg(F.count(F.lit(1)).alias(_N))
     earlier = Window.orderBy(_PID).rowsBetween(Window.unboundedPreceding, -1)
     # One row per partition: a proven small side for a broadcast join.
@@ -135,7 +135,7 @@ def _row_number_by_range(df: DataFrame, group_cols: list[str], order, out: str,
                          num_partitions: int | None) -> DataFrame:
     order = order if isinstance(order, list) else [order]
     full_order = [F.col(c).asc_nulls_first() for c in group_cols] + order
-    tagged = _tag_sorted_partitions(df, full_order, _num_partitions(df, num_partitions))
+    tagged = _tag_sorted_partitions(df, full_order, num_partitions)
     stats = _group_offsets(tagged, group_cols)
     cond = [F.col(_PID) == F.col("_rk_spid")]
     cond += [F.col(c).eqNullSafe(F.col(f"_rk_s{i}")) for i, c in enumerate(group_cols)]
