@@ -31,7 +31,7 @@ def _fs(spark: SparkSession, path: str):
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath, jvm
 
 
-def _committed_children(spark: SparkSession, folder: str, prefix: str) -> list[int]:
+def committed_children(spark: SparkSession, folder: str, prefix: str) -> list[int]:
     """Ids of the sub-folders ``<prefix><id>`` whose write has committed."""
     fs, root, jvm = _fs(spark, folder)
     if not fs.exists(root):
@@ -55,9 +55,9 @@ def append_changes(spark: SparkSession, table_dir: str, rows: DataFrame, keys: l
 def read_changed_table(spark: SparkSession, table_dir: str, keys: list[str], version: str) -> DataFrame | None:
     """Current state: the newest compaction plus the later changes, latest row per key."""
     root = table_dir.rstrip("/")
-    compacted = _committed_children(spark, f"{root}/compacted", _UPTO)
+    compacted = committed_children(spark, f"{root}/compacted", _UPTO)
     upto = compacted[-1] if compacted else -1
-    batches = [b for b in _committed_children(spark, f"{root}/changes", _BATCH) if b > upto]
+    batches = [b for b in committed_children(spark, f"{root}/changes", _BATCH) if b > upto]
     parts = []
     if compacted:
         parts.append(spark.read.parquet(f"{root}/compacted/{_UPTO}{upto:012d}"))
@@ -75,12 +75,12 @@ def read_changed_table(spark: SparkSession, table_dir: str, keys: list[str], ver
 def compact_changes(spark: SparkSession, table_dir: str, keys: list[str], version: str, upto_batch: int) -> None:
     """Write the state including every change up to ``upto_batch`` as a new compaction."""
     root = table_dir.rstrip("/")
-    compacted = _committed_children(spark, f"{root}/compacted", _UPTO)
+    compacted = committed_children(spark, f"{root}/compacted", _UPTO)
     base = [c for c in compacted if c < upto_batch]
     parts = [spark.read.parquet(f"{root}/compacted/{_UPTO}{base[-1]:012d}")] if base else []
     low = base[-1] if base else -1
     parts += [spark.read.parquet(f"{root}/changes/{_BATCH}{b:012d}")
-              for b in _committed_children(spark, f"{root}/changes", _BATCH) if low < b <= upto_batch]
+              for b in committed_children(spark, f"{root}/changes", _BATCH) if low < b <= upto_batch]
     if not parts:
         return
     rows = parts[0]
@@ -92,7 +92,7 @@ def compact_changes(spark: SparkSession, table_dir: str, keys: list[str], versio
 def merge_into(spark: SparkSession, table_dir: str, incoming: DataFrame, keys: list[str], version: str,
                compact_every: int = COMPACT_EVERY) -> DataFrame:
     """Merge ``incoming`` into the table at ``table_dir``; return the new current state."""
-    batches = _committed_children(spark, f"{table_dir.rstrip('/')}/changes", _BATCH)
+    batches = committed_children(spark, f"{table_dir.rstrip('/')}/changes", _BATCH)
     batch_id = batches[-1] + 1 if batches else 0
     append_changes(spark, table_dir, incoming, keys, version, batch_id)
     if compact_every and (batch_id + 1) % compact_every == 0:
@@ -102,4 +102,4 @@ def merge_into(spark: SparkSession, table_dir: str, incoming: DataFrame, keys: l
 
 def committed_batches(spark: SparkSession, table_dir: str) -> list[int]:
     """Ids of the merges (or stream batches) recorded in the table's change log."""
-    return _committed_children(spark, f"{table_dir.rstrip('/')}/changes", _BATCH)
+    return committed_children(spark, f"{table_dir.rstrip('/')}/changes", _BATCH)

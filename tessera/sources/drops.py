@@ -50,6 +50,7 @@ _CSV_LINE = rf"^{_CSV_FIELD}(?:,{_CSV_FIELD})*+$"
 _CSV_SPLIT = r',(?=(?:[^"]*"[^"]*")*[^"]*$)'
 
 QUARANTINE_COLUMNS = ("source_file", "line_no", "line", "reason")
+QUARANTINE_SCHEMA = "source_file string, line_no bigint, line string, reason string"
 
 
 def kind_of(file_name: Column) -> Column:
@@ -142,6 +143,12 @@ def typed_columns(kind: str) -> list[str]:
     return ["source_file", "line_no", *[o for _, o, _ in spec]]
 
 
+def typed_schema(kind: str) -> str:
+    """DDL schema of the typed table of ``kind``."""
+    spec = CATALOGUE_FIELDS if kind == CATALOGUE else RATINGS_FIELDS
+    return ", ".join(["source_file string", "line_no bigint", *[f"{o} {t}" for _, o, t in spec]])
+
+
 def good_rows(classified: DataFrame, kind: str) -> DataFrame:
     return classified.where(F.col("status") == "good").select(*typed_columns(kind))
 

@@ -23,7 +23,8 @@ from pyspark.sql.types import StructType
 
 from tessera.functions.columns import brand_category
 from tessera.sources import drops
-from tessera.sources.current_table import COMPACT_EVERY, append_changes, compact_changes, read_changed_table
+from tessera.sources.current_table import (COMPACT_EVERY, append_changes, compact_changes, committed_children,
+                                           read_changed_table)
 
 AVAILABLE_NOW = {"availableNow": True}
 
@@ -198,5 +199,10 @@ def start_drop_ingest(spark: SparkSession, drop_root: str, kind: str, out_dir: s
 
 
 def read_drop_ingest(spark: SparkSession, out_dir: str, kind: str, table: str = "typed") -> DataFrame:
+    """The typed (or quarantine) table: every committed batch folder, in batch order."""
     cols = drops.typed_columns(kind) if table == "typed" else list(drops.QUARANTINE_COLUMNS)
-    return spark.read.parquet(f"{out_dir}/{table}").select(*cols)
+    folder = f"{out_dir.rstrip('/')}/{table}"
+    paths = [f"{folder}/batch={b}" for b in committed_children(spark, folder, "batch=")]
+    if not paths:
+        return spark.createDataFrame([], drops.typed_schema(kind) if table == "typed" else drops.QUARANTINE_SCHEMA)
+    return spark.read.option("basePath", folder).parquet(*paths).select(*cols)
