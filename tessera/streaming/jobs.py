@@ -63,21 +63,26 @@ def start_brand_category_counts(spark: SparkSession, source_dir: str, schema: St
                                 max_files: int | None = None) -> StreamingQuery:
     """Running record counts per brand category.
 
-    The counts live in the streaming state (three groups); each batch rewrites the whole small
-    result, so replaying a batch rewrites the same numbers.
+    The counts live in the streaming state (three groups); each batch writes the whole small
+    result to its own folder ``batch=<id>``, replaced if the batch is replayed, and readers take
+    the newest committed one, so the output is never seen half-written.
     """
     counts = (_records(spark, source_dir, schema, max_files)
               .groupBy(brand_category("brands").alias("brand_category"))
               .agg(F.count(F.lit(1)).alias("n")))
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(out_dir)
+        batch.write.mode("overwrite").parquet(f"{out_dir.rstrip('/')}/batch={batch_id}")
 
     return _start(counts, "brand_category_counts", checkpoint, trigger, "complete", write)
 
 
 def read_brand_category_counts(spark: SparkSession, out_dir: str) -> DataFrame:
-    return spark.read.parquet(out_dir)
+    """The counts after the newest committed batch."""
+    batches = committed_children(spark, out_dir, "batch=")
+    if not batches:
+        return spark.createDataFrame([], "brand_category string, n bigint")
+    return spark.read.parquet(f"{out_dir.rstrip('/')}/batch={batches[-1]}")
 
 
 def start_caffeine_alerts(spark: SparkSession, source_dir: str, schema: StructType, out_dir: str,
