@@ -8,7 +8,7 @@ Corrections republish a (player_id, edition) with a later ``updated_at``; jobs t
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.functions.columns import strip_outer
@@ -262,15 +262,14 @@ CLUB_COLUMNS = ["club", "overall"]
 def club_strength(spark: SparkSession, base_dir: str) -> DataFrame:
     """Clubs ranked within each edition by the mean current rating of their players.
 
-    The ranking window runs over the per-club aggregate (one row per club and edition), whose
-    groups are bounded by the number of clubs, not by the number of ratings.
+    The rank runs over the per-club aggregate (one row per club and edition), through the
+    size-checked dense rank, so even an edition with a huge number of clubs is split.
     """
     cur = current_ratings(read_players(spark, base_dir), CLUB_COLUMNS).where(F.col("club").isNotNull())
     clubs = cur.groupBy("edition", "club").agg(
         F.countDistinct("player_id").alias("n_players"), F.avg("overall").alias("avg_overall"),
         F.max("overall").alias("best_overall"))
-    w = Window.partitionBy("edition").orderBy(F.col("avg_overall").desc_nulls_last())
-    return clubs.withColumn("club_rank", F.dense_rank().over(w).cast("int"))
+    return ranking.dense_rank_within(clubs, ["edition"], F.col("avg_overall"), "club_rank", descending=True)
 
 
 CLUB_STRENGTH_SQL = (
