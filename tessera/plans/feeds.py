@@ -10,7 +10,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.operators.layout import kept
 from tessera.session import work_dir
 from tessera.sources import drops
 from tessera.sources.tables import feed_lines as read_feed_lines
@@ -29,34 +28,37 @@ def ratings_drop_ingest(spark: SparkSession, drop_root: str, out_dir: str | None
 
 
 def classified_feed(lines: DataFrame) -> DataFrame:
-    """Every stored data line, with its file's header attached, classified by its file's kind."""
-    data = lines.where(F.col("line_no") > 1)
-    kind = drops.kind_of(F.col("source_file"))
-    parts = [drops.classify(data.where(kind == k), k).select("source_file", "line_no", "status")
-             for k in (drops.CATALOGUE, drops.RATINGS)]
-    other = data.where(kind.isNull()).select(
-        "source_file", "line_no",
-        F.when(F.regexp_replace("line", "\r$", "") == "", "blank").otherwise("bad").alias("status"))
-    return parts[0].unionByName(parts[1]).unionByName(other)
+    """Status of every stored data line (header attached), by its file's kind, in one pass.
+
+    Both kinds' parsing sits in one chain of projections, each guarded by the line's kind, so
+    every line is parsed once, by the rules of its own kind.
+    """
+    data = lines.where(F.col("line_no") > 1).withColumn("_kind", drops.kind_of(F.col("source_file")))
+    cat = drops.classify(data, drops.CATALOGUE, carry=("header", "_kind"),
+                         when=F.col("_kind") == drops.CATALOGUE, prefix="c_")
+    both = drops.classify(cat, drops.RATINGS, carry=("_kind", "c_status"),
+                          when=F.col("_kind") == drops.RATINGS, prefix="r_")
+    other = F.when(F.regexp_replace("line", "\r$", "") == "", "blank").otherwise("bad")
+    status = F.coalesce(F.col("c_status"), F.col("r_status"), other)
+    return both.select("source_file", "line_no", status.alias("status"))
 
 
 def feed_file_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per drop file: kind, arrival time, and its lines split into header, blank, good and bad.
 
-    Headers are attached to the lines once, into a kept copy that the per-kind classifications
-    read; the small per-file result is checkpointed before the copy is released.
+    One scan of the stored lines, one join attaching each file's header, one pass of parsing and
+    one aggregate per file.
     """
     feed = read_feed_lines(spark, base_dir)
     files = feed.groupBy("file_name").agg(F.max("received_at").alias("received_at"),
                                           F.count(F.lit(1)).alias("n_lines"))
-    with kept(drops.lines_of_table(feed).drop("received_at")) as lines:
-        status = classified_feed(lines).groupBy(F.col("source_file").alias("file_name")).agg(
-            F.count(F.when(F.col("status") == "blank", 1)).alias("n_blank"),
-            F.count(F.when(F.col("status") == "good", 1)).alias("n_good"),
-            F.count(F.when(F.col("status") == "bad", 1)).alias("n_bad"))
-        out = files.join(status, "file_name", "left").na.fill(0, ["n_blank", "n_good", "n_bad"])
-        return out.select("file_name", drops.kind_of(F.col("file_name")).alias("kind"), "received_at",
-                          "n_lines", "n_blank", "n_good", "n_bad").checkpoint(eager=True)
+    status = classified_feed(drops.lines_of_table(feed)).groupBy(F.col("source_file").alias("file_name")).agg(
+        F.count(F.when(F.col("status") == "blank", 1)).alias("n_blank"),
+        F.count(F.when(F.col("status") == "good", 1)).alias("n_good"),
+        F.count(F.when(F.col("status") == "bad", 1)).alias("n_bad"))
+    out = files.join(status, "file_name", "left").na.fill(0, ["n_blank", "n_good", "n_bad"])
+    return out.select("file_name", drops.kind_of(F.col("file_name")).alias("kind"), "received_at",
+                      "n_lines", "n_blank", "n_good", "n_bad")
 
 
 def resent_files(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -86,27 +86,33 @@ def _typed(raw: Column, type_name: str) -> tuple[Column, Column]:
     return cast, ok
 
 
-def classify(lines: DataFrame, kind: str) -> DataFrame:
+def classify(lines: DataFrame, kind: str, carry: tuple[str, ...] = (), when: Column | None = None,
+             prefix: str = "") -> DataFrame:
     """Type every data line of one kind.
 
-    Input columns: source_file, line_no, line, header. Output: source_file, line_no, line,
-    status ('good', 'bad' or 'blank'), reason, then the kind's typed columns (null unless good).
+    Input columns: source_file, line_no, line, header. Output: source_file, line_no, line, the
+    ``carry`` columns, status ('good', 'bad' or 'blank'), reason, then the kind's typed columns
+    (null unless good); status, reason and typed columns get ``prefix``. With ``when``, only
+    lines where it holds are parsed (the others get null status), so several kinds can be
+    classified in one pass over mixed lines.
 
     The work is staged in successive projections (split once, locate fields once, type once)
     so that no regular expression is evaluated more than once per line.
     """
     spec = CATALOGUE_FIELDS if kind == CATALOGUE else RATINGS_FIELDS
     sep = "\t" if kind == CATALOGUE else ","
-    keep = [F.col("source_file"), F.col("line_no"), F.col("line")]
+    keep = [F.col("source_file"), F.col("line_no"), F.col("line"), *[F.col(c) for c in carry]]
     text = _chop_cr(F.col("line"))
+    if when is not None:
+        text = F.when(when, text)
     if kind == CATALOGUE:
         fields = F.split(F.col("_text"), "\t", -1)
         well_quoted = F.lit(True)
     else:
         fields = F.transform(F.split(F.col("_text"), _CSV_SPLIT, -1), _unquote)
         well_quoted = F.col("_text").rlike(_CSV_LINE)
-    split = (lines.select(*keep, text.alias("_text"),
-                          _header_names(F.col("header"), sep, lower=(kind == RATINGS)).alias("_names"))
+    header = F.col("header") if when is None else F.when(when, F.col("header"))
+    split = (lines.select(*keep, text.alias("_text"), _header_names(header, sep, lower=(kind == RATINGS)).alias("_names"))
                   .select(*keep, "_text", "_names", fields.alias("_fields"), well_quoted.alias("_quoted")))
     positions = [F.array_position(F.col("_names"), h).cast("int").alias(f"_pos_{out}") for h, out, _ in spec]
     located = split.select(*keep, "_text", "_fields", "_quoted", *positions)
@@ -130,12 +136,13 @@ def classify(lines: DataFrame, kind: str) -> DataFrame:
                .when(~F.col("_header_ok"), F.lit("header lacks expected columns"))
                .when(~F.col("_shaped"), F.lit(f"expected {len(spec)} fields"))
                .when(F.size("_bad") > 0, F.concat(F.lit("not a number: "), F.array_join("_bad", ","))))
-    staged = checked.select(*keep, *[F.col(out) for _, out, _ in spec], "_text", reason.alias("reason"))
-    status = (F.when(F.col("_text") == "", F.lit("blank"))
-               .when(F.col("reason").isNull(), F.lit("good")).otherwise(F.lit("bad")))
+    staged = checked.select(*keep, *[F.col(out) for _, out, _ in spec], "_text", reason.alias("_reason"))
+    status = (F.when(F.col("_text").isNull(), F.lit(None))
+               .when(F.col("_text") == "", F.lit("blank"))
+               .when(F.col("_reason").isNull(), F.lit("good")).otherwise(F.lit("bad")))
     good = status == "good"
-    return staged.select(*keep, status.alias("status"), "reason",
-                         *[F.when(good, F.col(out)).alias(out) for _, out, _ in spec])
+    return staged.select(*keep, status.alias(f"{prefix}status"), F.col("_reason").alias(f"{prefix}reason"),
+                         *[F.when(good, F.col(out)).alias(f"{prefix}{out}") for _, out, _ in spec])
 
 
 def typed_columns(kind: str) -> list[str]:
