@@ -24,3 +24,25 @@ def test_cli_runs_a_job_and_writes_parquet(scratch):
                     "--conf", "spark.ui.enabled=false"], check=True, env=env, capture_output=True, timeout=300)
     n = duckdb.sql(f"SELECT count(*) FROM '{out}/*.parquet'").fetchall()[0][0]
     assert n == duckdb.sql(f"SELECT count(*) FROM '{dataset('sf0.001')}/countries.parquet'").fetchall()[0][0]
+
+
+def test_cli_runs_a_stream_once(scratch):
+    import os
+    import subprocess
+    import sys
+
+    import duckdb
+    repo = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+    src = os.path.join(scratch, "src")
+    os.makedirs(src)
+    products = f"{dataset('sf0.001')}/products.parquet"
+    duckdb.sql(f"COPY (SELECT * FROM '{products}') TO '{src}/part-0.parquet' (FORMAT PARQUET)")
+    out, ckpt = os.path.join(scratch, "alerts"), os.path.join(scratch, "ckpt")
+    env = {**os.environ, "PYTHONPATH": repo}
+    cmd = [sys.executable, "-m", "tessera", "stream", "caffeine_alerts", "--source", src, "--out", out,
+           "--checkpoint", ckpt, "--once", "--conf", "spark.ui.enabled=false"]
+    subprocess.run(cmd, check=True, env=env, capture_output=True, timeout=300)
+    subprocess.run(cmd, check=True, env=env, capture_output=True, timeout=300)  # a rerun adds nothing
+    got = duckdb.sql(f"SELECT count(*) FROM '{out}/*.parquet'").fetchall()[0][0]
+    want = duckdb.sql(f"SELECT count(*) FROM '{products}' WHERE caffeine_100g > 50").fetchall()[0][0]
+    assert got == want
