@@ -80,6 +80,14 @@ PRODUCTS_PREVIEW_SQL = (
 )
 
 
+def product_listing(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Code, name and brands of every record, in that order (only those columns are read)."""
+    return read_products(spark, base_dir).select("code", "product_name", "brands")
+
+
+PRODUCT_LISTING_SQL = "SELECT code, product_name, brands FROM products"
+
+
 def brand_category(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every row labelled Premium, Second or Autre by exact brand."""
     df = read_products(spark, base_dir)

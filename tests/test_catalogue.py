@@ -9,6 +9,7 @@ from tests.conftest import assert_same, dataset, duck
 ORACLE = [
     (cat.products_schema_report, cat.PRODUCTS_SCHEMA_REPORT_SQL, False),
     (cat.products_preview, cat.PRODUCTS_PREVIEW_SQL, True),
+    (cat.product_listing, cat.PRODUCT_LISTING_SQL, False),
     (cat.brand_category, cat.BRAND_CATEGORY_SQL, False),
     (cat.caffeine_above_50, cat.CAFFEINE_ABOVE_50_SQL, False),
     (cat.products_by_code, cat.PRODUCTS_BY_CODE_SQL, True),
