@@ -103,8 +103,8 @@ def dense_rank_within(df: DataFrame, group_cols: list[str], value: Column, out:
 
     Ascending ranks put null values first, descending ranks put them last, as SQL does.
     When a group is larger than ``rows_per_task``, the rank is computed on the distinct
-    (group, value) pairs, which Spark reduces map-side, and joined back null-safely; pairs of
-    a group still too large for one task are numbered by range (see the module notes).
+    (group, value) pairs, which Spark reduces map-side: they are numbered by range (see the
+    module notes), so no group needs to fit one task, and joined back null-safely.
     """
     vorder = value.desc_nulls_last() if descending else value.asc_nulls_first()
     if max_group_rows(df, group_cols) <= rows_per_task:
@@ -114,11 +114,7 @@ def dense_rank_within(df: DataFrame, group_cols: list[str], value: Column, out:
     vname = "_rk_value"
     pairs = df.select(*[F.col(c) for c in group_cols], value.alias(vname)).distinct()
     vorder = F.col(vname).desc_nulls_last() if descending else F.col(vname).asc_nulls_first()
-    if max_group_rows(pairs, group_cols) <= rows_per_task:
-        w = Window.partitionBy(*group_cols).orderBy(vorder)
-        ranked = pairs.withColumn(out, F.row_number().over(w))
-    else:
-        ranked = _row_number_by_range(pairs, group_cols, vorder, out, num_partitions)
+    ranked = _row_number_by_range(pairs, group_cols, vorder, out, num_partitions)
     return _join_back(df, ranked, group_cols, value, vname, out)
 
 
