@@ -16,6 +16,7 @@ and a rerun simply merges again. One writer per table at a time is assumed.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tessera.operators.current import latest_per_key
 
@@ -57,36 +58,47 @@ def read_changed_table(spark: SparkSession, table_dir: str, keys: list[str], ver
     root = table_dir.rstrip("/")
     compacted = committed_children(spark, f"{root}/compacted", _UPTO)
     upto = compacted[-1] if compacted else -1
-    batches = [b for b in committed_children(spark, f"{root}/changes", _BATCH) if b > upto]
-    parts = []
-    if compacted:
-        parts.append(spark.read.parquet(f"{root}/compacted/{_UPTO}{upto:012d}"))
-    parts += [spark.read.parquet(f"{root}/changes/{_BATCH}{b:012d}") for b in batches]
-    if not parts:
-        return None
-    if len(parts) == 1:
-        return parts[0]  # a compaction or a single change batch already holds one row per key
-    rows = parts[0]
-    for part in parts[1:]:
-        rows = rows.unionByName(part)
-    return latest_per_key(rows, keys, version)
+    base = spark.read.parquet(f"{root}/compacted/{_UPTO}{upto:012d}") if compacted else None
+    changes = [spark.read.parquet(f"{root}/changes/{_BATCH}{b:012d}")
+               for b in committed_children(spark, f"{root}/changes", _BATCH) if b > upto]
+    return _merged(base, changes, keys, version)
+
+
+def _merged(base: DataFrame | None, changes: list[DataFrame], keys: list[str], version: str) -> DataFrame | None:
+    """A compacted state merged with later change batches.
+
+    Only keys touched by the changes are merged; the rest of the compacted state passes through
+    an anti-join on the keys. Changes since the last compaction are small next to the table, so
+    adaptive execution broadcasts their keys and the compacted state is not shuffled.
+    """
+    if not changes:
+        return base
+    recent = changes[0]
+    for part in changes[1:]:
+        recent = recent.unionByName(part)
+    if len(changes) > 1:
+        recent = latest_per_key(recent, keys, version)
+    if base is None:
+        return recent
+    touched = recent.select(*[F.col(k).alias(f"_ct_{k}") for k in keys])
+    on = [base[k].eqNullSafe(touched[f"_ct_{k}"]) for k in keys]
+    untouched = base.join(touched, on, "left_anti")
+    earlier = base.join(touched, on, "left_semi")
+    merged = latest_per_key(earlier.unionByName(recent.select(*base.columns)), keys, version)
+    return untouched.unionByName(merged)
 
 
 def compact_changes(spark: SparkSession, table_dir: str, keys: list[str], version: str, upto_batch: int) -> None:
     """Write the state including every change up to ``upto_batch`` as a new compaction."""
     root = table_dir.rstrip("/")
-    compacted = committed_children(spark, f"{root}/compacted", _UPTO)
-    base = [c for c in compacted if c < upto_batch]
-    parts = [spark.read.parquet(f"{root}/compacted/{_UPTO}{base[-1]:012d}")] if base else []
-    low = base[-1] if base else -1
-    parts += [spark.read.parquet(f"{root}/changes/{_BATCH}{b:012d}")
-              for b in committed_children(spark, f"{root}/changes", _BATCH) if low < b <= upto_batch]
-    if not parts:
-        return
-    rows = parts[0]
-    for part in parts[1:]:
-        rows = rows.unionByName(part)
-    latest_per_key(rows, keys, version).write.mode("overwrite").parquet(f"{root}/compacted/{_UPTO}{upto_batch:012d}")
+    compacted = [c for c in committed_children(spark, f"{root}/compacted", _UPTO) if c < upto_batch]
+    low = compacted[-1] if compacted else -1
+    base = spark.read.parquet(f"{root}/compacted/{_UPTO}{low:012d}") if compacted else None
+    changes = [spark.read.parquet(f"{root}/changes/{_BATCH}{b:012d}")
+               for b in committed_children(spark, f"{root}/changes", _BATCH) if low < b <= upto_batch]
+    state = _merged(base, changes, keys, version)
+    if state is not None:
+        state.write.mode("overwrite").parquet(f"{root}/compacted/{_UPTO}{upto_batch:012d}")
 
 
 def merge_into(spark: SparkSession, table_dir: str, incoming: DataFrame, keys: list[str], version: str,
