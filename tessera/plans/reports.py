@@ -10,6 +10,7 @@ no more than they need.
 from __future__ import annotations
 
 import datetime as _dt
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -27,9 +28,19 @@ from tessera.sources.tables import players as read_players
 from tessera.sources.tables import products as read_products
 
 
+# Reports written at the same time. Each write is its own Spark job; running a few together lets
+# the small ones (a limit, a global minimum, the schema) use cores the large ones leave idle.
+# The shared kept copy is filled once: tasks that reach the same block wait for its writer.
+CONCURRENT_WRITES = 4
+
+
 def _write_all(spark: SparkSession, reports: dict[str, DataFrame], out_dir: str) -> DataFrame:
-    for name, df in reports.items():
-        df.write.mode("overwrite").parquet(f"{out_dir}/{name}")
+    def write(name: str) -> None:
+        reports[name].write.mode("overwrite").parquet(f"{out_dir}/{name}")
+
+    with ThreadPoolExecutor(max_workers=CONCURRENT_WRITES) as pool:
+        for done in [pool.submit(write, name) for name in reports]:
+            done.result()
     counts = [spark.read.parquet(f"{out_dir}/{name}").agg(F.count(F.lit(1)).alias("n_rows"))
                    .select(F.lit(name).alias("report"), "n_rows", F.lit(f"{out_dir}/{name}").alias("path"))
               for name in reports]
