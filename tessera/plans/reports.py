@@ -12,6 +12,7 @@ from __future__ import annotations
 import datetime as _dt
 from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
+from typing import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -34,12 +35,16 @@ from tessera.sources.tables import products as read_products
 CONCURRENT_WRITES = 4
 
 
-def _write_all(spark: SparkSession, reports: dict[str, DataFrame], out_dir: str) -> DataFrame:
+def _write_all(spark: SparkSession, reports: dict[str, DataFrame], out_dir: str,
+               also: tuple[Callable[[], None], ...] = ()) -> DataFrame:
+    """Write each report as Parquet under ``out_dir`` (with the ``also`` jobs in the same pool)
+    and return the index of report, row count and path."""
     def write(name: str) -> None:
         reports[name].write.mode("overwrite").parquet(f"{out_dir}/{name}")
 
     with ThreadPoolExecutor(max_workers=CONCURRENT_WRITES) as pool:
-        for done in [pool.submit(write, name) for name in reports]:
+        running = [pool.submit(job) for job in also] + [pool.submit(write, name) for name in reports]
+        for done in running:
             done.result()
     counts = [spark.read.parquet(f"{out_dir}/{name}").agg(F.count(F.lit(1)).alias("n_rows"))
                    .select(F.lit(name).alias("report"), "n_rows", F.lit(f"{out_dir}/{name}").alias("path"))
@@ -116,13 +121,13 @@ def ratings_reports(df: DataFrame, source: DataFrame | None = None) -> dict[str,
 
 def ratings_report(spark: SparkSession, base_dir: str, out_dir: str | None = None,
                    store_dir: str | None = None) -> DataFrame:
-    """Load the ratings, copy them to storage as CSV, then write the reports; return their index."""
+    """Load the ratings, copy them to storage as CSV while the reports are written; return their index."""
     target = out_dir or work_dir(spark, "ratings_report")
     store = store_dir or work_dir(spark, "ratings_store")
     source = read_players(spark, base_dir)
-    delimited.write_delimited(source, store)
     with kept(source.select(*RATINGS_REPORT_COLUMNS)) as rows:
-        index = _write_all(spark, ratings_reports(rows, source), target)
+        index = _write_all(spark, ratings_reports(rows, source), target,
+                           also=(lambda: delimited.write_delimited(source, store),))
         stored = delimited.read_back(spark, store, source.schema).agg(F.count(F.lit(1)).alias("n_rows"))
         index = index.unionByName(stored.select(F.lit("store_copy").alias("report"), "n_rows",
                                                 F.lit(store).alias("path")))
