@@ -1,4 +1,5 @@
 import pytest
+from pyspark.sql import functions as F
 
 from tessera.plans import catalogue, ratings, reports
 from tests.conftest import assert_same, dataset, duck
@@ -41,3 +42,12 @@ def test_ratings_report_writes_every_report_and_a_store_copy(spark, scratch):
     for name, sql in checks.items():
         assert_same(spark.read.parquet(index[name]["path"]), con, sql)
     assert index["overall_row_number"]["n_rows"] == n
+
+
+def test_a_failing_report_fails_the_job_and_the_others_are_still_written(spark, scratch):
+    good = spark.range(5).withColumn("x", F.col("id") * 2)
+    bad = spark.range(5).withColumn("x", F.when(F.col("id") == 3, F.raise_error(F.lit("bad row"))).otherwise(F.col("id")))
+    with pytest.raises(Exception, match="bad row"):
+        reports._write_all(spark, {"good": good, "bad": bad, "also_good": good}, scratch)
+    assert spark.read.parquet(f"{scratch}/good").count() == 5
+    assert spark.read.parquet(f"{scratch}/also_good").count() == 5
