@@ -295,6 +295,54 @@ BRAND_TOKEN_COUNTS_SQL = (f"SELECT brand, count(*) AS n_rows, count(DISTINCT cod
                           f"SELECT code, unnest({_pieces_sql('brands')}) AS brand FROM products) GROUP BY brand")
 
 
+# Nesting depth of parenthesised notes removed from ingredient lists.
+NOTE_DEPTH = 4
+
+
+def ingredient_names(c: str = "ingredients_text"):
+    """Ingredient list text to distinct ingredient names.
+
+    Parenthesised notes (shares such as ``(58%)``, sub-lists) are removed first, innermost first,
+    so commas inside them do not split; notes nested up to ``NOTE_DEPTH`` deep go entirely. The rest
+    is split on commas, and each piece has its outer white space removed, inner runs made one space
+    and case lowered. Empty pieces are dropped.
+    """
+    bare = F.col(c)
+    for _ in range(NOTE_DEPTH):
+        bare = F.regexp_replace(bare, r"\([^()]*\)", "")
+    names = F.transform(F.split(bare, ","), lambda p: brand_key(p))
+    return F.array_distinct(F.filter(names, lambda p: p != F.lit("")))
+
+
+def ingredient_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How many products and catalogue rows list each ingredient, over whole ingredient texts.
+
+    A row counts an ingredient once however often its list repeats it. The distinct product count
+    is reduced map-side on (ingredient, code) before the per-ingredient count, so a common
+    ingredient such as salt costs one row per partition in the last shuffle.
+    """
+    df = read_products(spark, base_dir).select("code", "ingredients_text")
+    names = df.select("code", F.explode(ingredient_names()).alias("ingredient"))
+    return names.groupBy("ingredient").agg(F.countDistinct("code").alias("n_products"),
+                                           F.count(F.lit(1)).alias("n_rows"))
+
+
+def _bare_ingredients_sql() -> str:
+    text = "ingredients_text"
+    for _ in range(NOTE_DEPTH):
+        text = f"regexp_replace({text}, '\\([^()]*\\)', '', 'g')"
+    return text
+
+
+INGREDIENT_COUNTS_SQL = (
+    "SELECT ingredient, count(DISTINCT code) AS n_products, count(*) AS n_rows FROM ("
+    "SELECT code, unnest(list_distinct(list_filter(list_transform("
+    f"string_split({_bare_ingredients_sql()}, ','), "
+    "lambda p: lower(regexp_replace(regexp_replace(p, '^\\s+|\\s+$', '', 'g'), '\\s+', ' ', 'g'))), "
+    "lambda p: p <> ''))) AS ingredient FROM products) GROUP BY ingredient"
+)
+
+
 def country_keys(c: str = "countries"):
     """Country list text to distinct keys: pieces trimmed, lower-cased, leading 'en:' removed."""
     pieces = F.transform(F.split(F.col(c), ","), lambda p: F.regexp_replace(F.lower(strip_outer(p)), "^en:", ""))

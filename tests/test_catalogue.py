@@ -1,4 +1,5 @@
 import datetime as dt
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -25,6 +26,7 @@ ORACLE = [
     (cat.products_exact_dedup, cat.PRODUCTS_EXACT_DEDUP_SQL, False),
     (cat.brand_spelling_groups, cat.BRAND_SPELLING_GROUPS_SQL, False),
     (cat.brand_token_counts, cat.BRAND_TOKEN_COUNTS_SQL, False),
+    (cat.ingredient_counts, cat.INGREDIENT_COUNTS_SQL, False),
     (cat.country_product_counts, cat.COUNTRY_PRODUCT_COUNTS_SQL, False),
     (cat.product_monthly_additions, cat.PRODUCT_MONTHLY_ADDITIONS_SQL, False),
     (cat.grade_by_category, cat.GRADE_BY_CATEGORY_SQL, False),
@@ -71,3 +73,26 @@ def test_enrich_writes_and_replaces(spark, scratch):
             "FROM products")
     cat.catalogue_enrich(spark, base, out_dir=scratch, as_of="2024-01-31")
     assert_same(cat.catalogue_enrich(spark, base, out_dir=scratch, as_of="2024-01-31"), con, want)
+
+
+def test_ingredient_names_match_a_plain_reading_on_awkward_lists(spark):
+    # Made-up ingredient lists covering notes with commas, repeats, padding, case and empties.
+    texts = ["Sugar, salt, SALT ,  cocoa   butter (32%)", "milk (whole, pasteurised), eggs,,", "(only a note)",
+             "", None, " Water\t, water", "flour (wheat (ground), 20%), yeast", "a,b ,c,a",
+             "cake (egg (free (range (farm (old)))), 1%), jam", "open (bracket, never closed"]
+    df = spark.createDataFrame([(t,) for t in texts], "ingredients_text string")
+    got = [r[0] for r in df.select(cat.ingredient_names()).collect()]
+
+    def plain(t):
+        if t is None:
+            return None
+        out = []
+        for _ in range(cat.NOTE_DEPTH):
+            t = re.sub(r"\([^()]*\)", "", t)
+        for piece in t.split(","):
+            name = re.sub(r"\s+", " ", piece.strip()).lower()
+            if name and name not in out:
+                out.append(name)
+        return out
+
+    assert got == [plain(t) for t in texts]
