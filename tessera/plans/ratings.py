@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from tessera.functions.columns import strip_outer
 from tessera.operators import aggregates, approx, explore, filters, ranking
@@ -441,6 +442,29 @@ def ratings_current_upsert(spark: SparkSession, base_dir: str, table_dir: str |
 RATINGS_CURRENT_SQL = f"SELECT * FROM {CURRENT_SQL}"
 
 
+def rating_progression(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per player and edition: the current rating and its change since the player's previous edition.
+
+    The current rating is the latest published version of the (player, edition) row. Once reduced
+    to those rows a player has one row per edition, so the window over a player's editions is
+    bounded by the number of editions, however many rows the table holds.
+    """
+    cur = current_ratings(read_players(spark, base_dir), ["overall"])
+    w = Window.partitionBy("player_id").orderBy(F.col("edition").asc_nulls_first())
+    prev = cur.select(*PLAYER_KEY, "overall", F.lag("edition").over(w).alias("prev_edition"),
+                      F.lag("overall").over(w).alias("prev_overall"))
+    return prev.withColumn("overall_change", F.col("overall") - F.col("prev_overall"))
+
+
+RATING_PROGRESSION_SQL = (
+    "SELECT player_id, edition, overall, prev_edition, prev_overall, overall - prev_overall AS overall_change "
+    "FROM (SELECT player_id, edition, overall, "
+    "lag(edition) OVER (PARTITION BY player_id ORDER BY edition ASC NULLS FIRST) AS prev_edition, "
+    "lag(overall) OVER (PARTITION BY player_id ORDER BY edition ASC NULLS FIRST) AS prev_overall "
+    f"FROM {current_sql(['overall'])})"
+)
+
+
 def ratings_corrections(spark: SparkSession, base_dir: str) -> DataFrame:
     """(player, edition) pairs published in more than one version, with when and whether the rating moved.
 

@@ -17,7 +17,7 @@ JOBS = [getattr(catalogue, n) for n in (
     "age_overall_dense_rank", "approx_overall_quantiles", "photo_tokens", "photo_token_counts",
     "players_at_max_overall", "players_at_min_overall", "players_above_avg_overall", "overall_row_number",
     "rating_summary", "top_player_per_age", "players_above_club_avg", "club_strength", "value_by_position",
-    "player_units_normalized", "career_span", "nationality_age_profile", "ratings_corrections",
+    "player_units_normalized", "career_span", "rating_progression", "nationality_age_profile", "ratings_corrections",
     "players_rebalance_200", "ratings_copy_to_store", "players_write_by_age")] + [
     countries.countries_timezones_clean, feeds.feed_file_summary, feeds.resent_files]
 

@@ -1,3 +1,5 @@
+import datetime as dt
+
 import pytest
 
 from tessera.plans import countries, ratings as rt
@@ -23,6 +25,7 @@ ORACLE = [
     (rt.player_units_normalized, rt.PLAYER_UNITS_NORMALIZED_SQL, False),
     (rt.nationality_age_profile, rt.NATIONALITY_AGE_PROFILE_SQL, False),
     (rt.career_span, rt.CAREER_SPAN_SQL, False),
+    (rt.rating_progression, rt.RATING_PROGRESSION_SQL, False),
     (rt.ratings_corrections, rt.RATINGS_CORRECTIONS_SQL, False),
     (rt.overall_row_number, rt.OVERALL_ROW_NUMBER_SQL, False),
     (rt.players_rebalance_200, rt.PLAYERS_REBALANCE_200_SQL, False),
@@ -42,3 +45,16 @@ def test_matches_sql(spark, folder, job, sql, ordered):
 def test_age_rank_with_split_groups_matches_sql(spark):
     base = dataset("odd")
     assert_same(rt.age_overall_dense_rank(spark, base, rows_per_task=0), duck(base), rt.AGE_OVERALL_DENSE_RANK_SQL)
+
+
+def test_rating_progression_on_hand_made_rows(spark, scratch):
+    t = dt.datetime(2024, 1, 1)
+    later = dt.datetime(2024, 6, 1)
+    # Made-up ratings: a correction, an exact repeat, a skipped edition and a null rating.
+    rows = [(1, 2020, 60, t), (1, 2021, 64, t), (1, 2021, 66, later), (1, 2021, 66, later), (1, 2023, None, t),
+            (1, 2024, 70, t), (2, 2022, 75, t)]
+    spark.createDataFrame(rows, "player_id bigint, edition int, overall int, updated_at timestamp") \
+         .write.parquet(f"{scratch}/players.parquet")
+    got = sorted(tuple(r) for r in rt.rating_progression(spark, scratch).collect())
+    assert got == [(1, 2020, 60, None, None, None), (1, 2021, 66, 2020, 60, 6), (1, 2023, None, 2021, 66, None),
+                   (1, 2024, 70, 2023, None, None), (2, 2022, 75, None, None, None)]
