@@ -29,10 +29,11 @@ from tessera.sources.tables import players as read_players
 from tessera.sources.tables import products as read_products
 
 
-# Reports written at the same time. Each write is its own Spark job; running a few together lets
-# the small ones (a limit, a global minimum, the schema) use cores the large ones leave idle.
+# Reports written at the same time. Each write is its own Spark job; running several together lets
+# the small ones (a limit, a global minimum, the schema) use cores the large ones leave idle. Under
+# the default FIFO scheduler the earlier jobs keep priority, so the others only fill idle slots.
 # The shared kept copy is filled once: tasks that reach the same block wait for its writer.
-CONCURRENT_WRITES = 4
+CONCURRENT_WRITES = 8
 
 
 def _write_all(spark: SparkSession, reports: dict[str, DataFrame], out_dir: str,
