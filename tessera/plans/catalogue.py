@@ -463,6 +463,71 @@ def approx_brand_heavy_hitters(spark: SparkSession, base_dir: str) -> DataFrame:
     return hh.select(F.col("brands").alias("brand"), "est_rows")
 
 
+# ---------------------------------------------------------------- pack sizes
+
+# Pack-size units and their value in the base unit: mass in grams, volume in millilitres.
+QUANTITY_UNITS = {
+    "mg": ("g", "0.001"), "g": ("g", "1"), "kg": ("g", "1000"),
+    "ml": ("ml", "1"), "cl": ("ml", "10"), "dl": ("ml", "100"), "l": ("ml", "1000"),
+}
+# An optional "N x" pack count, an amount with up to three decimals (point or comma) and a unit.
+QUANTITY_PATTERN = r"(?i)^\s*(?:([0-9]+)\s*x\s*)?([0-9]+(?:[.,][0-9]{1,3})?)\s*(mg|g|kg|ml|cl|dl|l)\s*$"
+
+
+def quantity_normalized(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Pack sizes typed as text ('250 ml', '6 x 33 cl', '1,5 L') in grams or millilitres.
+
+    Per catalogue row: the pack count (1 when not given), the amount of one unit and the whole
+    pack in the base unit, and that unit. Text in no known form gives nulls. The arithmetic is
+    exact (decimals) and converted to double at the end; everything is a per-row projection.
+    """
+    q = F.col("quantity")
+    df = read_products(spark, base_dir).select("code", "quantity")
+    # Each piece is extracted once; the outputs are derived from these columns.
+    parsed = df.select("code", "quantity", q.rlike(QUANTITY_PATTERN).alias("_ok"),
+                       F.regexp_extract(q, QUANTITY_PATTERN, 1).alias("_count"),
+                       F.regexp_replace(F.regexp_extract(q, QUANTITY_PATTERN, 2), ",", ".").alias("_amount"),
+                       F.lower(F.regexp_extract(q, QUANTITY_PATTERN, 3)).alias("_unit"))
+    unit = F.col("_unit")
+    base, factor = F.lit(None).cast("string"), F.lit(None).cast("decimal(7,3)")
+    for name, (b, f) in QUANTITY_UNITS.items():
+        base = F.when(unit == name, F.lit(b)).otherwise(base)
+        factor = F.when(unit == name, F.lit(f).cast("decimal(7,3)")).otherwise(factor)
+    count = F.when(F.col("_count") == "", F.lit(1)).otherwise(F.col("_count").try_cast("int"))
+    each = (F.col("_amount").try_cast("decimal(20,3)") * factor).cast("decimal(26,6)")
+    sized = parsed.select("code", "quantity", "_ok", count.alias("_n"), each.alias("_each"), base.alias("_base"))
+    matched = F.col("_ok")
+    total = (F.col("_n").cast("decimal(10,0)") * F.col("_each")).cast("decimal(36,6)")
+    return sized.select("code", "quantity",
+                        F.when(matched, F.col("_n")).alias("pack_count"),
+                        F.when(matched, F.col("_each")).cast("double").alias("unit_amount"),
+                        F.when(matched, F.col("_base")).alias("base_unit"),
+                        F.when(matched, total).cast("double").alias("total_amount"))
+
+
+def _quantity_sql() -> str:
+    pat = QUANTITY_PATTERN
+
+    def part(i: int) -> str:
+        return f"regexp_extract(quantity, '{pat}', {i})"
+
+    unit = f"lower({part(3)})"
+    base = " ".join(f"WHEN {unit} = '{n}' THEN '{b}'" for n, (b, _) in QUANTITY_UNITS.items())
+    factor = " ".join(f"WHEN {unit} = '{n}' THEN CAST({f} AS DECIMAL(7,3))" for n, (_, f) in QUANTITY_UNITS.items())
+    count = f"CASE WHEN {part(1)} = '' THEN 1 ELSE TRY_CAST({part(1)} AS INTEGER) END"
+    each = (f"CAST(TRY_CAST(replace({part(2)}, ',', '.') AS DECIMAL(20,3)) * (CASE {factor} END) "
+            "AS DECIMAL(26,6))")
+    matched = f"regexp_matches(quantity, '{pat}')"
+    return (f"SELECT code, quantity, CASE WHEN {matched} THEN {count} END AS pack_count, "
+            f"CAST(CASE WHEN {matched} THEN {each} END AS DOUBLE) AS unit_amount, "
+            f"CASE WHEN {matched} THEN (CASE {base} END) END AS base_unit, "
+            f"CAST(CASE WHEN {matched} THEN CAST(CAST({count} AS DECIMAL(10,0)) * {each} AS DECIMAL(36,6)) END "
+            "AS DOUBLE) AS total_amount FROM products")
+
+
+QUANTITY_NORMALIZED_SQL = _quantity_sql()
+
+
 # ---------------------------------------------------------------- current catalogue
 
 PRODUCT_KEY = ["code"]

@@ -1,5 +1,6 @@
 import datetime as dt
 import re
+from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
@@ -27,6 +28,7 @@ ORACLE = [
     (cat.brand_spelling_groups, cat.BRAND_SPELLING_GROUPS_SQL, False),
     (cat.brand_token_counts, cat.BRAND_TOKEN_COUNTS_SQL, False),
     (cat.ingredient_counts, cat.INGREDIENT_COUNTS_SQL, False),
+    (cat.quantity_normalized, cat.QUANTITY_NORMALIZED_SQL, False),
     (cat.country_product_counts, cat.COUNTRY_PRODUCT_COUNTS_SQL, False),
     (cat.product_monthly_additions, cat.PRODUCT_MONTHLY_ADDITIONS_SQL, False),
     (cat.grade_by_category, cat.GRADE_BY_CATEGORY_SQL, False),
@@ -96,3 +98,26 @@ def test_ingredient_names_match_a_plain_reading_on_awkward_lists(spark):
         return out
 
     assert got == [plain(t) for t in texts]
+
+
+def test_quantity_normalized_matches_a_plain_reading(spark, scratch):
+    # Made-up pack sizes: decimal commas, upper case, padding, junk, too many decimals, a huge count.
+    texts = ["1,5 L", "6 X 33 CL", " 250 ml ", "12x", "0.5kg", "5 mg", "abc", "", None, "6 x 1,25 l", "4 dl",
+             "1.2345 kg", "99999999999 x 1 g", "3 x 0 g", "750g", "2 x 2 x 2 g"]
+    spark.createDataFrame([(str(i), t) for i, t in enumerate(texts)], "code string, quantity string") \
+         .write.parquet(f"{scratch}/products.parquet")
+    got = {r["code"]: tuple(r)[2:] for r in cat.quantity_normalized(spark, scratch).collect()}
+
+    def plain(t):
+        m = None if t is None else re.match(cat.QUANTITY_PATTERN, t)
+        if m is None:
+            return (None, None, None, None)
+        count = int(m.group(1)) if m.group(1) else 1
+        count = count if count < 2**31 else None
+        base, factor = cat.QUANTITY_UNITS[m.group(3).lower()]
+        each = Decimal(m.group(2).replace(",", ".")) * Decimal(factor)
+        total = None if count is None else float(count * each)
+        return (count, float(each), base, total)
+
+    assert got == {str(i): plain(t) for i, t in enumerate(texts)}
+    assert got["1"] == (6, 330.0, "ml", 1980.0) and got["0"] == (1, 1500.0, "ml", 1500.0)

@@ -12,7 +12,7 @@ JOBS = [getattr(catalogue, n) for n in (
     "products_cached_reuse", "catalogue_csv_export", "products_exact_dedup", "brand_spelling_groups",
     "brand_token_counts", "country_product_counts", "product_monthly_additions", "grade_by_category",
     "category_caffeine_profile", "brand_caffeine_top3", "approx_distinct_brands", "approx_caffeine_percentiles",
-    "approx_brand_heavy_hitters", "catalogue_anomalies", "ingredient_counts")] + [getattr(ratings, n) for n in (
+    "approx_brand_heavy_hitters", "catalogue_anomalies", "ingredient_counts", "quantity_normalized")] + [getattr(ratings, n) for n in (
     "players_schema_report", "players_preview", "players_over_28", "players_over_28_by_age", "age_avg_overall",
     "age_overall_dense_rank", "approx_overall_quantiles", "photo_tokens", "photo_token_counts",
     "players_at_max_overall", "players_at_min_overall", "players_above_avg_overall", "overall_row_number",
