@@ -17,7 +17,7 @@ from tessera.functions.columns import (brand_category as brand_label, brand_key,
                                        run_date, split_pieces, strip_outer)
 from tessera.operators import aggregates, approx, explore, filters, ranking
 from tessera.operators.current import exact_dedup
-from tessera.operators.layout import kept
+from tessera.operators.layout import kept, spread_for_row_work
 from tessera.operators.views import sql_view
 from tessera.plans.common import run_date_setting, schema_report_sql, table_for
 from tessera.session import work_dir
@@ -310,7 +310,10 @@ def ingredient_names(c: str = "ingredients_text"):
     bare = F.col(c)
     for _ in range(NOTE_DEPTH):
         bare = F.regexp_replace(bare, r"\([^()]*\)", "")
-    names = F.transform(F.split(bare, ","), lambda p: brand_key(p))
+    # Case and white space are normalised once on the whole text rather than on every piece:
+    # after the squeeze, the only outer space a piece can carry is one blank at either end.
+    squeezed = F.regexp_replace(F.lower(bare), r"\s+", " ")
+    names = F.transform(F.split(squeezed, " ?, ?"), lambda p: F.trim(p))
     return F.array_distinct(F.filter(names, lambda p: p != F.lit("")))
 
 
@@ -319,9 +322,10 @@ def ingredient_counts(spark: SparkSession, base_dir: str) -> DataFrame:
 
     A row counts an ingredient once however often its list repeats it. The distinct product count
     is reduced map-side on (ingredient, code) before the per-ingredient count, so a common
-    ingredient such as salt costs one row per partition in the last shuffle.
+    ingredient such as salt costs one row per partition in the last shuffle. The text work runs
+    on at least as many partitions as the session's parallelism, even over a one-row-group file.
     """
-    df = read_products(spark, base_dir).select("code", "ingredients_text")
+    df = spread_for_row_work(read_products(spark, base_dir).select("code", "ingredients_text"))
     names = df.select("code", F.explode(ingredient_names()).alias("ingredient"))
     return names.groupBy("ingredient").agg(F.countDistinct("code").alias("n_products"),
                                            F.count(F.lit(1)).alias("n_rows"))

@@ -6,7 +6,7 @@ import os
 from pyspark.sql import functions as F
 
 from tessera.operators import filters
-from tessera.operators.layout import kept
+from tessera.operators.layout import kept, spread_for_row_work
 from tessera.plans import ratings
 from tests.conftest import dataset
 
@@ -39,3 +39,13 @@ def test_write_by_age_makes_at_most_seven_files_one_per_age(spark, scratch):
     assert 0 < len(files) <= 7
     assert all(r["n_files"] == 1 for r in result)
     assert not [d for d in os.listdir(out) if d.startswith("age=")]
+
+
+def test_spread_for_row_work_only_spreads_narrow_inputs(spark):
+    want = spark.sparkContext.defaultParallelism
+    narrow = spark.range(0, 1000, numPartitions=1)
+    spread = spread_for_row_work(narrow)
+    assert spread.rdd.getNumPartitions() == want
+    assert sorted(r[0] for r in spread.collect()) == list(range(1000))
+    wide = spark.range(0, 1000, numPartitions=want)
+    assert spread_for_row_work(wide) is wide
