@@ -3,13 +3,11 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
 from tessera.llm.bayes import Model, fit, hashed_ngrams, posteriors
 from tessera.llm.common import bounded_sample, documents, is_held_out
@@ -45,19 +43,19 @@ def identify_languages(docs: DataFrame, model: Model) -> DataFrame:
     every text if the model learned from no document. Columns of these names are replaced; all
     others, a column ``lang`` too, are kept as they are.
     """
-    kept = docs.drop("lang_pred", "score")
     learned = docs.sparkSession.sparkContext.broadcast(model)
 
-    def predict(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        classes = [*learned.value.classes, UNKNOWN]
-        for frame in frames:
-            chances = posteriors(learned.value, frame["text"])
-            best = np.where(chances.any(axis=1), chances.argmax(axis=1), len(classes) - 1) if chances.size else \
-                np.full(len(frame), len(classes) - 1)
-            yield frame.assign(lang_pred=[classes[k] for k in best], score=chances.max(axis=1, initial=0.0))
-
-    schema = StructType([*kept.schema, StructField("lang_pred", StringType()), StructField("score", DoubleType())])
-    return kept.mapInPandas(predict, schema)
+    @F.pandas_udf("lang_pred string, score double")
+    def predict(texts: pd.Series) -> pd.DataFrame:
+        chances = posteriors(learned.value, texts)
+        chances = np.column_stack([chances, ~chances.any(axis=1)])  # the last class is unknown
+        best = chances.argmax(axis=1)
+        names = np.array([*learned.value.classes, UNKNOWN], object)
+        return pd.DataFrame({"lang_pred": names[best],
+                             "score": np.where(best == len(names) - 1, 0.0, chances.max(axis=1))})
+
+    return (docs.drop("lang_pred", "score").withColumn("_found", predict("text"))
+            .select("*", "_found.*").drop("_found"))
 
 
 def document_languages(spark: SparkSession, base_dir: str) -> DataFrame:
