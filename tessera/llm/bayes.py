@@ -81,7 +81,8 @@ def posteriors(model: Model, texts: Iterator[str | None], evidence: float | None
     With ``evidence``, a text counts as at most so many independent features. Overlapping n-grams
     repeat one another, so without it nearly every text is all one class.
     """
-    likelihoods = np.zeros((0, len(model.classes)))
+    if not model.classes:
+        return np.zeros((len(list(texts)), 0))
     sizes: list[int] = []
     parts: list[np.ndarray] = []
     owners: list[int] = []
@@ -114,8 +115,6 @@ def posteriors(model: Model, texts: Iterator[str | None], evidence: float | None
     n = np.array(sizes, float)[:, None]
     if evidence is not None:
         likelihoods *= np.minimum(n, evidence) / np.maximum(n, 1)
-    if not model.classes:
-        return likelihoods
     joint = likelihoods + model.log_prior
     weights = np.exp(joint - joint.max(axis=1, keepdims=True))
     return np.where(n > 0, weights / weights.sum(axis=1, keepdims=True), 0.0)

@@ -84,10 +84,10 @@ def _links(max_bits: int):
     """
 
     def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        entry, bits = np.zeros((0, 3), np.int64), np.zeros(0, np.int64)
+        entry, bits = np.zeros((0, 3), np.int64), np.zeros(0, np.uint64)  # numpy counts the bits of unsigned numbers only
         for batch in batches:
             entry = np.concatenate([entry, np.stack([batch.column(k).to_numpy() for k in range(3)], axis=1)])
-            bits = np.concatenate([bits, batch.column(3).to_numpy()])
+            bits = np.concatenate([bits, batch.column(3).to_numpy().view(np.uint64)])
             starts = np.flatnonzero(np.r_[True, (entry[1:] != entry[:-1]).any(axis=1)]) if len(bits) else np.zeros(0, int)
             if len(starts):  # the last entry may go on in the next batch
                 yield _compare(bits[:starts[-1]], starts, max_bits)
@@ -108,7 +108,7 @@ def _compare(bits: np.ndarray, starts: np.ndarray, max_bits: int) -> pa.RecordBa
         label = _near(own, max_bits)
         moved = label != np.arange(size)
         a.append(own[moved]), b.append(own[label[moved]])
-    return pa.RecordBatch.from_arrays([pa.array(np.concatenate(a)), pa.array(np.concatenate(b))], ["a", "b"])
+    return pa.RecordBatch.from_arrays([pa.array(np.concatenate(x).view(np.int64)) for x in (a, b)], ["a", "b"])
 
 
 def near_links(found: DataFrame, entry_rows: int = ENTRY_ROWS) -> DataFrame:
