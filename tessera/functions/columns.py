@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 BRAND_LABELS = (("Chocolate", "Premium"), ("Javvy", "Second"))
 BRAND_LABEL_DEFAULT = "Autre"
 
-_OUTER_SPACE = r"^\s+|\s+$"
+_OUTER_SPACE = r"(?U)^\s+|\s+\z"
 
 
 def col_(c: str | Column) -> Column:
@@ -76,5 +76,15 @@ def split_pieces(c: str | Column, sep: str = ",") -> Column:
 
 def brand_key(c: str | Column) -> Column:
     """Spelling-insensitive brand key: outer space removed, inner runs made one space, case folded."""
-    squeezed = F.regexp_replace(strip_outer(c), r"\s+", " ")
-    return F.lower(squeezed)
+    return case_folded(F.regexp_replace(strip_outer(c), r"(?U)\s+", " "))
+
+
+# Characters that Unicode folds to something other than their lower case, such as the German sharp s.
+_FOLDED = {c: c.casefold() for c in map(chr, range(0x110000)) if not 0xD800 <= ord(c) < 0xE000 and c.casefold() != c.lower()}
+
+
+def case_folded(text: Column) -> Column:
+    """Unicode case folding: texts that differ in case only become equal."""
+    special = F.create_map(*[F.lit(x) for pair in _FOLDED.items() for x in pair])
+    each = F.transform(F.split(text, ""), lambda c: F.coalesce(F.try_element_at(special, c), F.lower(c)))
+    return F.when(text.rlike(r"^\p{ASCII}*\z"), F.lower(text)).otherwise(F.array_join(each, ""))

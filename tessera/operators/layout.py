@@ -13,21 +13,6 @@ def rebalance(df: DataFrame, n: int = 200) -> DataFrame:
     return df.repartition(n)
 
 
-def spread_for_row_work(df: DataFrame) -> DataFrame:
-    """Spread a narrow input over the session's parallelism before costly per-row work.
-
-    A Parquet file is split only at row-group boundaries, so a file written as one large row
-    group is read by one task, and so is every per-row step fused with the scan. When the input
-    has fewer partitions than the session's default parallelism, the rows are spread round-robin
-    over that many; a large input already has more partitions and is returned unchanged, with no
-    shuffle added.
-    """
-    want = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= want:
-        return df
-    return df.repartition(want)
-
-
 @contextmanager
 def kept(df: DataFrame, level: StorageLevel = StorageLevel.MEMORY_AND_DISK):
     """Keep ``df`` for reuse by several queries inside the block, then release it.

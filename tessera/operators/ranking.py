@@ -4,11 +4,10 @@ A plain ``Window.partitionBy(g)`` sends each group to one task and ``Window.orde
 partition sends the whole table to one task. Both are fine for small groups and fatal when one
 group holds a large share of the rows. The functions here:
 
-* measure the largest group first and use the plain window only when every group fits a task;
-* otherwise range-partition on the full sort key (group columns, then the ordering), which
-  splits a hot group across many tasks, number the rows inside each sorted partition, and add
-  the number of the group's rows held by earlier partitions. The per-partition counts table has
-  at most (groups + partitions) rows, so the offsets are cheap to compute.
+* range-partition on the full sort key (group columns, then the ordering), which splits a hot
+  group across many tasks, and number the rows inside each sorted partition;
+* add the number of the group's rows held by earlier partitions. The per-partition counts table
+  has at most (groups + partitions) rows, so the offsets are cheap to compute.
 
 The tagged, range-partitioned frame is checkpointed to the shared checkpoint folder before it
 is used twice, so partition ids and positions cannot change between the counting pass and the
@@ -22,9 +21,6 @@ from pyspark.sql import functions as F
 
 from tessera.session import checkpoint_root
 
-# Largest group, in rows, that one window task may sort on its own.
-DEFAULT_ROWS_PER_TASK = 5_000_000
-
 _PID, _POS, _FIRST, _N, _BEFORE = "_rk_pid", "_rk_pos", "_rk_first", "_rk_n", "_rk_before"
 
 
@@ -89,44 +85,27 @@ def global_row_number(df: DataFrame, order: list[Column], out: str = "row_num",
     return numbered.withColumn(out, (F.col(_BEFORE) + F.col(_POS) + 1).cast("long")).drop(_PID, _POS, _BEFORE)
 
 
-def max_group_rows(df: DataFrame, group_cols: list[str]) -> int:
-    """Rows in the largest group (one small aggregate, combined map-side)."""
-    sizes = df.groupBy(*group_cols).agg(F.count(F.lit(1)).alias("_n"))
-    top = sizes.agg(F.max("_n")).first()[0]
-    return int(top or 0)
-
-
 def dense_rank_within(df: DataFrame, group_cols: list[str], value: Column, out: str,
-                      descending: bool = False, rows_per_task: int = DEFAULT_ROWS_PER_TASK,
+                      descending: bool = False, few_values: bool = False,
                       num_partitions: int | None = None) -> DataFrame:
     """Dense rank of ``value`` within each group (null groups form one group).
 
-    Ascending ranks put null values first, descending ranks put them last, as SQL does.
-    When a group is larger than ``rows_per_task``, the rank is computed on the distinct
-    (group, value) pairs, which Spark reduces map-side: they are numbered by range (see the
-    module notes), so no group needs to fit one task, and joined back null-safely.
+    Ascending ranks put null values first, descending ranks put them last, as SQL does. The rank is
+    computed on the distinct (group, value) pairs, which Spark reduces map-side, and joined back
+    null-safely. Pairs are numbered by range (see the module notes), so no group needs to fit one
+    task. ``few_values`` says that a group has few distinct values by nature, such as ratings of an
+    age, or that only the first ranks are kept; a plain window over the pairs then does.
     """
-    vorder = value.desc_nulls_last() if descending else value.asc_nulls_first()
-    if max_group_rows(df, group_cols) <= rows_per_task:
-        # Every group fits one task: a single shuffle on the group keys.
-        w = Window.partitionBy(*group_cols).orderBy(vorder)
-        return df.withColumn(out, F.dense_rank().over(w).cast("int"))
     vname = "_rk_value"
     pairs = df.select(*[F.col(c) for c in group_cols], value.alias(vname)).distinct()
     vorder = F.col(vname).desc_nulls_last() if descending else F.col(vname).asc_nulls_first()
-    ranked = _row_number_by_range(pairs, group_cols, vorder, out, num_partitions)
+    if few_values:
+        ranked = pairs.withColumn(out, F.dense_rank().over(Window.partitionBy(*group_cols).orderBy(vorder)))
+    else:
+        ranked = _row_number_by_range(pairs, group_cols, vorder, out, num_partitions)
     return _join_back(df, ranked, group_cols, value, vname, out)
 
 
-def row_number_within(df: DataFrame, group_cols: list[str], order: list[Column], out: str,
-                      rows_per_task: int = DEFAULT_ROWS_PER_TASK,
-                      num_partitions: int | None = None) -> DataFrame:
-    """Row number inside each group in ``order``; ties get distinct numbers in any order."""
-    if max_group_rows(df, group_cols) <= rows_per_task:
-        return df.withColumn(out, F.row_number().over(Window.partitionBy(*group_cols).orderBy(*order)))
-    return _row_number_by_range(df, group_cols, order, out, num_partitions)
-
-
 def _row_number_by_range(df: DataFrame, group_cols: list[str], order, out: str,
                          num_partitions: int | None) -> DataFrame:
     order = order if isinstance(order, list) else [order]

@@ -13,13 +13,13 @@ import datetime as _dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.functions.columns import (brand_category as brand_label, brand_key, code_number,
+from tessera.functions.columns import (BRAND_LABEL_DEFAULT, BRAND_LABELS, brand_category as brand_label, brand_key, code_number,
                                        run_date, split_pieces, strip_outer)
 from tessera.operators import aggregates, approx, explore, filters, ranking
 from tessera.operators.current import exact_dedup
-from tessera.operators.layout import kept, spread_for_row_work
+from tessera.operators.layout import kept
 from tessera.operators.views import sql_view
-from tessera.plans.common import run_date_setting, schema_report_sql, table_for
+from tessera.plans.common import run_date_setting, schema_report_sql, new_table
 from tessera.session import work_dir
 from tessera.sources.current_table import merge_into
 from tessera.sources import delimited
@@ -141,10 +141,10 @@ def brand_avg_code(spark: SparkSession, base_dir: str) -> DataFrame:
 BRAND_AVG_CODE_SQL = f"SELECT brands, avg({CODE_NUMBER_SQL}) AS moyenne FROM products GROUP BY brands"
 
 
-def brand_code_dense_rank(spark: SparkSession, base_dir: str, rows_per_task: int = ranking.DEFAULT_ROWS_PER_TASK) -> DataFrame:
+def brand_code_dense_rank(spark: SparkSession, base_dir: str) -> DataFrame:
     """Gapless ascending rank of the numeric code within each brand."""
     df = read_products(spark, base_dir).select("code", "brands")
-    ranked = ranking.dense_rank_within(df, ["brands"], code_number("code"), "rank", rows_per_task=rows_per_task)
+    ranked = ranking.dense_rank_within(df, ["brands"], code_number("code"), "rank")
     return ranked.select("code", "brands", "rank")
 
 
@@ -295,21 +295,19 @@ BRAND_TOKEN_COUNTS_SQL = (f"SELECT brand, count(*) AS n_rows, count(DISTINCT cod
                           f"SELECT code, unnest({_pieces_sql('brands')}) AS brand FROM products) GROUP BY brand")
 
 
-# Nesting depth of parenthesised notes removed from ingredient lists.
-NOTE_DEPTH = 4
-
-
 def ingredient_names(c: str = "ingredients_text"):
     """Ingredient list text to distinct ingredient names.
 
     Parenthesised notes (shares such as ``(58%)``, sub-lists) are removed first, innermost first,
-    so commas inside them do not split; notes nested up to ``NOTE_DEPTH`` deep go entirely. The rest
+    so commas inside them do not split, however deep they are nested. The rest
     is split on commas, and each piece has its outer white space removed, inner runs made one space
     and case lowered. Empty pieces are dropped.
     """
-    bare = F.col(c)
-    for _ in range(NOTE_DEPTH):
-        bare = F.regexp_replace(bare, r"\([^()]*\)", "")
+    # A text has no deeper notes than opening brackets; passes after the last note cost nothing.
+    text = F.col(c)
+    brackets = F.char_length(text) - F.char_length(F.replace(text, F.lit("(")))
+    bare = F.aggregate(F.sequence(F.lit(0), brackets), text, lambda rest, _: F.when(
+        rest.contains("("), F.regexp_replace(rest, r"\([^()]*\)", "")).otherwise(rest))
     # Case and white space are normalised once on the whole text rather than on every piece:
     # after the squeeze, the only outer space a piece can carry is one blank at either end.
     squeezed = F.regexp_replace(F.lower(bare), r"\s+", " ")
@@ -322,18 +320,18 @@ def ingredient_counts(spark: SparkSession, base_dir: str) -> DataFrame:
 
     A row counts an ingredient once however often its list repeats it. The distinct product count
     is reduced map-side on (ingredient, code) before the per-ingredient count, so a common
-    ingredient such as salt costs one row per partition in the last shuffle. The text work runs
-    on at least as many partitions as the session's parallelism, even over a one-row-group file.
+    ingredient such as salt costs one row per partition in the last shuffle.
     """
-    df = spread_for_row_work(read_products(spark, base_dir).select("code", "ingredients_text"))
+    df = read_products(spark, base_dir).select("code", "ingredients_text")
     names = df.select("code", F.explode(ingredient_names()).alias("ingredient"))
     return names.groupBy("ingredient").agg(F.countDistinct("code").alias("n_products"),
                                            F.count(F.lit(1)).alias("n_rows"))
 
 
-def _bare_ingredients_sql() -> str:
+def _bare_ingredients_sql(deepest: int = 8) -> str:
+    """The text without notes, for notes up to ``deepest`` deep: this SQL has no loop per row."""
     text = "ingredients_text"
-    for _ in range(NOTE_DEPTH):
+    for _ in range(deepest):
         text = f"regexp_replace({text}, '\\([^()]*\\)', '', 'g')"
     return text
 
@@ -414,13 +412,13 @@ GRADE_BY_CATEGORY_SQL = (
 
 def category_caffeine_profile(spark: SparkSession, base_dir: str) -> DataFrame:
     """Caffeine reporting, mean, maximum and count above 50 per category tag."""
-    df = read_products(spark, base_dir).select("categories", "caffeine_100g")
+    df = read_products(spark, base_dir).select("categories", "caffeine_100g").where("caffeine_100g is not null")
     tags = df.select(F.explode(split_pieces("categories")).alias("category"), "caffeine_100g")
     caf = F.col("caffeine_100g")
     prof = tags.groupBy("category").agg(
         F.count(caf).alias("n_with_caffeine"), F.avg(caf).alias("avg_caffeine"),
         F.max(caf).alias("max_caffeine"), F.count(F.when(caf > 50.0, 1)).alias("n_above_50"))
-    return prof.where(F.col("n_with_caffeine") > 0)
+    return prof
 
 
 CATEGORY_CAFFEINE_PROFILE_SQL = (
@@ -431,12 +429,12 @@ CATEGORY_CAFFEINE_PROFILE_SQL = (
 )
 
 
-def brand_caffeine_top3(spark: SparkSession, base_dir: str, rows_per_task: int = ranking.DEFAULT_ROWS_PER_TASK) -> DataFrame:
+def brand_caffeine_top3(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per brand, the rows holding its three highest caffeine values (ties kept)."""
     df = (read_products(spark, base_dir).select("brands", "code", "caffeine_100g")
           .where(F.col("brands").isNotNull() & F.col("caffeine_100g").isNotNull()))
     ranked = ranking.dense_rank_within(df, ["brands"], F.col("caffeine_100g"), "caffeine_rank",
-                                       descending=True, rows_per_task=rows_per_task)
+                                       descending=True, few_values=True)
     return ranked.where(F.col("caffeine_rank") <= 3)
 
 
@@ -447,6 +445,29 @@ BRAND_CAFFEINE_TOP3_SQL = (
 )
 
 
+def brand_current_category_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Products per brand category in the current catalogue: each code once, by its latest version.
+
+    If versions tie, the first of Premium, Second and Autre among them counts.
+    """
+    order = [label for _, label in BRAND_LABELS] + [BRAND_LABEL_DEFAULT]
+    place = F.array_position(F.lit(order), brand_label("brands"))
+    latest = (read_products(spark, base_dir).select("code", "brands", "last_modified_t")
+              .groupBy("code").agg(F.max(F.struct("last_modified_t", (-place).alias("place"))).alias("latest")))
+    return (latest.groupBy(F.element_at(F.lit(order), -F.col("latest.place").cast("int")).alias("brand_category"))
+            .agg(F.count(F.lit(1)).alias("n_codes")))
+
+
+BRAND_CURRENT_CATEGORY_COUNTS_SQL = """
+SELECT brand_category, count(*) AS n_codes FROM (
+  SELECT code, CASE min(place) WHEN 1 THEN 'Premium' WHEN 2 THEN 'Second' ELSE 'Autre' END AS brand_category FROM (
+    SELECT code, CASE brands WHEN 'Chocolate' THEN 1 WHEN 'Javvy' THEN 2 ELSE 3 END AS place,
+           last_modified_t = max(last_modified_t) OVER (PARTITION BY code) AS latest FROM products)
+  WHERE latest GROUP BY code)
+GROUP BY brand_category
+"""
+
+
 # ---------------------------------------------------------------- approximate answers
 
 def approx_distinct_brands(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -474,16 +495,16 @@ QUANTITY_UNITS = {
     "mg": ("g", "0.001"), "g": ("g", "1"), "kg": ("g", "1000"),
     "ml": ("ml", "1"), "cl": ("ml", "10"), "dl": ("ml", "100"), "l": ("ml", "1000"),
 }
-# An optional "N x" pack count, an amount with up to three decimals (point or comma) and a unit.
-QUANTITY_PATTERN = r"(?i)^\s*(?:([0-9]+)\s*x\s*)?([0-9]+(?:[.,][0-9]{1,3})?)\s*(mg|g|kg|ml|cl|dl|l)\s*$"
+# An optional "N x" pack count, an amount with decimals after a point or comma and a unit.
+QUANTITY_PATTERN = r"(?i)^\s*(?:([0-9]+)\s*x\s*)?([0-9]+(?:[.,][0-9]+)?)\s*(mg|g|kg|ml|cl|dl|l)\s*$"
 
 
 def quantity_normalized(spark: SparkSession, base_dir: str) -> DataFrame:
     """Pack sizes typed as text ('250 ml', '6 x 33 cl', '1,5 L') in grams or millilitres.
 
     Per catalogue row: the pack count (1 when not given), the amount of one unit and the whole
-    pack in the base unit, and that unit. Text in no known form gives nulls. The arithmetic is
-    exact (decimals) and converted to double at the end; everything is a per-row projection.
+    pack in the base unit, and that unit. Text in no known form gives nulls. Amounts are
+    doubles; everything is a per-row projection.
     """
     q = F.col("quantity")
     df = read_products(spark, base_dir).select("code", "quantity")
@@ -493,15 +514,15 @@ def quantity_normalized(spark: SparkSession, base_dir: str) -> DataFrame:
                        F.regexp_replace(F.regexp_extract(q, QUANTITY_PATTERN, 2), ",", ".").alias("_amount"),
                        F.lower(F.regexp_extract(q, QUANTITY_PATTERN, 3)).alias("_unit"))
     unit = F.col("_unit")
-    base, factor = F.lit(None).cast("string"), F.lit(None).cast("decimal(7,3)")
+    base, factor = F.lit(None).cast("string"), F.lit(None).cast("double")
     for name, (b, f) in QUANTITY_UNITS.items():
         base = F.when(unit == name, F.lit(b)).otherwise(base)
-        factor = F.when(unit == name, F.lit(f).cast("decimal(7,3)")).otherwise(factor)
-    count = F.when(F.col("_count") == "", F.lit(1)).otherwise(F.col("_count").try_cast("int"))
-    each = (F.col("_amount").try_cast("decimal(20,3)") * factor).cast("decimal(26,6)")
+        factor = F.when(unit == name, F.lit(float(f))).otherwise(factor)
+    count = F.when(F.col("_count") == "", F.lit(1).cast("bigint")).otherwise(F.col("_count").try_cast("bigint"))
+    each = F.col("_amount").try_cast("double") * factor
     sized = parsed.select("code", "quantity", "_ok", count.alias("_n"), each.alias("_each"), base.alias("_base"))
     matched = F.col("_ok")
-    total = (F.col("_n").cast("decimal(10,0)") * F.col("_each")).cast("decimal(36,6)")
+    total = F.col("_n") * F.col("_each")
     return sized.select("code", "quantity",
                         F.when(matched, F.col("_n")).alias("pack_count"),
                         F.when(matched, F.col("_each")).cast("double").alias("unit_amount"),
@@ -517,15 +538,14 @@ def _quantity_sql() -> str:
 
     unit = f"lower({part(3)})"
     base = " ".join(f"WHEN {unit} = '{n}' THEN '{b}'" for n, (b, _) in QUANTITY_UNITS.items())
-    factor = " ".join(f"WHEN {unit} = '{n}' THEN CAST({f} AS DECIMAL(7,3))" for n, (_, f) in QUANTITY_UNITS.items())
-    count = f"CASE WHEN {part(1)} = '' THEN 1 ELSE TRY_CAST({part(1)} AS INTEGER) END"
-    each = (f"CAST(TRY_CAST(replace({part(2)}, ',', '.') AS DECIMAL(20,3)) * (CASE {factor} END) "
-            "AS DECIMAL(26,6))")
+    factor = " ".join(f"WHEN {unit} = '{n}' THEN CAST({f} AS DOUBLE)" for n, (_, f) in QUANTITY_UNITS.items())
+    count = f"CASE WHEN {part(1)} = '' THEN 1 ELSE TRY_CAST({part(1)} AS BIGINT) END"
+    each = f"TRY_CAST(replace({part(2)}, ',', '.') AS DOUBLE) * (CASE {factor} END)"
     matched = f"regexp_matches(quantity, '{pat}')"
     return (f"SELECT code, quantity, CASE WHEN {matched} THEN {count} END AS pack_count, "
             f"CAST(CASE WHEN {matched} THEN {each} END AS DOUBLE) AS unit_amount, "
             f"CASE WHEN {matched} THEN (CASE {base} END) END AS base_unit, "
-            f"CAST(CASE WHEN {matched} THEN CAST(CAST({count} AS DECIMAL(10,0)) * {each} AS DECIMAL(36,6)) END "
+            f"CAST(CASE WHEN {matched} THEN ({count}) * ({each}) END "
             "AS DOUBLE) AS total_amount FROM products")
 
 
@@ -543,7 +563,7 @@ def catalogue_current_upsert(spark: SparkSession, base_dir: str, table_dir: str
     A later ``last_modified_t`` replaces, an earlier one never does; exact repeats count once,
     and rerunning with the same records leaves the state unchanged.
     """
-    target = table_dir or table_for(spark, "catalogue_current", base_dir)
+    target = table_dir or new_table(spark, "catalogue_current")
     return merge_into(spark, target, read_products(spark, base_dir), PRODUCT_KEY, "last_modified_t")
 
 

@@ -38,7 +38,7 @@ def classified_feed(lines: DataFrame) -> DataFrame:
                          when=F.col("_kind") == drops.CATALOGUE, prefix="c_")
     both = drops.classify(cat, drops.RATINGS, carry=("_kind", "c_status"),
                           when=F.col("_kind") == drops.RATINGS, prefix="r_")
-    other = F.when(F.regexp_replace("line", "\r$", "") == "", "blank").otherwise("bad")
+    other = F.when(drops.chop_cr(F.col("line")) == "", "blank").otherwise("bad")
     status = F.coalesce(F.col("c_status"), F.col("r_status"), other)
     return both.select("source_file", "line_no", status.alias("status"))
 

@@ -16,7 +16,7 @@ from tessera.functions.columns import strip_outer
 from tessera.operators import aggregates, approx, explore, filters, ranking
 from tessera.operators.current import latest_per_key
 from tessera.operators.layout import keyed_write, rebalance
-from tessera.plans.common import schema_report_sql, table_for
+from tessera.plans.common import schema_report_sql, new_table
 from tessera.session import work_dir
 from tessera.sources.current_table import merge_into
 from tessera.sources import delimited
@@ -122,10 +122,10 @@ def age_avg_overall(spark: SparkSession, base_dir: str) -> DataFrame:
 AGE_AVG_OVERALL_SQL = "SELECT age, avg(overall) AS moyenne FROM players GROUP BY age"
 
 
-def age_overall_dense_rank(spark: SparkSession, base_dir: str, rows_per_task: int = ranking.DEFAULT_ROWS_PER_TASK) -> DataFrame:
+def age_overall_dense_rank(spark: SparkSession, base_dir: str) -> DataFrame:
     """Gapless ascending rank of overall within each age."""
     df = read_players(spark, base_dir).select("player_id", "edition", "name", "age", "overall")
-    return ranking.dense_rank_within(df, ["age"], F.col("overall"), "overall_rank", rows_per_task=rows_per_task)
+    return ranking.dense_rank_within(df, ["age"], F.col("overall"), "overall_rank", few_values=True)
 
 
 AGE_OVERALL_DENSE_RANK_SQL = (
@@ -263,14 +263,14 @@ CLUB_COLUMNS = ["club", "overall"]
 def club_strength(spark: SparkSession, base_dir: str) -> DataFrame:
     """Clubs ranked within each edition by the mean current rating of their players.
 
-    The rank runs over the per-club aggregate (one row per club and edition), through the
-    size-checked dense rank, so even an edition with a huge number of clubs is split.
+    Current ratings have one row per player and edition, so rows are players. The rank runs over the
+    per-club aggregate, of which an edition has few rows by nature.
     """
     cur = current_ratings(read_players(spark, base_dir), CLUB_COLUMNS).where(F.col("club").isNotNull())
     clubs = cur.groupBy("edition", "club").agg(
-        F.countDistinct("player_id").alias("n_players"), F.avg("overall").alias("avg_overall"),
+        F.count(F.lit(1)).alias("n_players"), F.avg("overall").alias("avg_overall"),
         F.max("overall").alias("best_overall"))
-    return ranking.dense_rank_within(clubs, ["edition"], F.col("avg_overall"), "club_rank", descending=True)
+    return ranking.dense_rank_within(clubs, ["edition"], F.col("avg_overall"), "club_rank", descending=True, few_values=True)
 
 
 CLUB_STRENGTH_SQL = (
@@ -435,7 +435,7 @@ def ratings_current_upsert(spark: SparkSession, base_dir: str, table_dir: str |
 
     A later ``updated_at`` replaces, an earlier one never does; reruns change nothing.
     """
-    target = table_dir or table_for(spark, "ratings_current", base_dir)
+    target = table_dir or new_table(spark, "ratings_current")
     return merge_into(spark, target, read_players(spark, base_dir), PLAYER_KEY, "updated_at")
 
 
@@ -468,12 +468,12 @@ RATING_PROGRESSION_SQL = (
 def ratings_corrections(spark: SparkSession, base_dir: str) -> DataFrame:
     """(player, edition) pairs published in more than one version, with when and whether the rating moved.
 
-    Exact repeats are one version. Both steps are map-side-combined aggregates.
+    Exact repeats are one version, and a missing rating is a value like any other. Both steps are map-side-combined aggregates.
     """
     versions = read_players(spark, base_dir).distinct()
     per_key = versions.groupBy(*PLAYER_KEY).agg(
         F.count(F.lit(1)).alias("n_versions"), F.min("updated_at").alias("first_published"),
-        F.max("updated_at").alias("last_published"), F.countDistinct("overall").alias("_ratings"))
+        F.max("updated_at").alias("last_published"), F.countDistinct(F.struct("overall")).alias("_ratings"))
     return (per_key.where(F.col("n_versions") > 1)
                    .select(*PLAYER_KEY, "n_versions", "first_published", "last_published",
                            (F.col("_ratings") > 1).alias("overall_changed")))
@@ -481,6 +481,6 @@ def ratings_corrections(spark: SparkSession, base_dir: str) -> DataFrame:
 
 RATINGS_CORRECTIONS_SQL = (
     "SELECT player_id, edition, count(*) AS n_versions, min(updated_at) AS first_published, "
-    "max(updated_at) AS last_published, count(DISTINCT overall) > 1 AS overall_changed "
+    "max(updated_at) AS last_published, count(DISTINCT coalesce(overall, -1)) > 1 AS overall_changed "
     "FROM (SELECT DISTINCT * FROM players) GROUP BY player_id, edition HAVING count(*) > 1"
 )

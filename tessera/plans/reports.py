@@ -108,7 +108,7 @@ def ratings_reports(df: DataFrame, source: DataFrame | None = None) -> dict[str,
                                  .select("pos", "age", "name", "player_id", "edition"),
         "age_avg_overall": aggregates.group_avg(df, "age", "overall", "moyenne"),
         "age_overall_rank": ranking.dense_rank_within(df.select("player_id", "edition", "name", "age", "overall"),
-                                                      ["age"], F.col("overall"), "overall_rank"),
+                                                      ["age"], F.col("overall"), "overall_rank", few_values=True),
         "photo_tokens": df.select("player_id", "edition", "name", F.explode(photo_pieces()).alias("token")),
         "at_max_overall": filters.rows_at_max(df, "overall", 3, by_name).select("name", "overall"),
         "at_min_overall": filters.rows_at_min(df, "overall").select("overall", F.col("name").alias("nbr")),

@@ -5,14 +5,15 @@ named ``.csv``, so the separator never comes from the extension) and either infe
 costs an extra pass and may turn identifiers into numbers, or takes a schema.
 
 ``write_delimited`` / ``read_back`` form an exact round trip: quotes are escaped by doubling,
-outer spaces are kept, null is written as ``\\N`` so it stays distinct from the empty string,
-and timestamps carry their UTC offset. Writing uses overwrite mode, so a rerun replaces the
+outer spaces are kept, null is written as ``\\N`` so it stays distinct from the empty string
+(text that starts with a backslash gets another one in front, so it is never taken for null), and timestamps carry their UTC offset. Writing uses overwrite mode, so a rerun replaces the
 earlier copy instead of adding to it.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 NULL_TOKEN = "\\N"
@@ -51,7 +52,9 @@ def tsv_scan(spark: SparkSession, path: str, schema=None, **options) -> DataFram
 
 def write_delimited(df: DataFrame, path: str, sep: str = ",", mode: str = "overwrite") -> None:
     """Write ``df`` as headed delimited text that ``read_back`` restores value for value."""
-    writer = df.write.mode(mode).option("sep", sep)
+    marked = df.select([F.when(F.col(f"`{c}`").startswith("\\"), F.concat(F.lit("\\"), F.col(f"`{c}`")))
+                        .otherwise(F.col(f"`{c}`")).alias(c) if kind == "string" else F.col(f"`{c}`") for c, kind in df.dtypes])
+    writer = marked.write.mode(mode).option("sep", sep)
     for k, v in ROUND_TRIP_OPTIONS.items():
         writer = writer.option(k, v)
     writer = (writer.option("ignoreLeadingWhiteSpace", "false")
@@ -69,4 +72,6 @@ def read_back(spark: SparkSession, path: str, schema: StructType, sep: str = ","
     reader = spark.read.schema(schema).option("sep", sep).option("multiLine", "true").option("mode", "FAILFAST")
     for k, v in ROUND_TRIP_OPTIONS.items():
         reader = reader.option(k, v)
-    return reader.csv(path)
+    df = reader.csv(path)
+    return df.select([F.regexp_replace(F.col(f"`{c}`"), r"^\\", "").alias(c) if kind == "string" else F.col(f"`{c}`")
+                      for c, kind in df.dtypes])

@@ -25,6 +25,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tessera.operators.layout import kept
+from tessera.session import checkpoint_root
 
 CATALOGUE = "catalogue"
 RATINGS = "ratings"
@@ -41,13 +42,12 @@ RATINGS_FIELDS = (
     ("club", "club", "string"), ("value", "value", "string"),
 )
 
-_DECIMAL = r"^(?=.*[0-9])[0-9]*\.?[0-9]*$"
-_INTEGER = r"^[+-]?[0-9]+$"
-# One comma-separated field: wholly quoted (doubled quotes inside), or unquoted without quotes.
-_CSV_FIELD = r'(?:"(?:[^"]|"")*+"|[^,"]*+)'
-_CSV_LINE = rf"^{_CSV_FIELD}(?:,{_CSV_FIELD})*+$"
-# A comma followed by an even number of quotes up to the end is outside any quoted field.
-_CSV_SPLIT = r',(?=(?:[^"]*"[^"]*")*[^"]*$)'
+_DECIMAL = r"^(?=.*[0-9])[0-9]*\.?[0-9]*\z"
+_INTEGER = r"^[+-]?[0-9]+\z"
+# Each comma-separated field after its comma: wholly quoted (doubled quotes inside), or up to the
+# next comma, where a quote is ordinary text. Possessive, so long fields need no backtracking.
+_CSV_FIELD = r',("(?:[^"]|"")*+"(?=,|\z)|[^,]*+)'
+_CSV_QUOTED = r'^"(?:[^"]|"")*+"\z'
 
 QUARANTINE_COLUMNS = ("source_file", "line_no", "line", "reason")
 QUARANTINE_SCHEMA = "source_file string, line_no bigint, line string, reason string"
@@ -59,20 +59,24 @@ def kind_of(file_name: Column) -> Column:
              .when(file_name.startswith("drops/ratings/"), F.lit(RATINGS)))
 
 
-def _chop_cr(c: Column) -> Column:
-    return F.regexp_replace(c, "\r$", "")
+def chop_cr(c: Column) -> Column:
+    return F.regexp_replace(c, r"\r\z", "")
 
 
 def _header_names(header: Column, sep: str, lower: bool) -> Column:
-    text = F.regexp_replace(_chop_cr(header), "^\\x{FEFF}", "")
-    names = F.split(text, sep if sep != "," else _CSV_SPLIT, -1)
-    names = F.transform(names, lambda n: F.regexp_replace(n, '^"(.*)"$', "$1"))
+    text = F.regexp_replace(chop_cr(header), "^\\x{FEFF}", "")
+    names = csv_fields(text) if sep == "," else F.split(text, sep, -1)
     return F.transform(names, F.lower) if lower else names
 
 
+def csv_fields(line: Column) -> Column:
+    """Fields of a comma-separated line; only wholly quoted ones lose their quotes."""
+    return F.transform(F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_CSV_FIELD), 1), _unquote)
+
+
 def _unquote(field: Column) -> Column:
-    inner = F.regexp_replace(F.regexp_extract(field, r'^"(.*)"$', 1), '""', '"')
-    return F.when(field.rlike(r'^"(.*)"$'), inner).otherwise(field)
+    inner = F.replace(F.substring(field, F.lit(2), F.char_length(field) - 2), F.lit('""'), F.lit('"'))
+    return F.when(field.rlike(_CSV_QUOTED), inner).otherwise(field)
 
 
 def _typed(raw: Column, type_name: str) -> tuple[Column, Column]:
@@ -102,27 +106,25 @@ def classify(lines: DataFrame, kind: str, carry: tuple[str, ...] = (), when: Col
     spec = CATALOGUE_FIELDS if kind == CATALOGUE else RATINGS_FIELDS
     sep = "\t" if kind == CATALOGUE else ","
     keep = [F.col("source_file"), F.col("line_no"), F.col("line"), *[F.col(c) for c in carry]]
-    text = _chop_cr(F.col("line"))
+    text = chop_cr(F.col("line"))
     if when is not None:
         text = F.when(when, text)
     if kind == CATALOGUE:
         fields = F.split(F.col("_text"), "\t", -1)
-        well_quoted = F.lit(True)
     else:
-        fields = F.transform(F.split(F.col("_text"), _CSV_SPLIT, -1), _unquote)
-        well_quoted = F.col("_text").rlike(_CSV_LINE)
+        fields = csv_fields(F.col("_text"))
     header = F.col("header") if when is None else F.when(when, F.col("header"))
     split = (lines.select(*keep, text.alias("_text"), _header_names(header, sep, lower=(kind == RATINGS)).alias("_names"))
-                  .select(*keep, "_text", "_names", fields.alias("_fields"), well_quoted.alias("_quoted")))
+                  .select(*keep, "_text", "_names", fields.alias("_fields")))
     positions = [F.array_position(F.col("_names"), h).cast("int").alias(f"_pos_{out}") for h, out, _ in spec]
-    located = split.select(*keep, "_text", "_fields", "_quoted", *positions)
+    located = split.select(*keep, "_text", "_fields", *positions)
     raws = [F.when(F.col(f"_pos_{out}") > 0,
                    F.try_element_at(F.col("_fields"), F.greatest(F.col(f"_pos_{out}"), F.lit(1))))
             .alias(f"_raw_{out}") for _, out, _ in spec]
     header_ok = F.lit(True)
     for _, out, _ in spec:
         header_ok = header_ok & (F.col(f"_pos_{out}") > 0)
-    shaped = F.col("_quoted") & (F.size(F.col("_fields")) == len(spec))
+    shaped = F.size(F.col("_fields")) == len(spec)
     raw = located.select(*keep, "_text", header_ok.alias("_header_ok"), shaped.alias("_shaped"), *raws)
     typed, bad = [], []
     for _, out, type_name in spec:
@@ -186,13 +188,16 @@ def number_lines(raw: DataFrame, root: str) -> DataFrame:
 
     ``raw`` has ``value`` and ``_metadata``. Inside a task, lines of one file block are read in
     order, so their ``monotonically_increasing_id`` values are consecutive; a line's number is its
-    offset from the block's first line plus the lines of the file's earlier blocks. The scan is
-    deterministic (same blocks, same order), so the counting pass and the numbering pass agree.
-    The per-block table has one row per block.
+    offset from the block's first line plus the lines of the file's earlier blocks. How files are cut
+    into blocks can change from one scan to the next, as when executors come and go, so the tagged
+    lines are checkpointed: counting and numbering see the same blocks. The per-block table has one
+    row per block.
     """
     tagged = raw.select(F.col("value").alias("line"), F.col("_metadata.file_path").alias("_file"),
                         F.col("_metadata.file_block_start").alias("_block"),
                         F.monotonically_increasing_id().alias("_mid"))
+    checkpoint_root(raw.sparkSession)
+    tagged = tagged.checkpoint()
     blocks = tagged.groupBy("_file", "_block").agg(F.min("_mid").alias("_first"), F.count(F.lit(1)).alias("_n"))
     earlier = Window.partitionBy("_file").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
     blocks = blocks.select(F.col("_file").alias("_bfile"), F.col("_block").alias("_bblock"),

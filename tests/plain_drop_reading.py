@@ -9,22 +9,19 @@ CAT_HEADER = ["code", "product_name", "brands", "caffeine_100g", "created_t", "e
 RAT_HEADER = ["id", "name", "age", "photo", "nationality", "overall", "club", "value"]
 DECIMAL = re.compile(r"(?=.*[0-9])[0-9]*\.?[0-9]*")
 INTEGER = re.compile(r"[+-]?[0-9]+")
-QUOTED_FIELD = re.compile(r'"(?:[^"]|"")*"|[^,"]*')
+QUOTED_FIELD = re.compile(r'"((?:[^"]|"")*+)"(?=,|\Z)')
 
 
 def _csv_fields(text: str):
-    """Fields of a comma-separated line, or None when its quoting is malformed."""
+    """Fields of a comma-separated line; a quote in a field that isn't wholly quoted is text."""
     pos, fields = 0, []
     while True:
         m = QUOTED_FIELD.match(text, pos)
-        field = m.group(0)
-        fields.append(field[1:-1].replace('""', '"') if field.startswith('"') else field)
-        pos = m.end()
-        if pos == len(text):
+        end = m.end() if m else (text + ",").index(",", pos)
+        fields.append(m[1].replace('""', '"') if m else text[pos:end])
+        if end == len(text):
             return fields
-        if text[pos] != ",":
-            return None
-        pos += 1
+        pos = end + 1
 
 
 def classify(kind: str, header: str, line: str):
@@ -48,7 +45,7 @@ def classify(kind: str, header: str, line: str):
         spec = [("id", "player_id", int), ("name", "name", str), ("age", "age", int), ("photo", "photo", str),
                 ("nationality", "nationality", str), ("overall", "overall", int), ("club", "club", str),
                 ("value", "value", str)]
-        if fields is None or len(fields) != 8:
+        if len(fields) != 8:
             return "bad", None
     out = {}
     for hname, col, typ in spec:

@@ -1,11 +1,11 @@
 import datetime as dt
 import re
-from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
 
 from tessera.plans import catalogue as cat
+from tessera.functions.columns import brand_key
 from tests.conftest import assert_same, dataset, duck
 
 ORACLE = [
@@ -45,15 +45,6 @@ def test_matches_sql(spark, folder, job, sql, ordered):
     assert_same(job(spark, base), duck(base), sql, ordered=ordered)
 
 
-@pytest.mark.parametrize("rows_per_task", [0, 50])
-def test_ranks_split_hot_groups_and_still_match_sql(spark, rows_per_task):
-    # A tiny per-task budget forces the pair and range-numbering paths on real data.
-    base = dataset("odd")
-    con = duck(base)
-    assert_same(cat.brand_code_dense_rank(spark, base, rows_per_task=rows_per_task), con, cat.BRAND_CODE_DENSE_RANK_SQL)
-    assert_same(cat.brand_caffeine_top3(spark, base, rows_per_task=rows_per_task), con, cat.BRAND_CAFFEINE_TOP3_SQL)
-
-
 def test_run_date_is_pinned_by_argument_or_setting(spark):
     base = dataset("sf0.01")
     con = duck(base)
@@ -81,7 +72,8 @@ def test_ingredient_names_match_a_plain_reading_on_awkward_lists(spark):
     # Made-up ingredient lists covering notes with commas, repeats, padding, case and empties.
     texts = ["Sugar, salt, SALT ,  cocoa   butter (32%)", "milk (whole, pasteurised), eggs,,", "(only a note)",
              "", None, " Water\t, water", "flour (wheat (ground), 20%), yeast", "a,b ,c,a",
-             "cake (egg (free (range (farm (old)))), 1%), jam", "open (bracket, never closed"]
+             "cake (egg (free (range (farm (old)))), 1%), jam", "open (bracket, never closed",
+             "six (a (b (c (d (e (f, g), h), i), j), k), l), deep"]
     df = spark.createDataFrame([(t,) for t in texts], "ingredients_text string")
     got = [r[0] for r in df.select(cat.ingredient_names()).collect()]
 
@@ -89,8 +81,8 @@ def test_ingredient_names_match_a_plain_reading_on_awkward_lists(spark):
         if t is None:
             return None
         out = []
-        for _ in range(cat.NOTE_DEPTH):
-            t = re.sub(r"\([^()]*\)", "", t)
+        while (shorter := re.sub(r"\([^()]*\)", "", t)) != t:
+            t = shorter
         for piece in t.split(","):
             name = re.sub(r"\s+", " ", piece.strip()).lower()
             if name and name not in out:
@@ -101,9 +93,9 @@ def test_ingredient_names_match_a_plain_reading_on_awkward_lists(spark):
 
 
 def test_quantity_normalized_matches_a_plain_reading(spark, scratch):
-    # Made-up pack sizes: decimal commas, upper case, padding, junk, too many decimals, a huge count.
+    # Made-up pack sizes: decimal commas, upper case, padding, junk, many decimals, a huge count.
     texts = ["1,5 L", "6 X 33 CL", " 250 ml ", "12x", "0.5kg", "5 mg", "abc", "", None, "6 x 1,25 l", "4 dl",
-             "1.2345 kg", "99999999999 x 1 g", "3 x 0 g", "750g", "2 x 2 x 2 g"]
+             "1.23456 kg", "99999999999 x 1 g", "3 x 0 g", "750g", "2 x 2 x 2 g"]
     spark.createDataFrame([(str(i), t) for i, t in enumerate(texts)], "code string, quantity string") \
          .write.parquet(f"{scratch}/products.parquet")
     got = {r["code"]: tuple(r)[2:] for r in cat.quantity_normalized(spark, scratch).collect()}
@@ -113,11 +105,29 @@ def test_quantity_normalized_matches_a_plain_reading(spark, scratch):
         if m is None:
             return (None, None, None, None)
         count = int(m.group(1)) if m.group(1) else 1
-        count = count if count < 2**31 else None
         base, factor = cat.QUANTITY_UNITS[m.group(3).lower()]
-        each = Decimal(m.group(2).replace(",", ".")) * Decimal(factor)
-        total = None if count is None else float(count * each)
-        return (count, float(each), base, total)
+        each = float(m.group(2).replace(",", ".")) * float(factor)
+        return (count, each, base, count * each)
 
     assert got == {str(i): plain(t) for i, t in enumerate(texts)}
     assert got["1"] == (6, 330.0, "ml", 1980.0) and got["0"] == (1, 1500.0, "ml", 1500.0)
+
+
+def test_brand_keys_fold_case_and_every_kind_of_space(spark):
+    # Made-up spellings whose upper and lower case differ in length or by place in the word.
+    spellings = ["Stra\u00dfe", "STRASSE", "\u039f\u0394\u039f\u03a3", "\u03bf\u03b4\u03bf\u03c3", "\u03bf\u03b4\u03bf\u03c2",
+                 "\u00a0Caf\u00c9  Noir ", "caf\u00e9 noir", None]
+    df = spark.createDataFrame([(s,) for s in spellings], "brands string")
+    got = [r[0] for r in df.select(brand_key("brands")).collect()]
+    assert got == [None if s is None else " ".join(s.split()).casefold() for s in spellings]
+
+
+def test_current_brand_categories_count_each_code_once(spark):
+    for folder in ("sf0.01", "odd"):
+        base = dataset(folder)
+        assert_same(cat.brand_current_category_counts(spark, base), duck(base), cat.BRAND_CURRENT_CATEGORY_COUNTS_SQL)
+
+
+def test_caffeine_profile_reads_only_rows_with_caffeine(spark):
+    plan = cat.category_caffeine_profile(spark, dataset("sf0.01"))._jdf.queryExecution().toString()
+    assert "IsNotNull(caffeine_100g)" in plan

@@ -77,3 +77,31 @@ def test_line_numbers_survive_files_split_across_tasks(spark, scratch):
         for i, line in enumerate(lines, 1):
             want[(name, i)] = (line, lines[0])
     assert got == want
+
+
+def test_quotes_and_carriage_returns_are_read_by_the_letter(spark):
+    # Made-up drop lines: a stray quote, 40,000 doubled quotes, and two carriage returns.
+    from tessera.sources import drops
+    header = "ID,Name,Age,Photo,Nationality,Overall,Club,Value"
+    lines = ['1,Jo "Ace" Doe,20,p,X,70,C,v', '2,"' + '""' * 40_000 + '",20,p,X,70,C,v', "3,N,20,p,X,70,C,v\r\r", "\r\r", "\r"]
+    df = spark.createDataFrame([("f", i, l, header) for i, l in enumerate(lines)],
+                               "source_file string, line_no long, line string, header string")
+    got = sorted(drops.classify(df, drops.RATINGS).collect(), key=lambda r: r["line_no"])
+    assert [r["status"] for r in got] == ["good", "good", "good", "bad", "blank"]
+    assert [got[0]["name"], got[1]["name"], got[2]["value"]] == ['Jo "Ace" Doe', '"' * 40_000, "v\r"]
+
+
+def test_lines_keep_their_numbers_when_the_cluster_changes_size(spark, scratch):
+    from tessera.sources import drops
+    # Made-up lines, cut into blocks whose size depends on the parallelism at the time of the scan.
+    with open(f"{scratch}/a.csv", "w") as file:
+        file.writelines(f"line {i}\n" for i in range(1, 20_001))
+    setting = "spark.sql.leafNodeDefaultParallelism"
+    spark.conf.set(setting, "3")
+    try:
+        numbered = drops.number_lines(drops.text_lines(spark, scratch).select("value", "_metadata"), scratch)
+        spark.conf.set(setting, "7")
+        got = {r["line_no"]: r["line"] for r in numbered.collect()}
+    finally:
+        spark.conf.unset(setting)
+    assert got == {i: f"line {i}" for i in range(1, 20_001)}

@@ -6,7 +6,7 @@ import os
 from pyspark.sql import functions as F
 
 from tessera.operators import filters
-from tessera.operators.layout import kept, spread_for_row_work
+from tessera.operators.layout import kept
 from tessera.plans import ratings
 from tests.conftest import dataset
 
@@ -41,11 +41,9 @@ def test_write_by_age_makes_at_most_seven_files_one_per_age(spark, scratch):
     assert not [d for d in os.listdir(out) if d.startswith("age=")]
 
 
-def test_spread_for_row_work_only_spreads_narrow_inputs(spark):
-    want = spark.sparkContext.defaultParallelism
-    narrow = spark.range(0, 1000, numPartitions=1)
-    spread = spread_for_row_work(narrow)
-    assert spread.rdd.getNumPartitions() == want
-    assert sorted(r[0] for r in spread.collect()) == list(range(1000))
-    wide = spark.range(0, 1000, numPartitions=want)
-    assert spread_for_row_work(wide) is wide
+def test_delimited_copies_keep_backslashes_null_and_empty_text_apart(spark, scratch):
+    from tessera.sources.delimited import read_back, write_delimited
+    texts = ["\\N", "\\", "\\\\N", "", None, "a\\b", "x"]
+    df = spark.createDataFrame(list(enumerate(texts)), "i int, t string")
+    write_delimited(df, f"{scratch}/copy")
+    assert [r["t"] for r in sorted(read_back(spark, f"{scratch}/copy", df.schema).collect())] == texts

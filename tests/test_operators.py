@@ -61,13 +61,13 @@ def test_group_avg_null_key_is_a_group(products, players):
     assert got == {21: 80.0, 28: 90.0, 29: 80.0, 35: 90.0, None: 60.0}
 
 
-@pytest.mark.parametrize("rows_per_task", [ranking.DEFAULT_ROWS_PER_TASK, 2, 0])
-def test_dense_rank_both_paths(products, players, rows_per_task):
-    ranked = ranking.dense_rank_within(products, ["brands"], F.col("code"), "rank", rows_per_task=rows_per_task)
+@pytest.mark.parametrize("few_values", [True, False])
+def test_dense_rank_by_window_and_by_range(products, players, few_values):
+    ranked = ranking.dense_rank_within(products, ["brands"], F.col("code"), "rank", few_values=few_values)
     got = sorted((r["brands"] or "", r["code"] or 0, r["rank"]) for r in ranked.collect())
     assert [g for g in got if g[0] == "Chocolate"] == [("Chocolate", 10, 1), ("Chocolate", 10, 1), ("Chocolate", 40, 2)]
     assert [g for g in got if g[0] == "Javvy"] == [("Javvy", 0, 1), ("Javvy", 20, 2)]
-    ranked = ranking.dense_rank_within(players, ["age"], F.col("Overall"), "r", rows_per_task=rows_per_task)
+    ranked = ranking.dense_rank_within(players, ["age"], F.col("Overall"), "r", few_values=few_values)
     assert sorted((r["Name"], r["r"]) for r in ranked.where("age = 29").collect()) == [("B", 2), ("C", 2), ("D", 1)]
 
 

@@ -27,11 +27,11 @@ def test_global_row_number_is_a_sorted_permutation(spark, rows, parts):
 
 
 @SETTINGS
-@given(rows=ROWS, budget=st.sampled_from([0, 2, 1000]), descending=st.booleans())
-def test_dense_rank_matches_plain_python(spark, rows, budget, descending):
+@given(rows=ROWS, few=st.booleans(), descending=st.booleans())
+def test_dense_rank_matches_plain_python(spark, rows, few, descending):
     df = spark.createDataFrame(rows, "g string, v int")
     ranked = ranking.dense_rank_within(df, ["g"], F.col("v"), "r", descending=descending,
-                                       rows_per_task=budget, num_partitions=3)
+                                       few_values=few, num_partitions=3)
     got = sorted((r["g"] or "", r["v"] if r["v"] is not None else -99, r["r"]) for r in ranked.collect())
     want = []
     for g, v in rows:

@@ -42,9 +42,14 @@ def test_matches_sql(spark, folder, job, sql, ordered):
     assert_same(job(spark, base), duck(base), sql, ordered=ordered)
 
 
-def test_age_rank_with_split_groups_matches_sql(spark):
-    base = dataset("odd")
-    assert_same(rt.age_overall_dense_rank(spark, base, rows_per_task=0), duck(base), rt.AGE_OVERALL_DENSE_RANK_SQL)
+def test_a_rating_corrected_from_null_has_changed(spark, scratch):
+    # Made-up versions: null to 70, and a change that leaves the rating as it was.
+    t, later = dt.datetime(2024, 1, 1), dt.datetime(2024, 6, 1)
+    rows = [(1, 2020, None, t), (1, 2020, 70, later), (2, 2020, 60, t), (2, 2020, 60, later)]
+    spark.createDataFrame(rows, "player_id bigint, edition int, overall int, updated_at timestamp") \
+         .write.parquet(f"{scratch}/players.parquet")
+    got = {r["player_id"]: r["overall_changed"] for r in rt.ratings_corrections(spark, scratch).collect()}
+    assert got == {1: True, 2: False}
 
 
 def test_rating_progression_on_hand_made_rows(spark, scratch):
