@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tessera.functions.columns import (BRAND_LABEL_DEFAULT, BRAND_LABELS, brand_category as brand_label, brand_key, code_number,
@@ -20,7 +20,7 @@ from tessera.operators.current import exact_dedup
 from tessera.operators.layout import kept
 from tessera.operators.views import sql_view
 from tessera.plans.common import run_date_setting, schema_report_sql, new_table
-from tessera.session import work_dir
+from tessera.session import checkpoint_root, work_dir
 from tessera.sources.current_table import merge_into
 from tessera.sources import delimited
 from tessera.sources.tables import countries as read_countries
@@ -345,6 +345,42 @@ INGREDIENT_COUNTS_SQL = (
 )
 
 
+def ingredient_associations(spark: SparkSession, base_dir: str, min_share: str = "0.01") -> DataFrame:
+    """Pairs of ingredients that at least ``min_share`` of the products with ingredients list together.
+
+    A pair can't be more frequent than either of its ingredients, so rare ingredients go first. What is
+    left of a product's list is short however long its text, and its pairs are counted map-side.
+    ``lift`` is how much more often than by chance the two occur together.
+    """
+    checkpoint_root(spark)
+    listed = (read_products(spark, base_dir).select("code", F.explode(ingredient_names()).alias("name"))
+              .distinct().checkpoint())
+    total = listed.select("code").distinct().count()
+    enough = F.lit(total) * F.lit(min_share).cast("decimal(10,9)")
+    common = listed.groupBy("name").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= enough)
+    lists = (listed.join(common, "name").groupBy("code")
+             .agg(F.sort_array(F.collect_list(F.struct("name", "n"))).alias("names")))
+    firsts = lists.select("names", F.posexplode("names").alias("at", "a"))
+    pairs = firsts.select("a", F.explode(F.slice("names", F.col("at") + 2, F.size("names"))).alias("b"))
+    counted = pairs.groupBy("a", "b").agg(F.count(F.lit(1)).alias("n_codes")).where(F.col("n_codes") >= enough)
+    by_chance = F.col("a.n").cast("double") * F.col("b.n")
+    return counted.select(F.col("a.name").alias("ingredient_a"), F.col("b.name").alias("ingredient_b"), "n_codes",
+                          (F.col("n_codes").cast("double") * F.lit(total) / by_chance).alias("lift"))
+
+
+INGREDIENT_ASSOCIATIONS_SQL = f"""
+WITH listed AS (SELECT DISTINCT code, unnest(list_filter(list_transform(string_split({_bare_ingredients_sql()}, ','),
+       lambda p: lower(regexp_replace(regexp_replace(p, '^\\s+|\\s+$', '', 'g'), '\\s+', ' ', 'g'))),
+       lambda p: p <> '')) AS name FROM products),
+single AS (SELECT name, count(*) AS n FROM listed GROUP BY name),
+total AS (SELECT count(DISTINCT code) AS n FROM listed),
+pair AS (SELECT a.name AS a, b.name AS b, count(*) AS n FROM listed a JOIN listed b ON a.code = b.code AND a.name < b.name
+         GROUP BY a.name, b.name)
+SELECT a AS ingredient_a, b AS ingredient_b, pair.n AS n_codes, pair.n::DOUBLE * total.n / (x.n::DOUBLE * y.n) AS lift
+FROM pair, total, single x, single y WHERE x.name = a AND y.name = b AND pair.n * 100 >= total.n
+"""
+
+
 def country_keys(c: str = "countries"):
     """Country list text to distinct keys: pieces trimmed, lower-cased, leading 'en:' removed."""
     pieces = F.transform(F.split(F.col(c), ","), lambda p: F.regexp_replace(F.lower(strip_outer(p)), "^en:", ""))
@@ -575,6 +611,41 @@ CATALOGUE_CURRENT_SQL = (
 )
 
 
+def catalogue_change_history(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every version of every product, when it was valid and which columns it changed.
+
+    A version is one edit time of a code; of different rows with the same edit time the greatest counts.
+    Ingredient texts, by far the widest column, enter the comparison of versions as SHA-256 digests, so
+    that a product with very many versions sorts narrow rows.
+    """
+    compared = [c for c, _ in PRODUCT_COLUMNS if c not in ("code", "last_modified_t")]
+    versions = (read_products(spark, base_dir).groupBy("code", "last_modified_t").agg(F.max(F.struct(*compared)).alias("row"))
+                .withColumn("row", F.col("row").withField("ingredients_text", F.sha2("row.ingredients_text", 256))))
+    by_time = Window.partitionBy("code").orderBy("last_modified_t")
+    numbered = versions.select(
+        "code", F.row_number().over(by_time).cast("bigint").alias("version_no"), F.col("last_modified_t").alias("valid_from"),
+        F.lead("last_modified_t").over(by_time).alias("valid_to"), "row", F.lag("row").over(by_time).alias("before"))
+    changed = F.array_compact(F.array(*[F.when(~F.col(f"row.{c}").eqNullSafe(F.col(f"before.{c}")), F.lit(c)) for c in compared]))
+    return numbered.select("code", "version_no", "valid_from", "valid_to",
+                           F.when(F.col("before").isNotNull(), changed).alias("changed_columns"))
+
+
+def _change_history_sql() -> str:
+    compared = [c for c, _ in PRODUCT_COLUMNS if c not in ("code", "last_modified_t")]
+    greatest = ", ".join(f"{c} DESC NULLS LAST" for c in compared)
+    changes = ", ".join(f"CASE WHEN {c} IS DISTINCT FROM lag({c}) OVER w THEN '{c}' END" for c in compared)
+    return f"""
+WITH version AS (SELECT * FROM products
+                 QUALIFY row_number() OVER (PARTITION BY code, last_modified_t ORDER BY {greatest}) = 1)
+SELECT code, row_number() OVER w AS version_no, last_modified_t AS valid_from, lead(last_modified_t) OVER w AS valid_to,
+       CASE WHEN row_number() OVER w > 1 THEN list_filter([{changes}], lambda c: c IS NOT NULL) END AS changed_columns
+FROM version WINDOW w AS (PARTITION BY code ORDER BY last_modified_t)
+"""
+
+
+CATALOGUE_CHANGE_HISTORY_SQL = _change_history_sql()
+
+
 # ---------------------------------------------------------------- data quality
 
 def catalogue_anomalies(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -7,12 +7,17 @@ jobs work on the stored lines directly.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tessera.session import work_dir
+from tessera.operators.layout import kept
+from tessera.plans.common import new_table
+from tessera.session import checkpoint_root, work_dir
 from tessera.sources import drops
+from tessera.sources.current_table import merge_into
 from tessera.sources.tables import feed_lines as read_feed_lines
+from tessera.sources.tables import players as read_players
+from tessera.sources.tables import products as read_products
 
 
 def catalogue_drop_ingest(spark: SparkSession, drop_root: str, out_dir: str | None = None) -> DataFrame:
@@ -96,3 +101,64 @@ o AS (SELECT f.*, first_value(file_name) OVER (PARTITION BY n, body ORDER BY rec
       FROM f)
 SELECT file_name, original, received_at FROM o WHERE file_name <> original
 """
+
+
+def _stored_lines(feed: DataFrame, kind: str) -> DataFrame:
+    """Classified data lines of the stored files of one kind, with ``received_at``."""
+    lines = drops.lines_of_table(feed.where(drops.kind_of(F.col("file_name")) == kind))
+    return drops.classify(lines.where("line_no > 1"), kind, carry=("received_at",))
+
+
+def catalogue_drop_apply(spark: SparkSession, base_dir: str, table_dir: str | None = None,
+                         quarantine_dir: str | None = None) -> DataFrame:
+    """The current catalogue after merging the exported catalogue and every drop file into a stored table.
+
+    Files that were delivered before under another name are left out, and rejected lines are written
+    to ``quarantine_dir``. Per code the newest record counts: by arrival for drop files, by edit time for
+    the export. If these tie, a drop record wins, and among drop records that of the last file and line.
+    Applying the same files again changes nothing.
+    """
+    copies = resent_files(spark, base_dir).select("file_name")
+    feed = read_feed_lines(spark, base_dir).join(copies, "file_name", "left_anti")
+    columns = [name for _, name, _ in drops.CATALOGUE_FIELDS]
+
+    def versioned(rows: DataFrame, seconds: str, origin: str, file: str, line: str) -> DataFrame:
+        # Versions compare field by field; 'drop' sorts after 'catalogue'.
+        version = F.struct(F.expr(seconds).alias("version_t"), F.lit(origin).alias("origin"),
+                           F.expr(file).alias("file"), F.expr(line).alias("line_no"))
+        return rows.select(*columns, version.alias("version"))
+
+    exported = versioned(read_products(spark, base_dir), "last_modified_t", "catalogue",
+                         "cast(null as string)", "cast(null as bigint)")
+    with kept(_stored_lines(feed, drops.CATALOGUE)) as lines:
+        drops.quarantine_rows(lines).write.mode("overwrite").parquet(quarantine_dir or new_table(spark, "drop_apply_quarantine"))
+        delivered = versioned(lines.where("status = 'good' and code is not null"), "unix_seconds(received_at)", "drop",
+                              "source_file", "line_no")
+        current = merge_into(spark, table_dir or new_table(spark, "drop_apply"), exported.union(delivered), ["code"], "version")
+    return current.select(*columns, "version.version_t", "version.origin")
+
+
+def ratings_drop_reconcile(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every delivered rating beside the rating that was published when its file arrived.
+
+    ``status`` is ``same`` or ``changed``, ``early`` if the player's ratings were all published later, or
+    ``unknown`` if there are none. Published rows and delivered lines of a player are put in one order of
+    time, and each line takes the last published row before it; no line meets more than that one.
+    """
+    published = (read_players(spark, base_dir).groupBy("player_id", F.col("updated_at").alias("at"))
+                 .agg(F.max(F.struct("edition", "overall")).alias("rating")))
+    # Saved before they are filtered: a filter moved into the parsing would parse every line again.
+    checkpoint_root(spark)
+    parsed = _stored_lines(read_feed_lines(spark, base_dir), drops.RATINGS).select(
+        "player_id", F.col("received_at").alias("at"), "source_file", "line_no", F.col("overall").alias("delivered_overall"))
+    delivered = parsed.checkpoint().where("player_id is not null")  # only good lines have typed values
+    player = Window.partitionBy("player_id")
+    # At equal times the published row, which has no file, comes first.
+    so_far = player.orderBy("at", F.col("source_file").asc_nulls_first()).rowsBetween(Window.unboundedPreceding, 0)
+    both = published.unionByName(delivered, allowMissingColumns=True).select(
+        "*", F.last("rating", ignorenulls=True).over(so_far).alias("then"), F.count("rating").over(player).alias("_published"))
+    status = (F.when(F.col("_published") == 0, "unknown").when(F.col("then").isNull(), "early")
+              .when(F.col("delivered_overall").eqNullSafe(F.col("then.overall")), "same").otherwise("changed"))
+    return both.where("source_file is not null").select(
+        "source_file", "line_no", "player_id", "delivered_overall", "then.edition",
+        F.col("then.overall").alias("published_overall"), status.alias("status"))

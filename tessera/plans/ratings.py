@@ -465,6 +465,41 @@ RATING_PROGRESSION_SQL = (
 )
 
 
+def club_transfer_balance(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per edition and club, how many players arrived and left, and their market value in euros.
+
+    A player moves when the club differs from that in their previous edition; having no club counts as
+    a club of its own here, but gets no row. Unreadable values count as 0. Like the rating progression,
+    the window sees one row per player and edition.
+    """
+    cur = current_ratings(read_players(spark, base_dir), ["club", "value"])
+    before = F.lag(F.struct("club")).over(Window.partitionBy("player_id").orderBy("edition"))
+    moves = (cur.select("edition", "club", "value", before.alias("before"))
+             .where(F.col("before").isNotNull() & ~F.col("club").eqNullSafe(F.col("before.club")))
+             .withColumn("eur", F.coalesce(money_eur("value"), F.lit(0.0))))
+    none, zero = F.lit(0).cast("bigint"), F.lit(0.0)
+    arrival = F.struct("club", F.lit(1).cast("bigint").alias("n_in"), none.alias("n_out"),
+                       F.col("eur").alias("value_in"), zero.alias("value_out"))
+    departure = F.struct(F.col("before.club").alias("club"), none.alias("n_in"), F.lit(1).cast("bigint").alias("n_out"),
+                         zero.alias("value_in"), F.col("eur").alias("value_out"))
+    return (moves.select("edition", F.inline(F.array(arrival, departure))).where("club is not null")
+            .groupBy("edition", "club").agg(F.sum("n_in").alias("n_in"), F.sum("n_out").alias("n_out"),
+                                            F.sum("value_in").alias("value_in_eur"), F.sum("value_out").alias("value_out_eur")))
+
+
+CLUB_TRANSFER_BALANCE_SQL = f"""
+WITH rated AS (SELECT edition, club, coalesce({_MONEY_SQL}, 0) AS eur, lag(club) OVER w AS club_before,
+                      row_number() OVER w AS n
+               FROM {current_sql(["club", "value"])} WINDOW w AS (PARTITION BY player_id ORDER BY edition)),
+move AS (SELECT * FROM rated WHERE n > 1 AND club IS DISTINCT FROM club_before),
+side AS (SELECT edition, club, 1 AS n_in, 0 AS n_out, eur AS value_in, 0 AS value_out FROM move
+         UNION ALL SELECT edition, club_before, 0, 1, 0, eur FROM move)
+SELECT edition, club, sum(n_in)::BIGINT AS n_in, sum(n_out)::BIGINT AS n_out,
+       sum(value_in) AS value_in_eur, sum(value_out) AS value_out_eur
+FROM side WHERE club IS NOT NULL GROUP BY edition, club
+"""
+
+
 def ratings_corrections(spark: SparkSession, base_dir: str) -> DataFrame:
     """(player, edition) pairs published in more than one version, with when and whether the rating moved.
 

@@ -35,6 +35,8 @@ ORACLE = [
     (cat.category_caffeine_profile, cat.CATEGORY_CAFFEINE_PROFILE_SQL, False),
     (cat.brand_caffeine_top3, cat.BRAND_CAFFEINE_TOP3_SQL, False),
     (cat.catalogue_anomalies, cat.CATALOGUE_ANOMALIES_SQL, False),
+    (cat.ingredient_associations, cat.INGREDIENT_ASSOCIATIONS_SQL, False),
+    (cat.catalogue_change_history, cat.CATALOGUE_CHANGE_HISTORY_SQL, False),
 ]
 
 

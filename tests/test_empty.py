@@ -12,14 +12,16 @@ JOBS = [getattr(catalogue, n) for n in (
     "products_cached_reuse", "catalogue_csv_export", "products_exact_dedup", "brand_spelling_groups",
     "brand_token_counts", "country_product_counts", "product_monthly_additions", "grade_by_category",
     "category_caffeine_profile", "brand_caffeine_top3", "approx_distinct_brands", "approx_caffeine_percentiles",
-    "approx_brand_heavy_hitters", "catalogue_anomalies", "ingredient_counts", "quantity_normalized")] + [getattr(ratings, n) for n in (
+    "approx_brand_heavy_hitters", "catalogue_anomalies", "ingredient_counts", "quantity_normalized",
+    "ingredient_associations", "catalogue_change_history")] + [getattr(ratings, n) for n in (
     "players_schema_report", "players_preview", "players_over_28", "players_over_28_by_age", "age_avg_overall",
     "age_overall_dense_rank", "approx_overall_quantiles", "photo_tokens", "photo_token_counts",
     "players_at_max_overall", "players_at_min_overall", "players_above_avg_overall", "overall_row_number",
     "rating_summary", "top_player_per_age", "players_above_club_avg", "club_strength", "value_by_position",
-    "player_units_normalized", "career_span", "rating_progression", "nationality_age_profile", "ratings_corrections",
+    "player_units_normalized", "career_span", "rating_progression", "nationality_age_profile", "ratings_corrections", "club_transfer_balance",
     "players_rebalance_200", "ratings_copy_to_store", "players_write_by_age")] + [
-    countries.countries_timezones_clean, feeds.feed_file_summary, feeds.resent_files]
+    countries.countries_timezones_clean, feeds.feed_file_summary, feeds.resent_files, feeds.catalogue_drop_apply,
+    feeds.ratings_drop_reconcile]
 
 ONE_ROW = {"products_min_code", "approx_distinct_brands", "approx_caffeine_percentiles", "rating_summary",
            "products_schema_report", "players_schema_report", "catalogue_anomalies"}

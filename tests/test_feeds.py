@@ -1,4 +1,4 @@
-from collections import Counter
+from collections import Counter, defaultdict
 
 import pytest
 
@@ -105,3 +105,50 @@ def test_lines_keep_their_numbers_when_the_cluster_changes_size(spark, scratch):
     finally:
         spark.conf.unset(setting)
     assert got == {i: f"line {i}" for i in range(1, 20_001)}
+
+
+def null_lowest(values):
+    return tuple((v is not None, v) for v in values)
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_drop_files_applied_to_the_catalogue_match_a_plain_merge(spark, folder, scratch):
+    base, con = dataset(folder), duck(dataset(folder))
+    columns = ["code", "product_name", "brands", "caffeine_100g", "created_t", "energy_100g", "nutrition_grade"]
+    copies = {r[0] for r in con.execute(feeds.RESENT_FILES_SQL).fetchall()}
+    arrived = dict(con.execute("SELECT file_name, floor(epoch(max(received_at)))::BIGINT FROM feed_lines GROUP BY 1").fetchall())
+    lines = con.execute("SELECT file_name, line_no, line FROM feed_lines WHERE file_name LIKE 'drops/catalogue/%'").fetchall()
+    candidates = defaultdict(list)
+    for *row, t in con.execute(f"SELECT {', '.join(columns)}, last_modified_t FROM products").fetchall():
+        candidates[row[0]].append((t, 0, null_lowest(row), (*row, t, "catalogue")))
+    bad = 0
+    for file, n, status, typed in classify_files([r for r in lines if r[0] not in copies]):
+        bad += status == "bad"
+        if status == "good" and typed["code"] is not None:
+            row = [typed[c] for c in columns]
+            candidates[row[0]].append((arrived[file], 1, (file.encode(), n), (*row, arrived[file], "drop")))
+    want = {max(found, key=lambda c: c[:3])[3] for found in candidates.values()}
+    for _ in range(2):  # applying the files again changes nothing
+        got = feeds.catalogue_drop_apply(spark, base, f"{scratch}/table", f"{scratch}/quarantine").collect()
+        assert len(got) == len(want) and set(map(tuple, got)) == want
+    assert spark.read.parquet(f"{scratch}/quarantine").count() == bad
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_delivered_ratings_meet_the_rating_published_at_their_time(spark, folder):
+    base, con = dataset(folder), duck(dataset(folder))
+    published = defaultdict(list)
+    for player, *row in con.execute("SELECT player_id, updated_at, edition, overall FROM players").fetchall():
+        published[player].append(row)
+    arrived = dict(con.execute("SELECT file_name, max(received_at) FROM feed_lines GROUP BY 1").fetchall())
+    lines = con.execute("SELECT file_name, line_no, line FROM feed_lines WHERE file_name LIKE 'drops/ratings/%'").fetchall()
+    want = Counter()
+    for file, n, status, typed in classify_files(lines):
+        if status != "good" or typed["player_id"] is None:
+            continue
+        known = published[typed["player_id"]]
+        before = [r for r in known if r[0] <= arrived[file]]
+        _, edition, overall = max(before, key=null_lowest) if before else (None, None, None)
+        name = "unknown" if not known else "early" if not before else "same" if overall == typed["overall"] else "changed"
+        want[file, n, typed["player_id"], typed["overall"], edition, overall, name] += 1
+    assert Counter(map(tuple, feeds.ratings_drop_reconcile(spark, base).collect())) == want
