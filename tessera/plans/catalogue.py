@@ -659,20 +659,18 @@ def catalogue_anomalies(spark: SparkSession, base_dir: str) -> DataFrame:
     df = read_products(spark, base_dir)
     nutrient_bad = F.lit(False)
     for c, upper in (("energy_100g", 4000.0), ("fat_100g", 100.0), ("sugars_100g", 100.0), ("salt_100g", 100.0)):
-        nutrient_bad = nutrient_bad | F.coalesce((F.col(c) < 0) | (F.col(c) > upper), F.lit(False))
+        nutrient_bad = nutrient_bad | (F.col(c) < 0) | (F.col(c) > upper)
     name = F.col("product_name")
-    flags = df.agg(
-        F.count(F.when(code_number("code").isNull(), 1)).alias("junk_code"),
-        F.count(F.when(F.col("last_modified_t") < F.col("created_t"), 1)).alias("edited_before_created"),
-        F.count(F.when(nutrient_bad, 1)).alias("impossible_nutrient"),
-        F.count(F.when((name == "") | (name != strip_outer(name)), 1)).alias("padded_or_empty_name"),
-        F.count(F.lit(1)).alias("_rows"))
-    repeats = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_n")).agg(
-        F.coalesce(F.sum(F.col("_n") - 1), F.lit(0))).scalar()
-    both = flags.withColumn("repeated_row", repeats)
-    kinds = ["junk_code", "edited_before_created", "impossible_nutrient", "padded_or_empty_name", "repeated_row"]
-    rows = F.array(*[F.struct(F.lit(k).alias("anomaly"), F.col(k).cast("long").alias("n_rows")) for k in kinds])
-    return both.select(F.inline(rows))
+    kinds = {"junk_code": code_number("code").isNull(),
+             "edited_before_created": F.col("last_modified_t") < F.col("created_t"),
+             "impossible_nutrient": nutrient_bad,
+             "padded_or_empty_name": (name == "") | (name != strip_outer(name))}
+    # Equal rows have one digest (JSON leaves nulls out, so null and empty text differ) and the same flags.
+    rows = df.select(F.sha2(F.to_json(F.struct(*df.columns)), 256).alias("row"), *[f.alias(k) for k, f in kinds.items()])
+    distinct = rows.groupBy("row").agg(F.count(F.lit(1)).alias("copies"), *[F.count_if(k).alias(k) for k in kinds])
+    totals = distinct.agg(*[F.sum(k).alias(k) for k in kinds], F.sum(F.col("copies") - 1).alias("repeated_row"))
+    return totals.select(F.inline(F.array(*[F.struct(F.lit(k).alias("anomaly"), F.coalesce(k, F.lit(0)).alias("n_rows"))
+                                            for k in totals.columns])))
 
 
 CATALOGUE_ANOMALIES_SQL = (

@@ -55,8 +55,12 @@ def _plausible(c: str, upper: float) -> Column:
 # ---------------------------------------------------------------- nutrition grade
 
 def grade_features(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Current catalogue (one row per code) with plausible nutrients and the normalised grade."""
-    current = latest_per_key(read_products(spark, base_dir), ["code"], "last_modified_t")
+    """Current catalogue (one row per code) with plausible nutrients and the normalised grade.
+
+    Of versions with the same edit time, the greatest by these columns counts.
+    """
+    used = read_products(spark, base_dir).select("code", "last_modified_t", *[c for c, _ in NUTRIENTS], "nutrition_grade")
+    current = latest_per_key(used, ["code"], "last_modified_t")
     return current.select("code", grade_of().alias("grade"),
                           *[_plausible(c, upper).alias(c) for c, upper in NUTRIENTS])
 

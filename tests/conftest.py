@@ -58,7 +58,7 @@ def _norm(v):
     if isinstance(v, bool):
         return (1, int(v))
     if isinstance(v, int):
-        return (1, float(v))
+        return (1, v)
     if hasattr(v, "isoformat"):
         if getattr(v, "tzinfo", None) is not None:
             v = v.replace(tzinfo=None) - (v.utcoffset() or v.utcoffset())
@@ -76,11 +76,19 @@ def duck_rows(con, sql):
     return [tuple(_norm(x) for x in r) for r in con.execute(sql).fetchall()]
 
 
-def assert_same(df, con, sql, ordered=False, columns=None):
+#: Types that SQL statements give for each Spark type; sums of integers are wider there.
+TYPES = {"string": {"VARCHAR"}, "int": {"INTEGER"}, "bigint": {"BIGINT", "HUGEINT"}, "double": {"DOUBLE"}, "date": {"DATE"},
+         "boolean": {"BOOLEAN"}, "timestamp": {"TIMESTAMP WITH TIME ZONE", "TIMESTAMP"}, "array<string>": {"VARCHAR[]"}}
+
+
+def assert_same(df, con, sql, ordered=False):
+    """The same columns, by name, order and type, and the same rows."""
+    stated = con.sql(sql)
+    assert df.columns == stated.columns
+    loose = [(c, got, str(want)) for (c, got), want in zip(df.dtypes, stated.types) if str(want) not in TYPES[got]]
+    assert not loose, loose
     got = spark_rows(df)
     want = duck_rows(con, sql)
-    if columns is not None:
-        assert df.columns == list(columns)
     if not ordered:
         got, want = sorted(got), sorted(want)
     assert len(got) == len(want), f"row count {len(got)} != {len(want)}"
