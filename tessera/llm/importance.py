@@ -62,7 +62,7 @@ def log_ratio(docs: DataFrame, target_ids: DataFrame) -> np.ndarray:
         yield pd.DataFrame({"bucket": used, "raw": raw[used], "target": target[used]})
 
     wanted = F.broadcast(target_ids.select(F.col("doc_id").alias("_id"), F.lit(True).alias("wanted")).distinct())
-    marked = docs.where("text is not null").join(wanted, F.col("doc_id") == F.col("_id"), "left")
+    marked = docs.select("doc_id", "text").where("text is not null").join(wanted, F.col("doc_id") == F.col("_id"), "left")
     found = (marked.select("text", F.coalesce("wanted", F.lit(False)).alias("wanted"))
              .mapInPandas(count, "bucket int, raw long, target long")
              .groupBy("bucket").agg(F.sum("raw").alias("raw"), F.sum("target").alias("target")).toPandas())

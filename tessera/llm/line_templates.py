@@ -77,9 +77,9 @@ def drop_recurring_lines(docs: DataFrame, min_documents: int = MIN_DOCUMENTS) ->
     column ``dropped_lines`` is replaced, all others are kept.
     """
     places, recurring = recurring_lines(docs, min_documents)
-    found = places.join(recurring, "line").groupBy("text_key").agg(F.collect_set("line").alias("_dropped"))
+    found = places.join(recurring, "line").groupBy(F.col("text_key").alias("_text")).agg(F.collect_set("line").alias("_dropped"))
     marked = (docs.drop("dropped_lines").withColumn("_key", F.xxhash64("text"))
-              .join(found, F.col("_key") == F.col("text_key"), "left"))
+              .join(found, F.col("_key") == F.col("_text"), "left"))
     lines = F.split("text", "\n")
     kept = F.filter(lines, lambda line: ~F.array_contains(F.col("_dropped"), _line_hash(_masked(line))))
     result = F.when(F.col("_dropped").isNotNull(), let(kept, lambda k: F.struct(
@@ -87,7 +87,7 @@ def drop_recurring_lines(docs: DataFrame, min_documents: int = MIN_DOCUMENTS) ->
     return (marked.withColumn("_result", result)
             .withColumn("text", F.coalesce("_result.text", "text"))
             .withColumn("dropped_lines", F.coalesce("_result.n", F.lit(0)))
-            .drop("_result", "_dropped", "_key", "text_key"))
+            .drop("_result", "_dropped", "_key", "_text"))
 
 
 def documents_without_recurring_lines(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -198,3 +198,31 @@ def test_toxicity_reaches_unseen_spellings(spark, odd):
     got = toxicity.score_toxicity(spark.createDataFrame(unseen, "doc_id long, text string, toxic int"), model).collect()
     assert np.mean([r.predicted == r.toxic for r in got]) > 0.95
     assert all(0 <= r.score <= 1 for r in toxicity.score_toxicity(odd, model).collect())
+
+
+def test_columns_named_like_those_used_inside_do_no_harm(spark, odd):
+    names = ["wanted", "bucket", "label", "line", "words", "text_key", "key", "size", "bits", "root", "digest", "bytes", "hits",
+             "item_id", "tokens", "domain", "component_id", "keep_id", "copies", "lang_pred", "predicted", "dropped_lines"]
+    docs = odd.withColumns({n: F.lit("x") for n in names}).where("doc_id is not null")
+    rows = docs.count()
+    ratio = importance.log_ratio(docs, docs.select("doc_id"))
+    labelled = docs.select("doc_id", F.lit("a").alias("domain"), F.lit(1).alias("toxic"), "text", "label")
+    items = docs.select(F.col("doc_id").alias("item_id"), "text", "hits", "doc_id")
+    results = [importance.resample(importance.weigh(docs, ratio)), exact_dedup.exact_duplicates(docs), simhash.near_duplicates(docs),
+               decontaminate.without_leaks(docs, items), mixing.mix(docs, labelled, {"a": 1.0}),
+               language.identify_languages(docs, language.fit_languages(docs)), line_templates.drop_recurring_lines(docs),
+               sharding.assign_shards(docs, sharding.text_group(), sharding.text_size(), 4),
+               toxicity.score_toxicity(docs, toxicity.fit_toxicity(docs, labelled))]
+    assert [r.count() for r in results] == [rows] * len(results)
+
+
+def test_empty_tables_give_empty_results(spark, odd):
+    docs = odd.where("false")
+    labelled = docs.select("doc_id", F.lit("a").alias("domain"), F.lit(1).alias("toxic"))
+    items = docs.select(F.col("doc_id").alias("item_id"), "text")
+    results = [importance.resample(importance.weigh(docs, importance.log_ratio(docs, docs))), exact_dedup.exact_duplicates(docs),
+               simhash.near_duplicates(docs), decontaminate.find_leaks(docs, items), mixing.mix(docs, labelled, {"a": 1.0}),
+               language.identify_languages(docs, language.fit_languages(docs)), line_templates.drop_recurring_lines(docs),
+               sharding.assign_shards(docs, sharding.text_group(), sharding.text_size(), 4),
+               toxicity.score_toxicity(docs, toxicity.fit_toxicity(docs, labelled))]
+    assert not any(r.count() for r in results)
