@@ -17,7 +17,7 @@ import math
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm.common import documents, let, stored
+from tessera.llm.common import documents, let, row_key, stored
 from tessera.sources.tables import read_table
 
 SHINGLE_WORDS = 5
@@ -86,6 +86,10 @@ def leaked_items(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def without_leaks(docs: DataFrame, items: DataFrame) -> DataFrame:
-    """``docs`` without the documents that contain an item."""
-    leaked = stored(find_leaks(docs, items).select(F.col("doc_id").alias("_leaked")).distinct())
-    return docs.join(leaked, docs["doc_id"].eqNullSafe(leaked["_leaked"]), "left_anti")
+    """``docs`` without the documents that contain an item.
+
+    Each row is judged by its own text, also where identifiers are missing or repeat.
+    """
+    found = find_leaks(docs.select(row_key().alias("doc_id"), "text"), items)
+    leaked = stored(found.select(F.col("doc_id").alias("leaked")).distinct())
+    return docs.join(leaked, row_key() == leaked["leaked"], "left_anti")

@@ -15,7 +15,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm.common import blocks, documents, saved, stored
+from tessera.llm.common import blocks, documents, row_key, saved, stored
 from tessera.llm.components import connected_components
 
 SHINGLE_WORDS = 3
@@ -167,7 +167,9 @@ def near_duplicate_documents(spark: SparkSession, base_dir: str) -> DataFrame:
 def without_near_duplicates(docs: DataFrame) -> DataFrame:
     """``docs`` with one document per group of near copies: the one with the smallest identifier.
 
-    Documents without an identifier, and rows that repeat the kept one, all stay.
+    A document without an identifier stays only where its whole group has none. Rows that repeat
+    the kept one, identifier and text, stay with it.
     """
-    copies = stored(near_duplicates(docs).where("doc_id <> component_id").select(F.col("doc_id").alias("_copy")).distinct())
-    return docs.join(copies, docs["doc_id"] == copies["_copy"], "left_anti")
+    found = near_duplicates(docs.select(row_key().alias("doc_id"), "text"))
+    copies = stored(found.where("doc_id <> component_id").select(F.col("doc_id").alias("copy")).distinct())
+    return docs.join(copies, row_key() == copies["copy"], "left_anti")

@@ -99,6 +99,19 @@ def test_leaks(spark, odd):
     assert decontaminate.without_leaks(table, known).count() == table.count() - 3
 
 
+def test_filters_judge_rows_whose_identifiers_are_missing_or_repeat(spark):
+    item, a, b, c = (words(k, 60, VOCABULARY) for k in range(1, 5))
+    docs = spark.createDataFrame([(None, item), (None, a), (7, item), (7, b), (8, None)], "doc_id long, text string")
+    items = spark.createDataFrame([(1, item)], "item_id long, text string")
+    kept = decontaminate.without_leaks(docs, items).collect()
+    assert {tuple(r) for r in kept} == {(None, a), (7, b), (8, None)}
+
+    # Text b is the first of its group, though its identifier also stands for a copy of text a.
+    docs = spark.createDataFrame([(3, a), (5, a), (5, b), (9, b), (None, b), (None, c), (None, c + " ")], "doc_id long, text string")
+    kept = simhash.without_near_duplicates(docs).collect()
+    assert len(kept) == 3 and {(r.doc_id, r.text.strip()) for r in kept} == {(3, a), (5, b), (None, c)}
+
+
 def test_shards_are_even_and_keep_equal_texts_together(spark, odd):
     texts = [words(k, 1 + k % 50, VOCABULARY) for k in range(2000)] + ["hot"] * 500
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
