@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import uuid
 from collections.abc import Callable, Iterator
 
@@ -78,9 +79,9 @@ def blocks(data: bytes, size: int = 1 << 20) -> Iterator[bytes]:
     while len(data) - start > size:
         head = data[start:start + size]
         cut = max(head.rfind(b" "), head.rfind(b"\n"), head.rfind(b"\t"))
-        if cut < 0:
-            found = [at for at in (data.find(b" ", start + size), data.find(b"\n", start + size)) if at >= 0]
-            cut = min(found) - start if found else len(data) - start
+        if cut <= 0:  # white space at the very start doesn't divide the piece
+            found = re.compile(rb"[ \n\t]").search(data, start + size)
+            cut = (found.start() if found else len(data)) - start
         yield data[start:start + cut]
         start += cut
     yield data[start:]

@@ -5,6 +5,7 @@ import random
 import re
 import zlib
 from collections import Counter, defaultdict
+from itertools import islice
 
 import numpy as np
 import pytest
@@ -13,6 +14,7 @@ from pyspark.sql import functions as F
 
 from tessera.llm import (decontaminate, exact_dedup, importance, language, line_templates, mixing, sharding, simhash,
                          token_counts, toxicity)
+from tessera.llm.common import blocks
 from tests.conftest import assert_same, dataset
 
 ODD_TEXTS = [None, "", " \n\t ", "one", "one two", "same text here", "same text here", "SAME text here", "123 456 !!", "é" * 50_000]
@@ -78,6 +80,12 @@ def test_near_duplicates(spark, odd):
     assert len(set(smallest)) < len(rows) - 10
 
 
+def test_a_space_before_a_very_long_run_does_not_stop_the_cutting():
+    run = b"x" * (1 << 20)
+    for data, want in ((b"word " + run + b"yz\tend", [b"word", b" " + run + b"yz", b"\tend"]), (b" " + run, [b" " + run, b""])):
+        assert list(islice(blocks(data), 5)) == want
+
+
 def test_an_index_entry_split_in_parts_loses_no_link(spark):
     rng = random.Random(1)
     bits = sorted({7 ^ sum(1 << b for b in rng.sample(range(64), rng.randint(0, 3))) for _ in range(300)})
