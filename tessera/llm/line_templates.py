@@ -5,6 +5,8 @@ numbers aside. Lines that end in the same leaf are candidates for one template,
 place the word that most of them have, or a variable field where no word has a majority. Lines whose
 template recurs in enough documents are dropped from all of them. A line that recurs as it is
 (numbers aside) is a template without variable words.
+
+Long lines are passages of their own: they recur from two documents on, and one document keeps them.
 """
 
 from __future__ import annotations
@@ -18,6 +20,8 @@ from tessera.llm.common import documents, let, saved, stored
 LEADING_WORDS = 3
 #: Documents with different texts in which a template must occur to be dropped.
 MIN_DOCUMENTS = 5
+#: Words from which a line is long: it recurs from two documents on, and one of them keeps it.
+LONG_WORDS = 50
 #: Share of a line's words that must be as in the template.
 SIMILARITY = 0.8
 
@@ -38,6 +42,8 @@ def _line_hash(line: Column) -> Column:
 def recurring_lines(docs: DataFrame, min_documents: int = MIN_DOCUMENTS) -> tuple[DataFrame, DataFrame]:
     """Where lines are (``text_key``, ``line``: hashes) and which of them (``line``) recur.
 
+    ``keep_in`` is the text that keeps a recurring long line, null for other lines. It is the one
+    with the smallest hash, so that of two near copies the same one keeps all they share.
     Documents with equal texts count as one, or copies of a document would drop all its lines.
     Lines of fewer words than lead to a leaf say too little and never recur.
     """
@@ -46,11 +52,14 @@ def recurring_lines(docs: DataFrame, min_documents: int = MIN_DOCUMENTS) -> tupl
                      F.explode(F.array_distinct(F.split(_masked(F.col("text")), "\n"))).alias("words"))
              .withColumn("line", _line_hash(F.col("words"))).withColumn("words", _words(F.col("words")))
              .where(F.size("words") >= LEADING_WORDS)
+             .withColumn("long", F.size("words") >= LONG_WORDS)
              .withColumn("leaf", F.xxhash64(F.size("words"), F.slice("words", 1, LEADING_WORDS))))
-    places = saved(lines.select("text_key", "leaf", "line").distinct())
-    counts = saved(places.groupBy("leaf", "line").agg(F.count(F.lit(1)).alias("documents")))
-    leaves = stored(counts.groupBy("leaf").agg(F.sum("documents").alias("documents"), F.count(F.lit(1)).alias("lines"))
-                    .where((F.col("documents") >= min_documents) & (F.col("lines") > 1)).select("leaf"))
+    places = saved(lines.select("text_key", "leaf", "line", "long").distinct())
+    counts = saved(places.groupBy("leaf", "line", "long").agg(F.count(F.lit(1)).alias("documents"), F.min("text_key").alias("first_text")))
+    enough = F.col("documents") >= F.when(F.col("long"), min(2, min_documents)).otherwise(min_documents)
+    keep_in = F.when(F.col("long"), F.col("first_text")).alias("keep_in")
+    leaves = stored(counts.groupBy("leaf", "long").agg(F.sum("documents").alias("documents"), F.count(F.lit(1)).alias("lines"))
+                    .where(enough & (F.col("lines") > 1)).select("leaf"))
 
     # Each line once, with the number of documents it stands for.
     shared = saved(lines.join(leaves, "leaf", "left_semi").groupBy("leaf", "line").agg(F.first("words").alias("words"))
@@ -59,13 +68,15 @@ def recurring_lines(docs: DataFrame, min_documents: int = MIN_DOCUMENTS) -> tupl
     votes = at_place.groupBy("leaf", "place", "word").agg(F.sum("documents").alias("votes"))
     total = shared.groupBy("leaf").agg(F.sum("documents").alias("total"))
     template = votes.join(total, "leaf").where("2 * votes > total").select("leaf", "place", "word")
-    alike = (shared.select("leaf", "line", "documents", F.size("words").alias("n"), F.posexplode("words").alias("place", "word"))
+    line = ["leaf", "line", "long", "documents", "first_text"]
+    alike = (shared.select(*line, F.size("words").alias("n"), F.posexplode("words").alias("place", "word"))
              .join(template, ["leaf", "place", "word"])
-             .groupBy("leaf", "line", "documents", "n").agg(F.count(F.lit(1)).alias("same"))
+             .groupBy(*line, "n").agg(F.count(F.lit(1)).alias("same"))
              .where(F.col("same") >= SIMILARITY * F.col("n")))
-    recurring = alike.groupBy("leaf").agg(F.sum("documents").alias("documents")).where(F.col("documents") >= min_documents)
-    by_template = alike.join(recurring.select("leaf"), "leaf", "left_semi").select("line")
-    as_it_is = counts.where(F.col("documents") >= min_documents).select("line")
+    recurring = (alike.groupBy("leaf", "long").agg(F.sum("documents").alias("documents"), F.min("first_text").alias("first_text"))
+                 .where(enough).select("leaf", keep_in))
+    by_template = alike.join(recurring, "leaf").select("line", "keep_in")
+    as_it_is = counts.where(enough).select("line", keep_in)
     return places.select("text_key", "line"), by_template.union(as_it_is).distinct()
 
 
@@ -77,7 +88,8 @@ def drop_recurring_lines(docs: DataFrame, min_documents: int = MIN_DOCUMENTS) ->
     column ``dropped_lines`` is replaced, all others are kept.
     """
     places, recurring = recurring_lines(docs, min_documents)
-    found = places.join(recurring, "line").groupBy(F.col("text_key").alias("_text")).agg(F.collect_set("line").alias("_dropped"))
+    found = (places.join(recurring, "line").where("keep_in is null or keep_in <> text_key")
+             .groupBy(F.col("text_key").alias("_text")).agg(F.collect_set("line").alias("_dropped")))
     marked = (docs.drop("dropped_lines").withColumn("_key", F.xxhash64("text"))
               .join(found, F.col("_key") == F.col("_text"), "left"))
     lines = F.split("text", "\n")
@@ -91,5 +103,6 @@ def drop_recurring_lines(docs: DataFrame, min_documents: int = MIN_DOCUMENTS) ->
 
 
 def documents_without_recurring_lines(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Every document's text without the lines that it shares with at least four other texts."""
+    """Every document's text without the lines that it shares with at least four other texts, and
+    without the long lines that another text keeps."""
     return drop_recurring_lines(documents(spark, base_dir).select("doc_id", "text"))

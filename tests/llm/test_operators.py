@@ -209,6 +209,16 @@ def test_recurring_lines_go_and_the_rest_stays(spark, odd):
         {(r.doc_id, r.text, 0) for r in odd.collect()}
 
 
+def test_long_lines_stay_in_one_of_the_texts_that_share_them(spark):
+    shared = [words(k, 60, VOCABULARY) for k in range(3)]
+    texts = ["\n".join([words(k, 9, VOCABULARY), *shared]) for k in range(10, 12)] + [words(k, 60, VOCABULARY) for k in range(20, 23)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r.doc_id: (r.text, r.dropped_lines) for r in line_templates.drop_recurring_lines(docs).collect()}
+    whole = [k for k in (0, 1) if got[k] == (texts[k], 0)]
+    assert len(whole) == 1 and got[1 - whole[0]] == (texts[1 - whole[0]].split("\n")[0], 3)
+    assert all(got[k] == (texts[k], 0) for k in (2, 3, 4))
+
+
 def test_toxicity_reaches_unseen_spellings(spark, odd):
     # Made-up insults: one stem with many endings, of which the tested ones are never learned from.
     endings = VOCABULARY
