@@ -4,7 +4,7 @@ Lines are sorted into a tree of fixed depth: by their number of words, then by t
 numbers aside. Lines that end in the same leaf are candidates for one template, which has at every
 place the word that most of them have, or a variable field where no word has a majority. Lines whose
 template recurs in enough documents are dropped from all of them. A line that recurs as it is
-(numbers aside) is a template without variable words.
+(numbers aside) is a template without variable words, however short it is.
 
 Long lines are passages of their own: they recur from two documents on, and one document keeps them.
 """
@@ -26,9 +26,9 @@ LONG_WORDS = 50
 SIMILARITY = 0.8
 
 
-def _masked(text: Column) -> Column:
-    """Numbers are always variable fields."""
-    return F.regexp_replace(text, r"[0-9]+", "0")
+def _masked(line: Column) -> Column:
+    """Numbers are variable fields, except in lines of one or two words without letters: there they are all there is."""
+    return F.when(line.rlike(r"\p{L}|^ *+[^ ]++ ++[^ ]++ ++[^ ]"), F.regexp_replace(line, r"[0-9]+", "0")).otherwise(line)
 
 
 def _words(line: Column) -> Column:
@@ -45,20 +45,21 @@ def recurring_lines(docs: DataFrame, min_documents: int = MIN_DOCUMENTS) -> tupl
     ``keep_in`` is the text that keeps a recurring long line, null for other lines. It is the one
     with the smallest hash, so that of two near copies the same one keeps all they share.
     Documents with equal texts count as one, or copies of a document would drop all its lines.
-    Lines of fewer words than lead to a leaf say too little and never recur.
+    Lines of fewer words than lead to a leaf recur only as they are, and blank lines never do.
     """
     lines = (docs.where("text is not null")
              .select(F.xxhash64("text").alias("text_key"),
-                     F.explode(F.array_distinct(F.split(_masked(F.col("text")), "\n"))).alias("words"))
+                     F.explode(F.array_distinct(F.split("text", "\n"))).alias("words"))
+             .where(F.col("words").rlike(r"[^\s\p{Z}]")).withColumn("words", _masked(F.col("words")))
              .withColumn("line", _line_hash(F.col("words"))).withColumn("words", _words(F.col("words")))
-             .where(F.size("words") >= LEADING_WORDS)
              .withColumn("long", F.size("words") >= LONG_WORDS)
-             .withColumn("leaf", F.xxhash64(F.size("words"), F.slice("words", 1, LEADING_WORDS))))
+             .withColumn("leaf", F.when(
+                 F.size("words") >= LEADING_WORDS, F.xxhash64(F.size("words"), F.slice("words", 1, LEADING_WORDS)))))
     places = saved(lines.select("text_key", "leaf", "line", "long").distinct())
     counts = saved(places.groupBy("leaf", "line", "long").agg(F.count(F.lit(1)).alias("documents"), F.min("text_key").alias("first_text")))
     enough = F.col("documents") >= F.when(F.col("long"), min(2, min_documents)).otherwise(min_documents)
     keep_in = F.when(F.col("long"), F.col("first_text")).alias("keep_in")
-    leaves = stored(counts.groupBy("leaf", "long").agg(F.sum("documents").alias("documents"), F.count(F.lit(1)).alias("lines"))
+    leaves = stored(counts.where("leaf is not null").groupBy("leaf", "long").agg(F.sum("documents").alias("documents"), F.count(F.lit(1)).alias("lines"))
                     .where(enough & (F.col("lines") > 1)).select("leaf"))
 
     # Each line once, with the number of documents it stands for.

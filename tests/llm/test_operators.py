@@ -205,10 +205,18 @@ def test_recurring_lines_go_and_the_rest_stays(spark, odd):
     texts = [f"{words(k, 12, VOCABULARY)}\n{note.format(2000 + k, VOCABULARY[k])}\nThe end.\n" for k in range(12)]
     docs = spark.createDataFrame(list(enumerate(texts, 100)), "doc_id long, text string").union(odd.select("doc_id", "text"))
     got = {(r.doc_id, r.text, r.dropped_lines) for r in line_templates.drop_recurring_lines(docs).collect()}
-    assert got == {(k, "\n".join([t.split("\n")[0], *t.split("\n")[2:]]), 1) for k, t in enumerate(texts, 100)} | \
+    assert got == {(k, t.split("\n")[0] + "\n", 2) for k, t in enumerate(texts, 100)} | \
         {(r.doc_id, r.text, 0) for r in odd.collect()}
 
 
+def test_short_lines_recur_as_they_are(spark):
+    # The last two lines before the blank ones are numbers: one differs from text to text, one recurs.
+    texts = [f"{words(k, 12, VOCABULARY)}\nEnd.\n版权所有保留一切权利\nPage {k}\n{k}\n2.5\n\n \r\n" for k in range(6)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {(r.doc_id, r.text, r.dropped_lines) for r in line_templates.drop_recurring_lines(docs).collect()}
+    assert got == {(k, f"{words(k, 12, VOCABULARY)}\n{k}\n\n \r\n", 4) for k in range(6)}
+
+
 def test_long_lines_stay_in_one_of_the_texts_that_share_them(spark):
     shared = [words(k, 60, VOCABULARY) for k in range(3)]
     texts = ["\n".join([words(k, 9, VOCABULARY), *shared]) for k in range(10, 12)] + [words(k, 60, VOCABULARY) for k in range(20, 23)]
