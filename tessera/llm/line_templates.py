@@ -1,9 +1,10 @@
 """Dropping lines that documents share, such as licence notes, up to their variable fields.
 
 Lines are sorted into a tree of fixed depth: by their number of words, then by their first words,
-numbers aside. Lines that end in the same leaf are candidates for one template, which has at every
-place the word that most of them have, or a variable field where no word has a majority. Lines whose
-template recurs in enough documents are dropped from all of them. A line that recurs as it is
+numbers aside. The lines of a leaf are grouped, once as a whole and once by each of several subsets
+of their places: a subset without variable fields brings the lines of one template together, whatever
+else is in the leaf. Each group is a candidate for one template, which has at every place the word that
+most of its lines have, or a variable field where no word has a majority. Lines whose template recurs in enough documents are dropped from all of them. A line that recurs as it is
 (numbers aside) is a template without variable words, however short it is.
 
 Long lines are passages of their own: they recur from two documents on, and one document keeps them.
@@ -24,6 +25,8 @@ MIN_DOCUMENTS = 5
 LONG_WORDS = 50
 #: Share of a line's words that must be as in the template.
 SIMILARITY = 0.8
+#: Subsets of one kind by which a line is grouped at most.
+MOST_SUBSETS = 16
 
 
 def _masked(line: Column) -> Column:
@@ -39,6 +42,22 @@ def _line_hash(line: Column) -> Column:
     return F.xxhash64(F.trim(line))
 
 
+def _groups(leaf: Column, words: Column) -> Column:
+    """The groups of a line: its leaf, and its leaf with the words at every second, fourth and k-th place.
+
+    ``k`` is one more than the variable fields that a template of this length can have, so one of
+    the ``k`` subsets has none. Of very long lines, only the first subsets are used.
+    """
+    k = F.floor(F.size(words) * (1 - SIMILARITY) + 1e-9).cast("int") + 1
+    steps = F.array_distinct(F.array(F.least(F.lit(2), k), F.least(F.lit(4), k), k))
+
+    def subsets(step: Column) -> Column:
+        return F.transform(F.sequence(F.lit(0), F.least(step, F.lit(MOST_SUBSETS)) - 1), lambda first: F.xxhash64(
+            leaf, step, first, F.transform(F.sequence(first, F.size(words) - 1, step), lambda at: F.get(words, at))))
+
+    return F.concat(F.array(leaf), F.flatten(F.transform(steps, subsets)))
+
+
 def recurring_lines(docs: DataFrame, min_documents: int = MIN_DOCUMENTS) -> tuple[DataFrame, DataFrame]:
     """Where lines are (``text_key``, ``line``: hashes) and which of them (``line``) recur.
 
@@ -65,18 +84,24 @@ def recurring_lines(docs: DataFrame, min_documents: int = MIN_DOCUMENTS) -> tupl
     # Each line once, with the number of documents it stands for.
     shared = saved(lines.join(leaves, "leaf", "left_semi").groupBy("leaf", "line").agg(F.first("words").alias("words"))
                    .join(counts, ["leaf", "line"]))
-    at_place = shared.select("leaf", "documents", F.posexplode("words").alias("place", "word"))
-    votes = at_place.groupBy("leaf", "place", "word").agg(F.sum("documents").alias("votes"))
-    total = shared.groupBy("leaf").agg(F.sum("documents").alias("total"))
-    template = votes.join(total, "leaf").where("2 * votes > total").select("leaf", "place", "word")
-    line = ["leaf", "line", "long", "documents", "first_text"]
-    alike = (shared.select(*line, F.size("words").alias("n"), F.posexplode("words").alias("place", "word"))
-             .join(template, ["leaf", "place", "word"])
-             .groupBy(*line, "n").agg(F.count(F.lit(1)).alias("same"))
-             .where(F.col("same") >= SIMILARITY * F.col("n")))
-    recurring = (alike.groupBy("leaf", "long").agg(F.sum("documents").alias("documents"), F.min("first_text").alias("first_text"))
-                 .where(enough).select("leaf", keep_in))
-    by_template = alike.join(recurring, "leaf").select("line", "keep_in")
+    grouped = saved(shared.select("line", "long", "documents", F.explode(_groups(F.col("leaf"), F.col("words"))).alias("group")))
+    # Groups of the same lines have the same template: one of them is enough.
+    groups = stored(grouped.groupBy("group", "long").agg(F.sum("documents").alias("documents"), F.count(F.lit(1)).alias("lines"),
+                                                         F.bit_xor("line").alias("members"))
+                    .where(enough & (F.col("lines") > 1))
+                    .groupBy("lines", "members").agg(F.min_by(F.struct("group", "documents"), "group").alias("one"))
+                    .select("one.group", F.col("one.documents").alias("total")))
+    members = grouped.join(groups, "group").join(shared.select("line", "words"), "line")
+    votes = (members.select("group", "total", "documents", F.posexplode("words").alias("place", "word"))
+             .groupBy("group", "total", "place", "word").agg(F.sum("documents").alias("votes")))
+    template = stored(votes.where("2 * votes > total").groupBy("group").agg(F.collect_list(F.struct("place", "word")).alias("template")))
+    same = F.size(F.filter("template", lambda t: F.get(F.col("words"), t["place"]) == t["word"]))
+    alike = stored(members.join(template, "group").where(same >= SIMILARITY * F.size("words")).select("group", "long", "line"))
+    # A document counts once for a template, however many of its lines have it.
+    recurring = (places.select("text_key", "line").join(alike, "line").groupBy("group", "long")
+                 .agg(F.count_distinct("text_key").alias("documents"), F.min("text_key").alias("first_text"))
+                 .where(enough).select("group", keep_in))
+    by_template = alike.join(recurring, "group").select("line", "keep_in")
     as_it_is = counts.where(enough).select("line", keep_in)
     return places.select("text_key", "line"), by_template.union(as_it_is).distinct()
 

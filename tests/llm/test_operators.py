@@ -209,6 +209,18 @@ def test_recurring_lines_go_and_the_rest_stays(spark, odd):
         {(r.doc_id, r.text, 0) for r in odd.collect()}
 
 
+def test_templates_that_share_a_leaf_are_all_found(spark):
+    # Lines of twelve words with the same first three: two templates, and more ordinary lines than either has.
+    notes = ["All rights of {} are kept by the owners of this work", "All rights of {} go back to whoever wrote it down first"]
+    ordinary = [f"All rights of {words(k, 9, VOCABULARY)}" for k in range(20)]
+    lines = [n.format(VOCABULARY[k]) for n in notes for k in range(8)] + ordinary
+    # One text with many lines of a template of its own is no recurrence.
+    lines.append("\n".join(f"My list has {w} as one more of its many entries" for w in VOCABULARY[:9]))
+    docs = spark.createDataFrame(list(enumerate(lines)), "doc_id long, text string")
+    got = {r.doc_id: r.text for r in line_templates.drop_recurring_lines(docs).collect()}
+    assert got == {k: "" if k < 16 else line for k, line in enumerate(lines)}
+
+
 def test_short_lines_recur_as_they_are(spark):
     # The last two lines before the blank ones are numbers: one differs from text to text, one recurs.
     texts = [f"{words(k, 12, VOCABULARY)}\nEnd.\n版权所有保留一切权利\nPage {k}\n{k}\n2.5\n\n \r\n" for k in range(6)]
