@@ -52,31 +52,32 @@ def find_leaks(docs: DataFrame, items: DataFrame, block_items: int = BLOCK_ITEMS
     """``doc_id``, ``item_id`` and ``containment`` for every item (``item_id``, ``text``) in a document.
 
     Case and punctuation don't count. Items and documents with fewer than five words have no
-    shingles and are never found. Repeated rows give one row of the result. Other columns of either
-    table are ignored.
+    shingles and are never found. Items without an identifier are found like others. Repeated rows
+    give one row of the result. Other columns of either table are ignored.
     """
     hashes = F.array_sort(F.array_distinct(_hashes(F.col("text"))))
     signature = let(hashes, lambda h: F.slice(h, F.lit(1), F.floor(F.size(h) * (1 - CONTAINMENT) + 1e-9).cast("int") + 1))
     known = stored(items.where(F.size(_words(F.col("text"))) >= SHINGLE_WORDS)
-                   .select("item_id", signature.alias("signature"), _exact(F.col("text")).alias("shingles")))
+                   .select(F.struct("item_id", F.xxhash64("text")).alias("item"), signature.alias("signature"),
+                           _exact(F.col("text")).alias("shingles")))
     blocks = math.ceil(known.count() / block_items)
     found = docs.select("doc_id", F.lit(None).cast(items.schema["item_id"].dataType).alias("item_id"),
                         F.lit(None).cast("double").alias("containment")).where("false")
     for block in range(blocks):
-        part = known.where(F.pmod(F.xxhash64("item_id"), F.lit(blocks)) == block) if blocks > 1 else known
+        part = known.where(F.pmod(F.xxhash64("item"), F.lit(blocks)) == block) if blocks > 1 else known
         found = found.union(_search(docs, part))
     return found.distinct()
 
 
 def _search(docs: DataFrame, items: DataFrame) -> DataFrame:
-    entries = items.select("item_id", F.explode("signature").alias("hit"))
+    entries = items.select("item", F.explode("signature").alias("hit"))
     wanted = [r["hit"] for r in entries.select("hit").distinct().collect()]
     hits = F.filter(_hashes(F.col("text")), lambda h: h.isin(wanted))
     candidates = docs.select("doc_id", "text", hits.alias("hits")).where(F.size("hits") > 0)
     pairs = candidates.select("doc_id", "text", F.explode(F.array_distinct("hits")).alias("hit")).join(entries, "hit")
     share = F.size(F.array_intersect("shingles", _exact(F.col("text")))) / F.size("shingles")
-    return (pairs.join(items.select("item_id", "shingles"), "item_id")
-            .select("doc_id", "item_id", share.alias("containment"))
+    return (pairs.join(items.select("item", "shingles"), "item")
+            .select("doc_id", "item.item_id", share.alias("containment"))
             .where(F.col("containment") >= CONTAINMENT))
 
 

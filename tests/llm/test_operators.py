@@ -107,6 +107,15 @@ def test_leaks(spark, odd):
     assert decontaminate.without_leaks(table, known).count() == table.count() - 3
 
 
+def test_items_without_an_identifier_are_found(spark):
+    texts = [words(k, 60, VOCABULARY) for k in range(1, 5)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    items = spark.createDataFrame([(None, texts[0]), (None, texts[1]), (1, texts[2])], "item_id long, text string")
+    for block in (1, 100):
+        got = decontaminate.find_leaks(docs, items, block_items=block).collect()
+        assert sorted(map(tuple, got)) == [(0, None, 1.0), (1, None, 1.0), (2, 1, 1.0)]
+
+
 def test_filters_judge_rows_whose_identifiers_are_missing_or_repeat(spark):
     item, a, b, c = (words(k, 60, VOCABULARY) for k in range(1, 5))
     docs = spark.createDataFrame([(None, item), (None, a), (7, item), (7, b), (8, None)], "doc_id long, text string")
