@@ -167,9 +167,10 @@ def near_duplicate_documents(spark: SparkSession, base_dir: str) -> DataFrame:
 def without_near_duplicates(docs: DataFrame) -> DataFrame:
     """``docs`` with one document per group of near copies: the one with the smallest identifier.
 
-    A document without an identifier stays only where its whole group has none. Rows that repeat
-    the kept one, identifier and text, stay with it.
+    A document without an identifier stays only where its whole group has none. Of rows that repeat
+    the kept one, identifier and text, one stays.
     """
     found = near_duplicates(docs.select(row_key().alias("doc_id"), "text"))
     copies = stored(found.where("doc_id <> component_id").select(F.col("doc_id").alias("copy")).distinct())
-    return docs.join(copies, row_key() == copies["copy"], "left_anti")
+    kept = docs.join(copies, row_key() == copies["copy"], "left_anti")
+    return kept.withColumn("_row", row_key()).dropDuplicates(["_row"]).drop("_row")

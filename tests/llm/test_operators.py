@@ -129,6 +129,12 @@ def test_filters_judge_rows_whose_identifiers_are_missing_or_repeat(spark):
     assert len(kept) == 3 and {(r.doc_id, r.text.strip()) for r in kept} == {(3, a), (5, b), (None, c)}
 
 
+def test_a_table_loaded_twice_keeps_one_of_each_document(spark):
+    docs = spark.createDataFrame([(k, words(k or 0, 60, VOCABULARY)) for k in (1, 2, None)], "doc_id long, text string")
+    kept = simhash.without_near_duplicates(docs.union(docs)).collect()
+    assert Counter(map(tuple, kept)) == Counter(map(tuple, docs.collect()))
+
+
 def test_shards_are_even_and_keep_equal_texts_together(spark, odd):
     texts = [words(k, 1 + k % 50, VOCABULARY) for k in range(2000)] + ["hot"] * 500
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
