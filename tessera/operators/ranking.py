@@ -102,13 +102,16 @@ def dense_rank_within(df: DataFrame, group_cols: list[str], value: Column, out:
     if few_values:
         ranked = pairs.withColumn(out, F.dense_rank().over(Window.partitionBy(*group_cols).orderBy(vorder)))
     else:
-        ranked = _row_number_by_range(pairs, group_cols, vorder, out, num_partitions)
+        ranked = row_number_within(pairs, group_cols, [vorder], out, num_partitions)
     return _join_back(df, ranked, group_cols, value, vname, out)
 
 
-def _row_number_by_range(df: DataFrame, group_cols: list[str], order, out: str,
-                         num_partitions: int | None) -> DataFrame:
-    order = order if isinstance(order, list) else [order]
+def row_number_within(df: DataFrame, group_cols: list[str], order: list[Column], out: str,
+                      num_partitions: int | None = None) -> DataFrame:
+    """Number each group's rows 1..n in ``order``; no group needs to fit one task.
+
+    Rows tied on every ordering column get distinct numbers in an unspecified order. Null groups form one group.
+    """
     full_order = [F.col(c).asc_nulls_first() for c in group_cols] + order
     tagged = _tag_sorted_partitions(df, full_order, num_partitions)
     stats = _group_offsets(tagged, group_cols)

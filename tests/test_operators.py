@@ -92,6 +92,16 @@ def test_split_explode_keeps_empty_pieces(players):
     assert sorted({r["name"]: 0 for r in tokens}) == ["A", "B", "D"]
 
 
+def test_row_number_within_splits_a_hot_group(spark):
+    rows = [("hot", k % 50) for k in range(300)] + [("b", 2), ("b", 1), (None, 7)]
+    df = spark.createDataFrame(rows, "g string, v int")
+    got = ranking.row_number_within(df, ["g"], [F.col("v")], "n", 6).collect()
+    for group in ("hot", "b", None):
+        own = sorted((r.n, r.v) for r in got if r.g == group)
+        assert [n for n, _ in own] == list(range(1, len(own) + 1))
+        assert [v for _, v in own] == sorted(v for g, v in rows if g == group)
+
+
 @pytest.mark.parametrize("parts", [1, 3, 8])
 def test_global_row_number(players, parts):
     numbered = ranking.global_row_number(players, [F.col("Overall").asc_nulls_first(), F.col("Name")], "rn", parts)
