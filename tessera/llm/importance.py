@@ -46,7 +46,8 @@ def word_ngrams(text: str) -> Iterator[np.ndarray]:
 def log_ratio(docs: DataFrame, target_ids: DataFrame) -> np.ndarray:
     """Log of target over raw probability for every bucket, from one pass over all of ``docs``.
 
-    ``target_ids`` (column ``doc_id``) must be few enough to broadcast.
+    ``target_ids`` (column ``doc_id``) must be few enough to broadcast. If none of them is a document with
+    text there is no target: the ratio is 0 throughout, and all documents are drawn alike.
     """
 
     def count(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -66,6 +67,8 @@ def log_ratio(docs: DataFrame, target_ids: DataFrame) -> np.ndarray:
     found = (marked.select("text", F.coalesce("wanted", F.lit(False)).alias("wanted"))
              .mapInPandas(count, "bucket int, raw long, target long")
              .groupBy("bucket").agg(F.sum("raw").alias("raw"), F.sum("target").alias("target")).toPandas())
+    if not found["target"].any():
+        return np.zeros(2 * BUCKETS)
     counts = np.ones((2, 2, BUCKETS))  # add-one smoothing; models, then words and pairs
     at = found["bucket"].to_numpy(int)
     for k, model in enumerate(("target", "raw")):

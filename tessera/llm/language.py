@@ -23,6 +23,8 @@ _WORD = re.compile(r"[^\W\d_]+")
 def letter_ngrams(text: str) -> np.ndarray:
     """Buckets of the 1- to 3-grams of a text's words; case, digits and punctuation don't count."""
     words = _WORD.findall(text.lower())
+    if not any(c.isalpha() for word in words for c in word):  # signs such as ½ and ② are no letters
+        words = []
     return hashed_ngrams(f" {' '.join(words)} ", range(1, 4), BUCKETS) if words else np.zeros(0, np.uint32)
 
 

@@ -30,6 +30,8 @@ PASSAGE_WORDS = 2
 #: Buckets that a passage counts as having at least: one with few words is filled up with neutral ones.
 FULL_PASSAGE = 30
 THRESHOLD = 0.3
+#: Log-odds whose probability is 1 but for rounding.
+CERTAIN = 40.0
 
 _WORD = re.compile(r"[^\W\d_]+")
 #: Characters that are read at once: the bound of the working memory for one text.
@@ -82,8 +84,11 @@ def train(texts: list[str], toxic: np.ndarray, epochs: int = 8, batch: int = 64,
 
     With two classes only the difference of the softmax's columns counts, and a passage's log-odds
     are the average over its buckets of embedding times that difference. Both gradients then follow
-    from one number per bucket: how much the batch wants that bucket's evidence to change.
+    from one number per bucket: how much the batch wants that bucket's evidence to change. Without
+    texts of both kinds there is nothing to tell apart, and every text gets the share of toxic ones.
     """
+    if len(set(toxic.tolist())) < 2:
+        return Model(np.zeros(BUCKETS, np.float32), CERTAIN if toxic.any() else -CERTAIN)
     rng = np.random.default_rng(seed)
     table = rng.normal(0, 0.1, (BUCKETS, DIMENSIONS)).astype(np.float32)
     softmax, bias = rng.normal(0, 1, DIMENSIONS).astype(np.float32), np.zeros(1, np.float32)
@@ -124,7 +129,7 @@ def toxicity(model: Model, text: str) -> float:
 def fit_toxicity(docs: DataFrame, labelled: DataFrame, training_rows: int = TRAINING_ROWS) -> Model:
     """Learn from ``labelled`` (``doc_id``, ``toxic``), about ``training_rows`` of its rows at most.
 
-    Held-out documents and rows without a label or text teach nothing.
+    Held-out documents and rows without a label or text teach nothing. Without any label all scores are 0.
     """
     chosen = bounded_sample(labelled.where(F.col("toxic").isNotNull() & ~is_held_out()), "doc_id", training_rows)
     chosen = F.broadcast(chosen.select(F.col("doc_id").alias("_id"), F.col("toxic").cast("double").alias("label")))
