@@ -5,10 +5,11 @@ domain. Each document then gets a rate, how often it should be used, so that the
 every domain (tokens x rate x membership, summed) come as close as possible, in least squares, to
 the targets, and no rate is negative.
 
-The fit is projected gradient descent from rates of 1. A pass over the table sums each domain's
-tokens at the current rates; the driver turns the shortfall into one number per domain; each rate
-moves by the document's memberships times these and is cut off at 0. Rates therefore follow from the
-memberships and the few vectors sent out so far, and no pass stores them.
+The fit is projected gradient descent from rates of 1, with lazy projection: steps add up, and their sum is
+cut off where it would make a rate negative. All rates step against the gradient, a document's memberships times
+the domains' excess, so the sum of all steps is one number per domain. A pass over the table sums the domains'
+tokens at the current rates and how they respond (the curvature), which sets the next step's length
+and direction. Some ten passes do, however long the table is, and none stores a rate.
 """
 
 from __future__ import annotations
@@ -56,58 +57,74 @@ def memberships(docs: DataFrame, model: Model) -> DataFrame:
     return docs.withColumn("_found", weigh("text")).select("*", "_found.*").drop("_found")
 
 
+#: How strongly rates are held to 1: little enough that only targets that can't be met leave a choice.
+HOLD = 1e-6
+
+
 @dataclass(frozen=True)
 class Mixture:
-    """Fitted rates, as the steps that lead to them, with the domains' expected and target tokens."""
+    """Fitted rates, as the sum of steps that leads to them, with the domains' expected and target tokens."""
 
-    steps: list[np.ndarray]
+    scale: np.ndarray
+    moved: np.ndarray
     expected: np.ndarray
     target: np.ndarray
 
     def rate(self) -> Column:
-        return _rate(self.steps)
+        return _rate(self.scale, self.moved)
+
+
+def _along(vector: np.ndarray) -> Column:
+    return sum((F.col("membership")[k] * float(v) for k, v in enumerate(vector)), F.lit(0.0))
 
 
-def _rate(steps: list[np.ndarray]) -> Column:
-    rate = F.lit(1.0)
-    for step in steps:
-        move = sum((F.col("membership")[k] * float(v) for k, v in enumerate(step)), F.lit(0.0))
-        rate = F.greatest(F.lit(0.0), rate + move)
-    return rate
+def _rate(scale: np.ndarray, moved: np.ndarray) -> Column:
+    """Documents of small domains move more: ``scale`` is one over a domain's tokens."""
+    return F.greatest(F.lit(0.0), 1 + _along(scale) * _along(moved))
 
 
-def fit_mixture(weighed: DataFrame, domains: list[str], weights: dict[str, float], tolerance: float = 1e-3,
-                most_steps: int = 40) -> Mixture:
+def fit_mixture(weighed: DataFrame, domains: list[str], weights: dict[str, float], tolerance: float = 1e-4) -> Mixture:
     """Rates for the rows of ``weighed`` (``tokens``, ``membership``) that give the domains' ``weights``.
 
-    The domain with the largest weight is used once in full, which sets the total. The fit ends when
-    all domains are within ``tolerance`` of the total from their targets, or when a step brings them
-    no closer, as with a domain that no document belongs to.
+    The domain with the largest weight is used once in full, which sets the total. The fit ends when the
+    gradient is below ``tolerance`` of the total: the targets are met, or no rates come closer.
     """
+    n = len(domains)
     weighed = saved(weighed.select("tokens", "membership"))
-    share = [F.col("membership")[k] for k in range(len(domains))]
+    share = [F.col("membership")[k] for k in range(n)]
 
-    def totals(*factors: Column) -> np.ndarray:
-        sums = weighed.agg(*[F.sum(F.col("tokens") * f) for f in factors]).first()
+    def totals(*values: Column) -> np.ndarray:
+        sums = weighed.where("tokens > 0").agg(*[F.sum(F.col("tokens") * v) for v in values]).first()
         return np.array([s or 0.0 for s in sums])
 
-    n = len(domains)
-    first = totals(*share, *[a * b for a in share for b in share])
-    expected, curvature = first[:n], first[n:].reshape(n, n)
+    full = totals(*share)
     goal = np.array([weights.get(d, 0.0) for d in domains])
     main = int(goal.argmax())
-    target = goal * (expected[main] / goal[main])
-    # The curvature is that of all documents at once: never less than that of those with a rate
-    # above 0, so no step overshoots.
-    inverse = np.linalg.pinv(curvature)
-    steps: list[np.ndarray] = []
-    while len(steps) < most_steps and np.abs(target - expected).max() > tolerance * target.sum():
-        tried = [*steps, inverse @ (target - expected)]
-        reached = totals(*[_rate(tried) * s for s in share])
-        if np.linalg.norm(target - reached) > 0.999 * np.linalg.norm(target - expected):
+    target = goal * (full[main] / goal[main])
+    scale = np.divide(1.0, full, out=np.zeros(n), where=full > 0)
+    own = _along(scale)
+
+    def look(moved: np.ndarray) -> tuple[np.ndarray, float, np.ndarray]:
+        """Domains' tokens after these steps; the height that the steps go down from, and its curvature."""
+        rate = _rate(scale, moved)
+        moving = F.when(rate > 0, own).otherwise(0.0)
+        found = totals(*[rate * s for s in share], F.when(own > 0, rate * rate / (2 * own)), *[moving * a * b for a in share for b in share])
+        height = found[n] - target @ moved + HOLD / 2 * moved @ moved
+        return found[:n], height, found[n + 1:].reshape(n, n) + HOLD * np.eye(n)
+
+    moved = np.zeros(n)
+    expected, height, curvature = look(moved)
+    while np.abs(slope := expected - target + HOLD * moved).max() > tolerance * target.sum():
+        step = -np.linalg.solve(curvature, slope)
+        tried = look(moved + step)
+        while tried[1] >= height and np.abs(step).max() > 1e-9 * target.sum():  # too far: rates that step over 0 bend the way
+            step /= 4
+            tried = look(moved + step)
+        if tried[1] >= height:
             break
-        steps, expected = tried, reached
-    return Mixture(steps, expected, target)
+        moved = moved + step
+        expected, height, curvature = tried
+    return Mixture(scale, moved, expected, target)
 
 
 def mix(docs: DataFrame, labelled: DataFrame, weights: dict[str, float]) -> DataFrame:
@@ -120,10 +137,12 @@ def mix(docs: DataFrame, labelled: DataFrame, weights: dict[str, float]) -> Data
     """
     docs = docs.drop("tokens", "membership", "rate", "copies")
     model = fit_domains(docs, labelled)
-    weighed = memberships(docs, model)
-    rate = F.lit(1.0)
-    if any(weights.get(d) for d in model.classes):
-        rate = fit_mixture(weighed, model.classes, weights).rate()
+    return with_rates(memberships(docs, model), model.classes, weights)
+
+
+def with_rates(weighed: DataFrame, domains: list[str], weights: dict[str, float]) -> DataFrame:
+    """``weighed`` (``doc_id``, ``tokens``, ``membership``) with its fitted ``rate`` and ``copies``, as in ``mix``."""
+    rate = fit_mixture(weighed, domains, weights).rate() if any(weights.get(d) for d in domains) else F.lit(1.0)
     chance = F.pmod(F.xxhash64(F.lit("copies"), "doc_id"), F.lit(1 << 52)) / float(1 << 52)
     return weighed.withColumn("rate", rate).withColumn("copies", F.floor(F.col("rate") + chance).cast("int"))
 
@@ -134,5 +153,6 @@ def quality_domains(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def mixed_documents(spark: SparkSession, base_dir: str) -> DataFrame:
     """How often to use each document so that poor text makes up three percent of the tokens."""
-    found = mix(documents(spark, base_dir).select("doc_id", "source", "text"), quality_domains(spark, base_dir), QUALITY_TARGETS)
-    return found.drop("text")
+    docs = documents(spark, base_dir).select("doc_id", "source", "text")
+    model = fit_domains(docs, quality_domains(spark, base_dir))
+    return with_rates(saved(memberships(docs, model).drop("text")), model.classes, QUALITY_TARGETS)

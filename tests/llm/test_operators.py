@@ -162,6 +162,8 @@ def test_languages_are_told_apart_on_texts_not_learned_from(spark, odd):
     assert len(held) > 50 and all(r.lang == r.lang_pred and 0.5 < r.score <= 1 for r in held)
     unknown = {r.text for r in language.identify_languages(odd, model).collect() if r.lang_pred == "und"}
     assert unknown == {None, "", " \n\t ", "123 456 !!"}
+    signs = spark.createDataFrame([(1, "½ ②"), (2, "½ a")], "doc_id long, text string")
+    assert [r.lang_pred == "und" for r in language.identify_languages(signs, model).orderBy("doc_id").collect()] == [True, False]
     untaught = language.identify_languages(odd, language.fit_languages(odd.where("false")))
     assert {(r.lang_pred, r.score) for r in untaught.collect()} == {("und", 0.0)}
 
@@ -178,6 +180,8 @@ def test_resampling_prefers_text_like_the_target(spark, odd):
     got = importance.resample(importance.weigh(docs, ratio), 0.5).join(docs, "doc_id").collect()
     assert sum(r.kept for r in got) == 200 and not any(r.kept for r in got if r.quality == 0)
     assert importance.weigh(odd, ratio).count() == odd.count()
+    aimless = importance.log_ratio(docs, docs.where("quality = 7"))
+    assert {r.log_weight for r in importance.weigh(docs, aimless).collect()} == {0.0}
 
 
 def test_kth_largest_is_exact(spark):
@@ -196,12 +200,39 @@ def test_mixture_meets_its_targets(spark, odd):
     assert {r.rate for r in mixing.mix(odd, domains.where("false"), {"1": 1.0}).collect()} == {1.0}
 
 
+def plain_descent(tokens, shares, target):
+    """Least squares over rates of 0 or more by very many plain steps, with momentum."""
+    scale = shares @ (1 / (tokens @ shares))
+    size = 1 / np.linalg.eigvalsh((shares * (tokens * scale)[:, None]).T @ shares)[-1]
+    rates = ahead = np.ones(len(tokens))
+    pace = 1.0
+    for _ in range(20_000):
+        new = np.maximum(0, ahead + size * scale * (shares @ (target - (tokens * ahead) @ shares)))
+        pace = 1.0 if ((ahead - new) * (new - rates)).sum() > 0 else pace
+        faster = (1 + np.sqrt(1 + 4 * pace * pace)) / 2
+        ahead, rates, pace = new + (pace - 1) / faster * (new - rates), new, faster
+    return (tokens * rates) @ shares
+
+
+@pytest.mark.parametrize("seed", range(6))
+def test_mixture_comes_as_close_as_any_rates_do(spark, seed):
+    rng = np.random.default_rng(seed)
+    n, k = rng.integers(3, 60), rng.integers(2, 5)
+    tokens, shares, weights = rng.integers(1, 300, n), rng.dirichlet(np.full(k, (0.2, 1, 5)[seed % 3]), n), rng.dirichlet(np.full(k, 0.5))
+    domains = [str(d) for d in range(k)]
+    weighed = spark.createDataFrame([(int(t), s.tolist()) for t, s in zip(tokens, shares)], "tokens long, membership array<double>")
+    fitted = mixing.fit_mixture(weighed, domains, dict(zip(domains, weights.tolist())))
+    rates = np.array([r[0] for r in weighed.select(fitted.rate()).collect()])
+    assert rates.min() >= 0 and np.allclose((tokens * rates) @ shares, fitted.expected)
+    best = plain_descent(tokens, shares, fitted.target)
+    assert np.linalg.norm(fitted.expected - fitted.target) <= np.linalg.norm(best - fitted.target) + 0.003 * fitted.target.sum()
+
+
 def test_mixture_stops_rates_at_zero(spark):
-    rows = [(10, [1.0, 0.0]), (10, [0.5, 0.5]), (10, [0.0, 1.0])]
+    rows = [(10, [0.3, 0.7]), (10, [0.1, 0.9]), (10, [0.1, 0.9])]
     weighed = spark.createDataFrame(rows, "tokens long, membership array<double>")
-    fitted = mixing.fit_mixture(weighed, ["a", "b"], {"a": 1.0, "b": 0.0}, tolerance=1e-4, most_steps=100)
-    rates = [r[0] for r in weighed.select(fitted.rate()).collect()]
-    assert min(rates) == 0 and rates[0] > 1.3
+    fitted = mixing.fit_mixture(weighed, ["a", "b"], {"a": 0.9, "b": 0.1})
+    assert np.allclose(fitted.expected, [0.98, 2.28], atol=0.01)
 
 
 def test_token_counts_across_blocks(spark, scratch):
@@ -264,6 +295,9 @@ def test_toxicity_reaches_unseen_spellings(spark, odd):
     got = toxicity.score_toxicity(spark.createDataFrame(unseen, "doc_id long, text string, toxic int"), model).collect()
     assert np.mean([r.predicted == r.toxic for r in got]) > 0.95
     assert all(0 <= r.score <= 1 for r in toxicity.score_toxicity(odd, model).collect())
+    for labelled, want in ((docs.where("false"), 0), (docs.where("toxic = 0"), 0), (docs.where("toxic = 1"), 1)):
+        alike = toxicity.score_toxicity(docs, toxicity.fit_toxicity(docs, labelled)).select("score", "predicted").distinct().collect()
+        assert {(round(r.score, 9), r.predicted) for r in alike} == {(want, want)}
 
 
 def test_columns_named_like_those_used_inside_do_no_harm(spark, odd):
