@@ -53,35 +53,35 @@ def _write_all(spark: SparkSession, reports: dict[str, DataFrame], out_dir: str,
     return reduce(DataFrame.unionByName, counts)
 
 
-CATALOGUE_REPORT_COLUMNS = ["code", "brands", "caffeine_100g"]
+CATALOGUE_REPORT_COLUMNS = ["code", "brands", "caffeine_100g", "last_modified_t"]
 RATINGS_REPORT_COLUMNS = ["player_id", "edition", "name", "age", "overall", "photo", "updated_at"]
 
 
 def catalogue_reports(df: DataFrame, as_of: _dt.date | str | None = None,
                       source: DataFrame | None = None) -> dict[str, DataFrame]:
-    """The catalogue report's outputs (lazy; nothing runs yet).
+    """The catalogue report's outputs (lazy; nothing runs yet), each as the catalogue job of its name returns it.
 
-    ``df`` needs at least code, brands and caffeine_100g; the schema report describes
-    ``source`` (default ``df``).
+    ``df`` needs at least code, brands, caffeine_100g and last_modified_t; the schema report describes
+    ``source`` (default ``df``) with the label and the run date as last columns.
     """
     enriched = enrich(df, as_of).withColumn("code_number", code_number("code"))
     by_code = [F.col("code_number").asc_nulls_first(), F.col("code").asc()]
-    ordered, tie = ranking.with_tie_breaker(enriched.select("code", "code_number"))
+    ordered, tie = ranking.with_tie_breaker(enriched.select("code", "code_number", "last_modified_t"))
     return {
+        "products_schema_report": explore.schema_report(enrich(source if source is not None else df, as_of)),
         "brand_category": enriched.select("code", "brands", "brand_category"),
-        "date_date": enriched.select("code", "date_date"),
-        "schema": explore.schema_report(source if source is not None else df),
+        "products_stamp_date": enriched.select("code", "date_date"),
         "caffeine_above_50": filters.filter_greater(enriched, "caffeine_100g", 50.0).select("code", "caffeine_100g"),
-        "by_code": ordered.orderBy(*by_code, tie).drop("_rk_tie"),
+        "products_by_code": ordered.orderBy(*by_code, F.col("last_modified_t").asc_nulls_first(), tie).drop("_rk_tie"),
         "brand_avg_code": aggregates.group_avg(enriched, "brands", "code_number", "moyenne"),
-        "brand_code_rank": ranking.dense_rank_within(enriched.select("code", "brands", "code_number"), ["brands"],
-                                                     F.col("code_number"), "rank").select("code", "brands", "rank"),
+        "brand_code_dense_rank": ranking.dense_rank_within(enriched.select("code", "brands", "code_number"), ["brands"],
+                                                           F.col("code_number"), "rank").select("code", "brands", "rank"),
         "code_brand_pairs": aggregates.group_distinct(enriched, ["code", "brands", "code_number"])
                                       .orderBy(*by_code, F.col("brands").asc_nulls_first()).drop("code_number"),
-        "min_code": aggregates.agg_min(enriched, "code_number", out="min_code"),
-        "any_three": enriched.select("code", "brands").limit(3),
-        "at_min_code": filters.rows_at_min(enriched, "code_number").select("code", "brands"),
-        "above_avg_code": filters.rows_above_avg(enriched, "code_number").select("code", "brands"),
+        "products_min_code": aggregates.agg_min(enriched, "code_number", out="min_code"),
+        "any_three_products": enriched.select("code", "brands").limit(3),
+        "products_at_min_code": filters.rows_at_min(enriched, "code_number").select("code", "brands"),
+        "products_above_avg_code": filters.rows_above_avg(enriched, "code_number").select("code", "brands"),
     }
 
 

@@ -1,3 +1,5 @@
+from collections import Counter
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -5,23 +7,23 @@ from tessera.plans import catalogue, ratings, reports
 from tests.conftest import assert_same, dataset, duck
 
 
-def test_catalogue_report_writes_every_report(spark, scratch):
-    base = dataset("sf0.01")
+def test_catalogue_report_writes_what_the_jobs_of_the_same_names_return(spark, scratch):
+    base = dataset("odd")
+    pinned = {"products_stamp_date": {"as_of": "2024-01-31"}}
     index = {r["report"]: r for r in reports.catalogue_report(spark, base, out_dir=scratch, as_of="2024-01-31").collect()}
     assert len(index) == 12
-    con = duck(base)
-    checks = {
-        "brand_avg_code": catalogue.BRAND_AVG_CODE_SQL,
-        "brand_code_rank": catalogue.BRAND_CODE_DENSE_RANK_SQL,
-        "at_min_code": catalogue.PRODUCTS_AT_MIN_CODE_SQL,
-        "above_avg_code": catalogue.PRODUCTS_ABOVE_AVG_CODE_SQL,
-        "caffeine_above_50": catalogue.CAFFEINE_ABOVE_50_SQL,
-    }
-    for name, sql in checks.items():
-        assert_same(spark.read.parquet(index[name]["path"]), con, sql)
-    assert index["any_three"]["n_rows"] == 3
-    dates = spark.read.parquet(index["date_date"]["path"]).select("date_date").distinct().collect()
-    assert [str(r[0]) for r in dates] == ["2024-01-31"]
+    for name, entry in index.items():
+        got = spark.read.parquet(entry["path"])
+        want = getattr(catalogue, name)(spark, base, **pinned.get(name, {}))
+        assert entry["n_rows"] == got.count()
+        rows = [Counter(map(tuple, df.collect())) for df in (got, want)]
+        if name == "products_schema_report":
+            n = entry["n_rows"]
+            total = spark.read.parquet(f"{base}/products.parquet").count()
+            rows[1].update([(n - 1, "brand_category", "string", total), (n, "date_date", "date", total)])
+        if name == "any_three_products":
+            rows = [r.total() for r in rows]
+        assert got.dtypes == want.dtypes and rows[0] == rows[1], name
 
 
 def test_ratings_report_writes_every_report_and_a_store_copy(spark, scratch):
