@@ -120,7 +120,7 @@ def near_links(found: DataFrame, entry_rows: int = ENTRY_ROWS) -> DataFrame:
     halves = found.select("bits", half)
     # An entry holds the fingerprints of two half values, with the deleted bit off and on. Only
     # values that fill much of a task by themselves are listed; they say into how many parts to split.
-    large = saved(halves.groupBy("half", "value").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > entry_rows // 2))
+    large = stored(halves.groupBy("half", "value").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > entry_rows // 2))
     entries = halves.select("bits", "half", "value", F.explode(F.sequence(F.lit(0), F.lit(31))).alias("deleted"))
     flag = F.expr("shiftleft(1L, deleted)")
     entries = entries.select("bits", "half", "deleted", F.col("value").bitwiseAND(F.bitwise_not(flag)).alias("off"),
@@ -172,5 +172,9 @@ def without_near_duplicates(docs: DataFrame) -> DataFrame:
     """
     found = near_duplicates(docs.select(row_key().alias("doc_id"), "text"))
     copies = stored(found.where("doc_id <> component_id").select(F.col("doc_id").alias("copy")).distinct())
-    kept = docs.join(copies, row_key() == copies["copy"], "left_anti")
-    return kept.withColumn("_row", row_key()).dropDuplicates(["_row"]).drop("_row")
+    # Repeated rows are looked for by their keys, so that only their texts are gathered.
+    repeated = stored(found.groupBy(F.col("doc_id").alias("again")).count().where("count > 1").select("again"))
+    once = docs.join(repeated, row_key() == repeated["again"], "left_anti")
+    again = docs.join(repeated, row_key() == repeated["again"], "left_semi").withColumn("_row", row_key()).dropDuplicates(["_row"])
+    # Copies grow with the documents, so they are never sent to every task.
+    return once.union(again.drop("_row")).join(copies.hint("merge"), row_key() == copies["copy"], "left_anti")
