@@ -3,8 +3,8 @@
 An item counts as leaked when a document contains at least 80 percent of its five-word shingles. The
 search is by MinHash, for containment: an item's signature is its few smallest shingle hashes, and a
 document is a candidate when any of its shingles' hashes is in a signature. How many hashes an item
-needs depends on its size, so items are treated by size: of ``n`` shingles a leak may miss a fifth,
-and one hash more than that can't all be missing. No leak escapes, however long the document is.
+needs depends on its size: of ``n`` shingles a leak may miss a fifth, and one hash more than that
+can't all be missing. Long items do with 64 hashes, which all miss a leak less than once in 10^44.
 
 Documents are searched in one pass, row by row, without a shuffle; candidates are then checked on
 the shingles themselves.
@@ -22,8 +22,10 @@ from tessera.sources.tables import read_table
 
 SHINGLE_WORDS = 5
 CONTAINMENT = 0.8
-#: Items that one pass over the documents searches for; their signatures are part of the plan.
-BLOCK_ITEMS = 2_000
+#: Hashes in a signature at most.
+SIGNATURE = 64
+#: Hashes that one pass over the documents searches for; they are part of the plan.
+BLOCK_HASHES = 50_000
 
 
 def _words(text: Column) -> Column:
@@ -48,7 +50,7 @@ def _exact(text: Column) -> Column:
     return F.array_distinct(_shingles(text, lambda words: F.array_join(words, " ")))
 
 
-def find_leaks(docs: DataFrame, items: DataFrame, block_items: int = BLOCK_ITEMS) -> DataFrame:
+def find_leaks(docs: DataFrame, items: DataFrame, block_hashes: int = BLOCK_HASHES) -> DataFrame:
     """``doc_id``, ``item_id`` and ``containment`` for every item (``item_id``, ``text``) in a document.
 
     Case and punctuation don't count. Items and documents with fewer than five words have no
@@ -56,11 +58,12 @@ def find_leaks(docs: DataFrame, items: DataFrame, block_items: int = BLOCK_ITEMS
     give one row of the result. Other columns of either table are ignored.
     """
     hashes = F.array_sort(F.array_distinct(_hashes(F.col("text"))))
-    signature = let(hashes, lambda h: F.slice(h, F.lit(1), F.floor(F.size(h) * (1 - CONTAINMENT) + 1e-9).cast("int") + 1))
+    signature = let(hashes, lambda h: F.slice(h, F.lit(1), F.least(
+        F.lit(SIGNATURE), F.floor(F.size(h) * (1 - CONTAINMENT) + 1e-9).cast("int") + 1)))
     known = stored(items.where(F.size(_words(F.col("text"))) >= SHINGLE_WORDS)
                    .select(F.struct("item_id", F.xxhash64("text")).alias("item"), signature.alias("signature"),
                            _exact(F.col("text")).alias("shingles")))
-    blocks = math.ceil(known.count() / block_items)
+    blocks = math.ceil((known.agg(F.sum(F.size("signature"))).first()[0] or 0) / block_hashes)
     found = docs.select("doc_id", F.lit(None).cast(items.schema["item_id"].dataType).alias("item_id"),
                         F.lit(None).cast("double").alias("containment")).where("false")
     for block in range(blocks):
@@ -70,11 +73,13 @@ def find_leaks(docs: DataFrame, items: DataFrame, block_items: int = BLOCK_ITEMS
 
 
 def _search(docs: DataFrame, items: DataFrame) -> DataFrame:
-    entries = items.select("item", F.explode("signature").alias("hit"))
+    entries = items.select("item", "signature", F.explode("signature").alias("hit"))
     wanted = [r["hit"] for r in entries.select("hit").distinct().collect()]
     hits = F.filter(_hashes(F.col("text")), lambda h: h.isin(wanted))
-    candidates = docs.select("doc_id", "text", hits.alias("hits")).where(F.size("hits") > 0)
-    pairs = candidates.select("doc_id", "text", F.explode(F.array_distinct("hits")).alias("hit")).join(entries, "hit")
+    candidates = docs.select("doc_id", "text", F.array_distinct(hits).alias("hits")).where(F.size("hits") > 0)
+    pairs = candidates.select("doc_id", "text", "hits", F.explode("hits").alias("hit")).join(entries, "hit")
+    # A document meets an item once, by the smallest hash that they share.
+    pairs = pairs.where(F.col("hit") == F.array_min(F.array_intersect("signature", "hits"))).select("doc_id", "text", "item")
     share = F.size(F.array_intersect("shingles", _exact(F.col("text")))) / F.size("shingles")
     return (pairs.join(items.select("item", "shingles"), "item")
             .select("doc_id", "item.item_id", share.alias("containment"))

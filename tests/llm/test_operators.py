@@ -102,17 +102,36 @@ def test_leaks(spark, odd):
     table = odd.select("doc_id", "text").union(spark.createDataFrame(list(docs.items()), "doc_id long, text string"))
     known = spark.createDataFrame(items, "item_id long, text string")
     for block in (1, 100):
-        got = decontaminate.find_leaks(table, known, block_items=block).collect()
+        got = decontaminate.find_leaks(table, known, block_hashes=block).collect()
         assert {(r.doc_id, r.item_id): round(r.containment, 3) for r in got} == {(50, 1): 1.0, (51, 1): round(22 / 26, 3), (54, 2): 1.0}
     assert decontaminate.without_leaks(table, known).count() == table.count() - 3
 
 
+def test_leaks_match_comparing_all_pairs(spark):
+    rng = random.Random(4)
+    items = [(k, words(k, rng.choice([5, 9, 40, 700]), VOCABULARY)) for k in range(16)]
+    docs = []
+    for k in range(60):  # an item with some of its words changed, between other words
+        own = items[k % 16][1].split()
+        for at in rng.sample(range(len(own)), rng.choice([0, 1, len(own) // 20, len(own) // 5])):
+            own[at] = "other"
+        docs.append((k, " ".join([words(-k, 50, VOCABULARY), *own, words(k, 50, VOCABULARY)])))
+
+    def shingles(text):
+        own = text.split()
+        return {tuple(own[k:k + 5]) for k in range(len(own) - 4)}
+
+    shares = {(d, i): len(shingles(a) & shingles(b)) / len(shingles(b)) for d, a in docs for i, b in items}
+    got = decontaminate.find_leaks(*(spark.createDataFrame(rows, f"{name} long, text string") for rows, name in ((docs, "doc_id"), (items, "item_id"))))
+    assert {(r.doc_id, r.item_id): r.containment for r in got.collect()} == {pair: share for pair, share in shares.items() if share >= 0.8}
+
+
 def test_items_without_an_identifier_are_found(spark):
     texts = [words(k, 60, VOCABULARY) for k in range(1, 5)]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     items = spark.createDataFrame([(None, texts[0]), (None, texts[1]), (1, texts[2])], "item_id long, text string")
     for block in (1, 100):
-        got = decontaminate.find_leaks(docs, items, block_items=block).collect()
+        got = decontaminate.find_leaks(docs, items, block_hashes=block).collect()
         assert sorted(map(tuple, got)) == [(0, None, 1.0), (1, None, 1.0), (2, 1, 1.0)]
 
 
