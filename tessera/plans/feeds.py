@@ -142,8 +142,8 @@ def ratings_drop_reconcile(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every delivered rating beside the rating that was published when its file arrived.
 
     ``status`` is ``same`` or ``changed``, ``early`` if the player's ratings were all published later, or
-    ``unknown`` if there are none. Published rows and delivered lines of a player are put in one order of
-    time, and each line takes the last published row before it; no line meets more than that one.
+    ``unknown`` if there are none. Published rows and times of delivery of a player are put in one order, and
+    each delivery takes the last published row before it.
     """
     published = (read_players(spark, base_dir).groupBy("player_id", F.col("updated_at").alias("at"))
                  .agg(F.max(F.struct("edition", "overall")).alias("rating")))
@@ -152,13 +152,15 @@ def ratings_drop_reconcile(spark: SparkSession, base_dir: str) -> DataFrame:
     parsed = _stored_lines(read_feed_lines(spark, base_dir), drops.RATINGS).select(
         "player_id", F.col("received_at").alias("at"), "source_file", "line_no", F.col("overall").alias("delivered_overall"))
     delivered = parsed.checkpoint().where("player_id is not null")  # only good lines have typed values
+    # Each time of delivery is looked up once, however many lines a player has at it.
+    times = delivered.select("player_id", "at", F.lit(1).alias("asked")).distinct()
     player = Window.partitionBy("player_id")
-    # At equal times the published row, which has no file, comes first.
-    so_far = player.orderBy("at", F.col("source_file").asc_nulls_first()).rowsBetween(Window.unboundedPreceding, 0)
-    both = published.unionByName(delivered, allowMissingColumns=True).select(
+    so_far = player.orderBy("at", F.col("asked").asc_nulls_first()).rowsBetween(Window.unboundedPreceding, 0)
+    found = published.unionByName(times, allowMissingColumns=True).select(
         "*", F.last("rating", ignorenulls=True).over(so_far).alias("then"), F.count("rating").over(player).alias("_published"))
+    both = delivered.join(found.where("asked = 1").select("player_id", "at", "then", "_published"), ["player_id", "at"])
     status = (F.when(F.col("_published") == 0, "unknown").when(F.col("then").isNull(), "early")
               .when(F.col("delivered_overall").eqNullSafe(F.col("then.overall")), "same").otherwise("changed"))
-    return both.where("source_file is not null").select(
+    return both.select(
         "source_file", "line_no", "player_id", "delivered_overall", "then.edition",
         F.col("then.overall").alias("published_overall"), status.alias("status"))
