@@ -682,3 +682,26 @@ CATALOGUE_ANOMALIES_SQL = (
     "product_name <> regexp_replace(product_name, '^\\s+|\\s+$', '', 'g')) FROM products "
     "UNION ALL SELECT 'repeated_row', (SELECT count(*) FROM products) - (SELECT count(*) FROM (SELECT DISTINCT * FROM products))"
 )
+
+
+def product_edit_sessions(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Bursts of edits: runs of two or more edit times of a code, each less than a day after the one before.
+
+    A product's edit times are the different creation and modification times on its records, so
+    repeated records add nothing. ``session_end`` is the last edit.
+    """
+    edits = (read_products(spark, base_dir).select("code", F.explode(F.array("created_t", "last_modified_t")).alias("t"))
+             .where("t is not null").distinct())
+    # Spark joins times that are exactly the gap apart; those a whole day apart are to be separate.
+    sessions = edits.groupBy("code", F.session_window(F.timestamp_seconds("t"), "86399 seconds")).agg(
+        F.min("t").alias("session_start"), F.max("t").alias("session_end"), F.count(F.lit(1)).alias("n_edits"))
+    return sessions.where("n_edits > 1").select("code", "session_start", "session_end", "n_edits")
+
+
+PRODUCT_EDIT_SESSIONS_SQL = """
+WITH edit AS (SELECT code, created_t AS t FROM products UNION SELECT code, last_modified_t FROM products),
+begun AS (SELECT code, t, coalesce(t - lag(t) OVER (PARTITION BY code ORDER BY t) >= 86400, true)::INT AS starts FROM edit),
+numbered AS (SELECT code, t, sum(starts) OVER (PARTITION BY code ORDER BY t) AS session FROM begun)
+SELECT code, min(t) AS session_start, max(t) AS session_end, count(*) AS n_edits
+FROM numbered GROUP BY code, session HAVING count(*) > 1
+"""

@@ -519,3 +519,22 @@ RATINGS_CORRECTIONS_SQL = (
     "max(updated_at) AS last_published, count(DISTINCT coalesce(overall, -1)) > 1 AS overall_changed "
     "FROM (SELECT DISTINCT * FROM players) GROUP BY player_id, edition HAVING count(*) > 1"
 )
+
+
+def ratings_cube(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Current ratings by edition, nationality and position, with every subtotal and the grand total.
+
+    The ``all_*`` flags tell a total over a column from ratings that have no value there.
+    """
+    totals = {"all_editions": "edition", "all_nationalities": "nationality", "all_positions": "position"}
+    cur = current_ratings(read_players(spark, base_dir))
+    return cur.cube(*totals.values()).agg(
+        *[(F.grouping(c) == 1).alias(name) for name, c in totals.items()], F.count(F.lit(1)).alias("n_ratings"),
+        F.count_distinct("player_id").alias("n_players"), F.avg("overall").alias("avg_overall")).where("n_ratings > 0")
+
+
+RATINGS_CUBE_SQL = f"""
+SELECT edition, nationality, position, grouping(edition) = 1 AS all_editions, grouping(nationality) = 1 AS all_nationalities,
+       grouping(position) = 1 AS all_positions, count(*) AS n_ratings, count(DISTINCT player_id) AS n_players, avg(overall) AS avg_overall
+FROM {CURRENT_SQL} GROUP BY CUBE (edition, nationality, position) HAVING count(*) > 0
+"""

@@ -37,6 +37,7 @@ ORACLE = [
     (cat.catalogue_anomalies, cat.CATALOGUE_ANOMALIES_SQL, False),
     (cat.ingredient_associations, cat.INGREDIENT_ASSOCIATIONS_SQL, False),
     (cat.catalogue_change_history, cat.CATALOGUE_CHANGE_HISTORY_SQL, False),
+    (cat.product_edit_sessions, cat.PRODUCT_EDIT_SESSIONS_SQL, False),
 ]
 
 
@@ -133,3 +134,11 @@ def test_current_brand_categories_count_each_code_once(spark):
 def test_caffeine_profile_reads_only_rows_with_caffeine(spark):
     plan = cat.category_caffeine_profile(spark, dataset("sf0.01"))._jdf.queryExecution().toString()
     assert "IsNotNull(caffeine_100g)" in plan
+
+
+def test_a_gap_of_a_day_ends_a_session(spark, scratch):
+    day = 86_400
+    rows = [("a", 0, day - 1), ("a", day - 1, 2 * day - 2), ("a", 3 * day - 2, 3 * day - 2), ("a", 3 * day - 1, 0), ("b", 5, 5), ("c", 9, 7), ("c", 9, 7)]
+    spark.createDataFrame(rows, "code string, created_t long, last_modified_t long").write.parquet(f"{scratch}/products.parquet")
+    got = {tuple(r) for r in cat.product_edit_sessions(spark, scratch).collect()}
+    assert got == {("a", 0, 2 * day - 2, 3), ("a", 3 * day - 2, 3 * day - 1, 2), ("c", 7, 9, 2)}

@@ -28,6 +28,7 @@ ORACLE = [
     (rt.rating_progression, rt.RATING_PROGRESSION_SQL, False),
     (rt.ratings_corrections, rt.RATINGS_CORRECTIONS_SQL, False),
     (rt.club_transfer_balance, rt.CLUB_TRANSFER_BALANCE_SQL, False),
+    (rt.ratings_cube, rt.RATINGS_CUBE_SQL, False),
     (rt.overall_row_number, rt.OVERALL_ROW_NUMBER_SQL, False),
     (rt.players_rebalance_200, rt.PLAYERS_REBALANCE_200_SQL, False),
     (rt.ratings_copy_to_store, rt.RATINGS_COPY_TO_STORE_SQL, False),
