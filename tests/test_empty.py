@@ -13,13 +13,13 @@ JOBS = [getattr(catalogue, n) for n in (
     "brand_token_counts", "country_product_counts", "product_monthly_additions", "grade_by_category",
     "category_caffeine_profile", "brand_caffeine_top3", "approx_distinct_brands", "approx_caffeine_percentiles",
     "approx_brand_heavy_hitters", "catalogue_anomalies", "ingredient_counts", "quantity_normalized",
-    "ingredient_associations", "catalogue_change_history")] + [getattr(ratings, n) for n in (
+    "ingredient_associations", "catalogue_change_history", "product_edit_sessions")] + [getattr(ratings, n) for n in (
     "players_schema_report", "players_preview", "players_over_28", "players_over_28_by_age", "age_avg_overall",
     "age_overall_dense_rank", "approx_overall_quantiles", "photo_tokens", "photo_token_counts",
     "players_at_max_overall", "players_at_min_overall", "players_above_avg_overall", "overall_row_number",
     "rating_summary", "top_player_per_age", "players_above_club_avg", "club_strength", "value_by_position",
     "player_units_normalized", "career_span", "rating_progression", "nationality_age_profile", "ratings_corrections", "club_transfer_balance",
-    "players_rebalance_200", "ratings_copy_to_store", "players_write_by_age")] + [
+    "players_rebalance_200", "ratings_copy_to_store", "players_write_by_age", "ratings_cube")] + [
     countries.countries_timezones_clean, feeds.feed_file_summary, feeds.resent_files, feeds.catalogue_drop_apply,
     feeds.ratings_drop_reconcile]
 
