@@ -535,17 +535,15 @@ QUANTITY_UNITS = {
 QUANTITY_PATTERN = r"(?i)^\s*(?:([0-9]+)\s*x\s*)?([0-9]+(?:[.,][0-9]+)?)\s*(mg|g|kg|ml|cl|dl|l)\s*$"
 
 
-def quantity_normalized(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Pack sizes typed as text ('250 ml', '6 x 33 cl', '1,5 L') in grams or millilitres.
+def with_pack_size(df: DataFrame) -> DataFrame:
+    """``df`` with ``pack_count``, ``unit_amount``, ``base_unit`` and ``total_amount`` read from ``quantity``.
 
-    Per catalogue row: the pack count (1 when not given), the amount of one unit and the whole
-    pack in the base unit, and that unit. Text in no known form gives nulls. Amounts are
-    doubles; everything is a per-row projection.
+    The pack count is 1 when not given; amounts are doubles in grams or millilitres. Text in no known
+    form gives nulls. Everything is a per-row projection.
     """
     q = F.col("quantity")
-    df = read_products(spark, base_dir).select("code", "quantity")
     # Each piece is extracted once; the outputs are derived from these columns.
-    parsed = df.select("code", "quantity", q.rlike(QUANTITY_PATTERN).alias("_ok"),
+    parsed = df.select("*", q.rlike(QUANTITY_PATTERN).alias("_ok"),
                        F.regexp_extract(q, QUANTITY_PATTERN, 1).alias("_count"),
                        F.regexp_replace(F.regexp_extract(q, QUANTITY_PATTERN, 2), ",", ".").alias("_amount"),
                        F.lower(F.regexp_extract(q, QUANTITY_PATTERN, 3)).alias("_unit"))
@@ -556,16 +554,21 @@ def quantity_normalized(spark: SparkSession, base_dir: str) -> DataFrame:
         factor = F.when(unit == name, F.lit(float(f))).otherwise(factor)
     count = F.when(F.col("_count") == "", F.lit(1).cast("bigint")).otherwise(F.col("_count").try_cast("bigint"))
     each = F.col("_amount").try_cast("double") * factor
-    sized = parsed.select("code", "quantity", "_ok", count.alias("_n"), each.alias("_each"), base.alias("_base"))
+    sized = parsed.select(*df.columns, "_ok", count.alias("_n"), each.alias("_each"), base.alias("_base"))
     matched = F.col("_ok")
     total = F.col("_n") * F.col("_each")
-    return sized.select("code", "quantity",
+    return sized.select(*df.columns,
                         F.when(matched, F.col("_n")).alias("pack_count"),
                         F.when(matched, F.col("_each")).cast("double").alias("unit_amount"),
                         F.when(matched, F.col("_base")).alias("base_unit"),
                         F.when(matched, total).cast("double").alias("total_amount"))
 
 
+def quantity_normalized(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Pack sizes typed as text ('250 ml', '6 x 33 cl', '1,5 L') in grams or millilitres, per catalogue row."""
+    return with_pack_size(read_products(spark, base_dir).select("code", "quantity"))
+
+
 def _quantity_sql() -> str:
     pat = QUANTITY_PATTERN
 

@@ -465,17 +465,24 @@ RATING_PROGRESSION_SQL = (
 )
 
 
+def club_moves(players: DataFrame) -> DataFrame:
+    """``edition``, ``club``, ``value`` and ``before.club`` of every player whose club differs from that in their
+    previous edition. Having no club counts as a club of its own.
+
+    Like the rating progression, the window sees one row per player and edition.
+    """
+    cur = current_ratings(players, ["club", "value"])
+    before = F.lag(F.struct("club")).over(Window.partitionBy("player_id").orderBy("edition"))
+    return (cur.select("edition", "club", "value", before.alias("before"))
+            .where(F.col("before").isNotNull() & ~F.col("club").eqNullSafe(F.col("before.club"))))
+
+
 def club_transfer_balance(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per edition and club, how many players arrived and left, and their market value in euros.
 
-    A player moves when the club differs from that in their previous edition; having no club counts as
-    a club of its own here, but gets no row. Unreadable values count as 0. Like the rating progression,
-    the window sees one row per player and edition.
+    Having no club gets no row. Unreadable values count as 0.
     """
-    cur = current_ratings(read_players(spark, base_dir), ["club", "value"])
-    before = F.lag(F.struct("club")).over(Window.partitionBy("player_id").orderBy("edition"))
-    moves = (cur.select("edition", "club", "value", before.alias("before"))
-             .where(F.col("before").isNotNull() & ~F.col("club").eqNullSafe(F.col("before.club")))
+    moves = (club_moves(read_players(spark, base_dir))
              .withColumn("eur", F.coalesce(money_eur("value"), F.lit(0.0))))
     none, zero = F.lit(0).cast("bigint"), F.lit(0.0)
     arrival = F.struct("club", F.lit(1).cast("bigint").alias("n_in"), none.alias("n_out"),

@@ -2,7 +2,7 @@
 
 import pytest
 
-from tessera.plans import catalogue, countries, feeds, ratings
+from tessera.plans import catalogue, clean, countries, feeds, lookalikes, ratings, scouting, sketches
 from tests.conftest import dataset
 
 JOBS = [getattr(catalogue, n) for n in (
@@ -21,7 +21,8 @@ JOBS = [getattr(catalogue, n) for n in (
     "player_units_normalized", "career_span", "rating_progression", "nationality_age_profile", "ratings_corrections", "club_transfer_balance",
     "players_rebalance_200", "ratings_copy_to_store", "players_write_by_age", "ratings_cube")] + [
     countries.countries_timezones_clean, feeds.feed_file_summary, feeds.resent_files, feeds.catalogue_drop_apply,
-    feeds.ratings_drop_reconcile]
+    feeds.ratings_drop_reconcile, clean.catalogue_clean, sketches.brand_month_sketches, lookalikes.product_lookalikes,
+    lookalikes.brand_typo_groups, scouting.best_value_players, scouting.club_transfer_influence]
 
 ONE_ROW = {"products_min_code", "approx_distinct_brands", "approx_caffeine_percentiles", "rating_summary",
            "products_schema_report", "players_schema_report", "catalogue_anomalies"}
