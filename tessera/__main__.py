@@ -9,8 +9,8 @@ Streaming job, running until stopped (or once over what has arrived, with --once
     python -m tessera stream <job> --source DIR --out DIR --checkpoint DIR [--kind catalogue|ratings]
                              [--every "1 minute" | --once] [--conf key=value ...]
 
-``<module>`` is one of the job modules in :mod:`tessera.plans` (catalogue, clean, sketches,
-lookalikes, ratings, scouting, countries, feeds, reports, models); ``<job>`` is a function taking ``(spark, base_dir)``. Streaming jobs are
+``<module>`` is one of the job modules in :mod:`tessera.plans` (catalogue, clean, ingredients,
+sketches, lookalikes, ratings, scouting, countries, feeds, reports, models); ``<job>`` is a function taking ``(spark, base_dir)``. Streaming jobs are
 those of :mod:`tessera.streaming.jobs`: brand_category_counts, caffeine_alerts, catalogue_current,
 ratings_latest and feed_lines_hourly watch a folder of Parquet files; drop_ingest watches
 ``<source>/drops/<kind>/`` for raw drop files.
@@ -23,7 +23,8 @@ import importlib
 
 from tessera.session import build_session
 
-JOB_MODULES = ("catalogue", "clean", "sketches", "lookalikes", "ratings", "scouting", "countries", "feeds", "reports", "models")
+JOB_MODULES = ("catalogue", "clean", "ingredients", "sketches", "lookalikes", "ratings", "scouting",
+               "countries", "feeds", "reports", "models")
 TABLE_STREAMS = ("brand_category_counts", "caffeine_alerts", "catalogue_current", "ratings_latest",
                  "feed_lines_hourly")
 

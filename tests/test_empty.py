@@ -2,7 +2,7 @@
 
 import pytest
 
-from tessera.plans import catalogue, clean, countries, feeds, lookalikes, ratings, scouting, sketches
+from tessera.plans import catalogue, clean, countries, feeds, ingredients, lookalikes, ratings, scouting, sketches
 from tests.conftest import dataset
 
 JOBS = [getattr(catalogue, n) for n in (
@@ -22,7 +22,7 @@ JOBS = [getattr(catalogue, n) for n in (
     "players_rebalance_200", "ratings_copy_to_store", "players_write_by_age", "ratings_cube")] + [
     countries.countries_timezones_clean, feeds.feed_file_summary, feeds.resent_files, feeds.catalogue_drop_apply,
     feeds.ratings_drop_reconcile, clean.catalogue_clean, sketches.brand_month_sketches, lookalikes.product_lookalikes,
-    lookalikes.brand_typo_groups, scouting.best_value_players, scouting.club_transfer_influence]
+    lookalikes.brand_typo_groups, ingredients.ingredient_tree, scouting.best_value_players, scouting.club_transfer_influence]
 
 ONE_ROW = {"products_min_code", "approx_distinct_brands", "approx_caffeine_percentiles", "rating_summary",
            "products_schema_report", "players_schema_report", "catalogue_anomalies"}
