@@ -32,7 +32,8 @@ def _merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """
     held = None
     for batch in batches:
-        table = pa.Table.from_batches([batch])
+        # By names only: tables whose columns differ in whether they may hold nulls can't be joined.
+        table = pa.Table.from_arrays(batch.columns, names=batch.schema.names)
         if held is not None:
             table = pa.concat_tables([held, table])
         if not table.num_rows:

@@ -48,6 +48,16 @@ def test_exact_duplicates(spark, odd, keep, best):
     assert Counter(map(tuple, exact_dedup.exact_duplicates(odd, keep).collect())) == want
 
 
+def test_exact_duplicates_of_several_batches_in_one_task(spark):
+    docs = spark.range(50).selectExpr("id AS doc_id", "concat('text ', id % 7) AS text").coalesce(1)
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 3)
+    try:
+        got = exact_dedup.exact_duplicates(docs).select("doc_id", "keep_id", "group_size").collect()
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+    assert sorted(map(tuple, got)) == [(i, i % 7, len(range(i % 7, 50, 7))) for i in range(50)]
+
+
 def test_duplicate_documents_match_sql(spark):
     import duckdb
     base = dataset("odd")
