@@ -23,7 +23,7 @@ from pyspark.sql.types import StructType
 
 from tessera.functions.columns import brand_category
 from tessera.sources import drops
-from tessera.sources.current_table import (COMPACT_EVERY, append_changes, compact_changes, committed_children,
+from tessera.sources.current_table import (COMPACT_EVERY, append_changes, committed_children, compact_when_due,
                                            read_changed_table)
 
 AVAILABLE_NOW = {"availableNow": True}
@@ -35,8 +35,7 @@ def _keyed_writer(table_dir: str, keys: list[str], version: str, compact_every:
         spark = batch.sparkSession
         rows = batch.select(*columns) if columns else batch
         append_changes(spark, table_dir, rows, keys, version, batch_id)
-        if compact_every and (batch_id + 1) % compact_every == 0:
-            compact_changes(spark, table_dir, keys, version, batch_id)
+        compact_when_due(spark, table_dir, keys, version, batch_id, compact_every)
     return write
 
 
@@ -108,7 +107,8 @@ def start_catalogue_current(spark: SparkSession, source_dir: str, schema: Struct
     """Current catalogue (one row per code) from a stream of exported records.
 
     Each batch costs work in proportion to the batch, not to the table: its latest row per code
-    goes to the change log, which is compacted every ``compact_every`` batches.
+    goes to the change log. Every ``compact_every`` batches the log is compacted if it has outgrown the
+    compacted table.
     """
     records = _records(spark, source_dir, schema, max_files)
     writer = _keyed_writer(table_dir, CATALOGUE_KEY, "last_modified_t", compact_every)

@@ -75,3 +75,12 @@ def test_merges_compact_and_still_read_the_same(spark, scratch):
     want = sorted({str(k % 7): (str(k % 7), v, f"n{v}") for v, k in enumerate(range(25))}.values())
     assert got == want
     assert committed_batches(spark, scratch) == list(range(25))
+
+
+def test_many_merges_rewrite_the_table_few_times(spark, scratch):
+    from tessera.sources.current_table import committed_children
+    for k in range(12):
+        rows = spark.range(k * 50, k * 50 + 50, 1, 1).selectExpr("string(id) AS code", "id AS last_modified_t", "sha2(string(id), 256) AS name")
+        state = merge_into(spark, scratch, rows, ["code"], "last_modified_t", compact_every=1)
+    assert state.count() == 600
+    assert 2 <= len(committed_children(spark, f"{scratch}/compacted", "upto=")) <= 6
