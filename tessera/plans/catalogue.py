@@ -692,8 +692,13 @@ def product_edit_sessions(spark: SparkSession, base_dir: str) -> DataFrame:
 
     A product's edit times are the different creation and modification times on its records, so
     repeated records add nothing. ``session_end`` is the last edit.
+
+    Records are spread by code first: then one shuffle serves both steps, and no task gathers the times
+    of a whole split of the table.
     """
-    edits = (read_products(spark, base_dir).select("code", F.explode(F.array("created_t", "last_modified_t")).alias("t"))
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    records = read_products(spark, base_dir).select("code", "created_t", "last_modified_t").repartition(tasks, "code")
+    edits = (records.select("code", F.explode(F.array("created_t", "last_modified_t")).alias("t"))
              .where("t is not null").distinct())
     # Spark joins times that are exactly the gap apart; those a whole day apart are to be separate.
     sessions = edits.groupBy("code", F.session_window(F.timestamp_seconds("t"), "86399 seconds")).agg(

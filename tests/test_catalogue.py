@@ -142,3 +142,8 @@ def test_a_gap_of_a_day_ends_a_session(spark, scratch):
     spark.createDataFrame(rows, "code string, created_t long, last_modified_t long").write.parquet(f"{scratch}/products.parquet")
     got = {tuple(r) for r in cat.product_edit_sessions(spark, scratch).collect()}
     assert got == {("a", 0, 2 * day - 2, 3), ("a", 3 * day - 2, 3 * day - 1, 2), ("c", 7, 9, 2)}
+
+
+def test_edit_sessions_shuffle_the_records_once(spark):
+    plan = cat.product_edit_sessions(spark, dataset("sf0.01"))._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 1
