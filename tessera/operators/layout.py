@@ -7,12 +7,21 @@ from contextlib import contextmanager
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 
+#: Tasks for what one task scans: stored columns are several times smaller than their rows in memory.
+TASKS_PER_SPLIT = 16
+
 
 def rebalance(df: DataFrame, n: int = 200) -> DataFrame:
     """Round-robin the rows over ``n`` partitions: near-equal sizes whatever the key skew."""
     return df.repartition(n)
 
 
+def by_key(df: DataFrame, *keys: str) -> DataFrame:
+    """Hash the rows of a stored table by ``keys``. A larger table gets more tasks, not larger ones."""
+    usual = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return df.repartition(max(usual, TASKS_PER_SPLIT * df.rdd.getNumPartitions()), *keys)
+
+
 @contextmanager
 def kept(df: DataFrame, level: StorageLevel = StorageLevel.MEMORY_AND_DISK):
     """Keep ``df`` for reuse by several queries inside the block, then release it.

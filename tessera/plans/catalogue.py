@@ -17,7 +17,7 @@ from tessera.functions.columns import (BRAND_LABEL_DEFAULT, BRAND_LABELS, brand_
                                        run_date, split_pieces, strip_outer)
 from tessera.operators import aggregates, approx, explore, filters, ranking
 from tessera.operators.current import exact_dedup
-from tessera.operators.layout import kept
+from tessera.operators.layout import by_key, kept
 from tessera.operators.views import sql_view
 from tessera.plans.common import run_date_setting, schema_report_sql, new_table
 from tessera.session import checkpoint_root, work_dir
@@ -295,6 +295,10 @@ BRAND_TOKEN_COUNTS_SQL = (f"SELECT brand, count(*) AS n_rows, count(DISTINCT cod
                           f"SELECT code, unnest({_pieces_sql('brands')}) AS brand FROM products) GROUP BY brand")
 
 
+#: A parenthesised note without another one inside.
+INNERMOST_NOTE = r"\([^()]*\)"
+
+
 def ingredient_names(c: str = "ingredients_text"):
     """Ingredient list text to distinct ingredient names.
 
@@ -303,29 +307,34 @@ def ingredient_names(c: str = "ingredients_text"):
     is split on commas, and each piece has its outer white space removed, inner runs made one space
     and case lowered. Empty pieces are dropped.
     """
-    # A text has no deeper notes than opening brackets; passes after the last note cost nothing.
-    text = F.col(c)
-    brackets = F.char_length(text) - F.char_length(F.replace(text, F.lit("(")))
-    bare = F.aggregate(F.sequence(F.lit(0), brackets), text, lambda rest, _: F.when(
-        rest.contains("("), F.regexp_replace(rest, r"\([^()]*\)", "")).otherwise(rest))
+    # One pass removes notes that hold no others, which is most of them. What is left has no deeper
+    # notes than opening brackets.
+    bare = F.regexp_replace(F.col(c), INNERMOST_NOTE, "")
+    brackets = F.char_length(bare) - F.char_length(F.replace(bare, F.lit("(")))
+    bare = F.when(bare.contains("("), F.aggregate(F.sequence(F.lit(1), brackets), bare, lambda rest, _: F.when(
+        rest.contains("("), F.regexp_replace(rest, INNERMOST_NOTE, "")).otherwise(rest))).otherwise(bare)
     # Case and white space are normalised once on the whole text rather than on every piece:
-    # after the squeeze, the only outer space a piece can carry is one blank at either end.
-    squeezed = F.regexp_replace(F.lower(bare), r"\s+", " ")
-    names = F.transform(F.split(squeezed, " ?, ?"), lambda p: F.trim(p))
-    return F.array_distinct(F.filter(names, lambda p: p != F.lit("")))
+    # after the squeeze, a comma has at most one blank at either side.
+    squeezed = F.trim(F.regexp_replace(F.lower(bare), r"\s{2,}|[^\S ]", " "))
+    pieces = F.split(F.replace(F.replace(squeezed, F.lit(", "), F.lit(",")), F.lit(" ,"), F.lit(",")), ",")
+    return F.array_distinct(F.array_remove(pieces, ""))
+
+
+def _texts_by_code(products: DataFrame) -> DataFrame:
+    """Ingredient texts, a product's rows together: whole texts are much less to move than their names."""
+    return by_key(products.select("code", "ingredients_text").where("ingredients_text is not null"), "code")
 
 
 def ingredient_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     """How many products and catalogue rows list each ingredient, over whole ingredient texts.
 
-    A row counts an ingredient once however often its list repeats it. The distinct product count
-    is reduced map-side on (ingredient, code) before the per-ingredient count, so a common
-    ingredient such as salt costs one row per partition in the last shuffle.
+    A row counts an ingredient once however often its list repeats it. A product's rows are brought
+    together as texts, so its ingredients are counted where they are, and a common ingredient such as
+    salt costs one row per partition in the last shuffle.
     """
-    df = read_products(spark, base_dir).select("code", "ingredients_text")
-    names = df.select("code", F.explode(ingredient_names()).alias("ingredient"))
-    return names.groupBy("ingredient").agg(F.countDistinct("code").alias("n_products"),
-                                           F.count(F.lit(1)).alias("n_rows"))
+    names = _texts_by_code(read_products(spark, base_dir)).select("code", F.explode(ingredient_names()).alias("ingredient"))
+    per_product = names.groupBy("code", "ingredient").agg(F.count(F.lit(1)).alias("n"))
+    return per_product.groupBy("ingredient").agg(F.count(F.lit(1)).alias("n_products"), F.sum("n").alias("n_rows"))
 
 
 def _bare_ingredients_sql(deepest: int = 8) -> str:
