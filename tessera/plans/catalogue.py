@@ -325,6 +325,12 @@ def _texts_by_code(products: DataFrame) -> DataFrame:
     return by_key(products.select("code", "ingredients_text").where("ingredients_text is not null"), "code")
 
 
+def product_ingredients(products: DataFrame) -> DataFrame:
+    """``code`` and ``names``: the different ingredients that a product's rows list, for products with any."""
+    lists = _texts_by_code(products).select("code", ingredient_names().alias("names")).where(F.size("names") > 0)
+    return lists.groupBy("code").agg(F.array_distinct(F.flatten(F.collect_set("names"))).alias("names"))
+
+
 def ingredient_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     """How many products and catalogue rows list each ingredient, over whole ingredient texts.
 
@@ -362,19 +368,22 @@ def ingredient_associations(spark: SparkSession, base_dir: str, min_share: str =
     ``lift`` is how much more often than by chance the two occur together.
     """
     checkpoint_root(spark)
-    listed = (read_products(spark, base_dir).select("code", F.explode(ingredient_names()).alias("name"))
-              .distinct().checkpoint())
-    total = listed.select("code").distinct().count()
+    lists = product_ingredients(read_products(spark, base_dir)).select("names").checkpoint()
+    total = lists.count()
     enough = F.lit(total) * F.lit(min_share).cast("decimal(10,9)")
-    common = listed.groupBy("name").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= enough)
-    lists = (listed.join(common, "name").groupBy("code")
-             .agg(F.sort_array(F.collect_list(F.struct("name", "n"))).alias("names")))
-    firsts = lists.select("names", F.posexplode("names").alias("at", "a"))
+    # However large the catalogue, these are at most as many as a mean list has names, divided by the share.
+    common = {r["name"]: r["n"] for r in lists.select(F.explode("names").alias("name")).groupBy("name")
+              .agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= enough).collect()}
+    kept_names = F.array_sort(F.filter("names", lambda name: name.isin(list(common))))
+    firsts = lists.select(kept_names.alias("names")).select("names", F.posexplode("names").alias("at", "a"))
     pairs = firsts.select("a", F.explode(F.slice("names", F.col("at") + 2, F.size("names"))).alias("b"))
     counted = pairs.groupBy("a", "b").agg(F.count(F.lit(1)).alias("n_codes")).where(F.col("n_codes") >= enough)
-    by_chance = F.col("a.n").cast("double") * F.col("b.n")
-    return counted.select(F.col("a.name").alias("ingredient_a"), F.col("b.name").alias("ingredient_b"), "n_codes",
-                          (F.col("n_codes").cast("double") * F.lit(total) / by_chance).alias("lift"))
+    single = spark.createDataFrame(list(common.items()), "name string, n bigint")
+    by_chance = F.col("x.n").cast("double") * F.col("y.n")
+    return (counted.join(F.broadcast(single.alias("x")), F.col("a") == F.col("x.name"))
+            .join(F.broadcast(single.alias("y")), F.col("b") == F.col("y.name"))
+            .select(F.col("a").alias("ingredient_a"), F.col("b").alias("ingredient_b"), "n_codes",
+                    (F.col("n_codes").cast("double") * F.lit(total) / by_chance).alias("lift")))
 
 
 INGREDIENT_ASSOCIATIONS_SQL = f"""

@@ -71,14 +71,15 @@ def test_enrich_writes_and_replaces(spark, scratch):
     assert_same(cat.catalogue_enrich(spark, base, out_dir=scratch, as_of="2024-01-31"), con, want)
 
 
-def test_ingredients_of_a_larger_table_are_read_by_more_tasks(spark, scratch):
+@pytest.mark.parametrize("read", [cat.ingredient_counts, lambda spark, base: cat.product_ingredients(cat.read_products(spark, base))])
+def test_ingredients_of_a_larger_table_are_read_by_more_tasks(spark, scratch, read):
     rows = spark.range(600).selectExpr("string(id) AS code", "'salt, water' AS ingredients_text")
     before, tasks = spark.conf.get("spark.sql.files.maxPartitionBytes"), {}
     spark.conf.set("spark.sql.files.maxPartitionBytes", "1k")
     try:
         for files in (1, 6):
             rows.repartition(files).write.parquet(f"{scratch}/{files}/products.parquet")
-            plan = cat.ingredient_counts(spark, f"{scratch}/{files}")._jdf.queryExecution().executedPlan().toString()
+            plan = read(spark, f"{scratch}/{files}")._jdf.queryExecution().executedPlan().toString()
             tasks[files] = max(map(int, re.findall(r"hashpartitioning\(.*, (\d+)\)", plan)))
     finally:
         spark.conf.set("spark.sql.files.maxPartitionBytes", before)
