@@ -23,7 +23,7 @@ TEXT_OPTIONS = {"inferSchema": "false", "escape": '"'}
 def breaks_lines(spark: SparkSession, path: str) -> bool:
     """Whether values may hold line breaks: then some line has an odd number of quotes.
 
-    Such an export must be read file by file. All others are split, so that many tasks read a large file.
+    The records of such an export are put together from their lines; all others have one record a line.
     """
     quotes = F.length("value") - F.length(F.replace("value", F.lit('"'), F.lit("")))
     return not spark.read.text(path).where(quotes % 2 == 1).isEmpty()
@@ -57,9 +57,9 @@ def load_report(df: DataFrame) -> DataFrame:
 
 def catalogue_text_load(spark: SparkSession, path: str) -> DataFrame:
     """What a tab-separated catalogue export holds, whatever its file names end in."""
-    return load_report(typed(tsv_scan(spark, path, multiLine=breaks_lines(spark, path), **TEXT_OPTIONS)))
+    return load_report(typed(tsv_scan(spark, path, across_lines=breaks_lines(spark, path), **TEXT_OPTIONS)))
 
 
 def ratings_text_load(spark: SparkSession, path: str) -> DataFrame:
     """What a comma-separated export of player ratings holds."""
-    return load_report(typed(csv_scan(spark, path, multiLine=breaks_lines(spark, path), **TEXT_OPTIONS)))
+    return load_report(typed(csv_scan(spark, path, across_lines=breaks_lines(spark, path), **TEXT_OPTIONS)))

@@ -16,6 +16,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tessera.sources.records import whole_records
+
 NULL_TOKEN = "\\N"
 TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 
@@ -30,8 +32,14 @@ ROUND_TRIP_OPTIONS = {
 
 
 def scan_delimited(spark: SparkSession, path: str, sep: str = ",", schema: StructType | str | None = None,
-                   header: bool = True, **options) -> DataFrame:
-    """Read headed delimited text; types are inferred unless ``schema`` is given."""
+                   header: bool = True, across_lines: bool = False, **options) -> DataFrame:
+    """Read headed delimited text; types are inferred unless ``schema`` is given.
+
+    With ``across_lines``, quoted values may hold line breaks, and many tasks still read a large file. Quotes inside
+    quotes must be doubled (``escape='"'``).
+    """
+    if across_lines:
+        options["multiLine"] = "true"
     reader = spark.read.option("header", str(header).lower()).option("sep", sep)
     if schema is not None:
         reader = reader.schema(schema)
@@ -39,7 +47,11 @@ def scan_delimited(spark: SparkSession, path: str, sep: str = ",", schema: Struc
         reader = reader.option("inferSchema", "true")
     for k, v in options.items():
         reader = reader.option(k, v)
-    return reader.csv(path)
+    table = reader.csv(path)
+    if not across_lines:
+        return table
+    row = F.from_csv("record", table.schema.toDDL(), {**options, "sep": sep, "lineSep": "\n"})
+    return whole_records(spark, path, sep, header).select(row.alias("row")).select("row.*")
 
 
 def csv_scan(spark: SparkSession, path: str, schema=None, **options) -> DataFrame:
