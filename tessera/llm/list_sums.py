@@ -16,7 +16,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tessera.llm.common import saved
+from tessera.llm.common import stored
 
 #: Links that one task puts in order by itself.
 AT_ONCE = 50_000
@@ -30,9 +30,10 @@ def _in_order(names: list[str]):
     """One list's links, all in one frame, with their values summed up to but not including each."""
 
     def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        rows = pd.concat(frames, ignore_index=True)
-        if not len(rows):
+        frames = [frame for frame in frames if len(frame)]
+        if not frames:
             return
+        rows = pd.concat(frames, ignore_index=True)
         place = {link: k for k, link in enumerate(rows["link"])}
         follows = [-1 if pd.isna(n) else place[n] for n in rows["next"]]
         order = [(set(range(len(rows))) - set(follows)).pop()]
@@ -50,9 +51,12 @@ def sums_before(links: DataFrame, names: list[str], at_once: int = AT_ONCE) -> D
 
     ``links`` is one list: the long columns ``link`` and ``next`` (null at the end) and the long
     columns ``names``. An empty table gives an empty result.
+
+    Each round is stored as a table, which has a known size. The size estimated for a checkpoint multiplies with every
+    join, until the number alone fills the driver's memory.
     """
     taken = [F.lit(None).cast("long").alias(c) for c in ("by", *(f"by_{n}" for n in names))]
-    rounds, rest = [], saved(links.select("link", F.col("next").cast("long"), *names))
+    rounds, rest = [], stored(links.select("link", F.col("next").cast("long"), *names))
     while rest.count() > at_once:
         toss = len(rounds)
         takes = _heads("link", toss) & F.col("next").isNotNull() & ~_heads("next", toss)
@@ -61,12 +65,12 @@ def sums_before(links: DataFrame, names: list[str], at_once: int = AT_ONCE) -> D
         # Every link is a row here but those that take in another: they live on in the other's row.
         tails = rest.where(~_heads("link", toss)).join(takers, "link", "left")
         others = rest.where(_heads("link", toss) & ~takes).select("*", *taken)
-        rounds.append(saved(tails.select(others.columns).union(others)))
+        rounds.append(stored(tails.select(others.columns).union(others)))
         rest = rounds[-1].select(F.coalesce("by", "link").alias("link"), "next",
                                  *[(F.col(n) + F.coalesce(f"by_{n}", F.lit(0))).alias(n) for n in names])
-    found = [saved(rest.coalesce(1).mapInPandas(_in_order(names), ", ".join(f"{c} long" for c in ("link", *names))))]
+    found = [stored(rest.coalesce(1).mapInPandas(_in_order(names), ", ".join(f"{c} long" for c in ("link", *names))))]
     for removed in reversed(rounds):
         known = reduce(DataFrame.union, found).withColumnRenamed("link", "by")
         back = removed.where("by is not null").select("by", "link", *[f"by_{n}" for n in names]).join(known, "by")
-        found.append(saved(back.select("link", *[(F.col(n) + F.col(f"by_{n}")).alias(n) for n in names])))
+        found.append(stored(back.select("link", *[(F.col(n) + F.col(f"by_{n}")).alias(n) for n in names])))
     return reduce(DataFrame.union, found)
